@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import encoding as enc
+from corpusflow.operators import neural as nn
+from corpusflow.sources.sinks import save_model_tables, write_class_probs
 from corpusflow.sources.tables import read_table
 
 MAX_LEN = 10
@@ -94,3 +98,127 @@ SELECT count(*) FILTER (WHERE split = 'train')::BIGINT AS train_chars,
        (SELECT count(*) FROM (SELECT ch FROM per WHERE split = 'test' EXCEPT SELECT ch FROM per WHERE split IN ('train', 'valid')))::BIGINT AS test_only_chars,
        (SELECT count(*) FROM lv)::BIGINT AS n_labels
 FROM per"""
+
+
+# ---------------------------------------------------------------- networks
+
+
+EPOCHS = 15
+BATCH = 64
+RATE = 0.5
+HIDDEN = 50
+SEED = 42
+_log = logging.getLogger("corpusflow.entities")
+
+
+def _network_inputs(spark: SparkSession, data_dir: str):
+    """Encoded train, valid and test rows (written once to the checkpoint folder) and sizes."""
+    dec = decoded_entities(spark, data_dir)
+    cv, lv = enc.char_vocabulary(dec), enc.label_vocabulary(dec)
+    encoded = enc.with_label_ids(enc.with_char_ids(dec, cv, MAX_LEN), lv)
+    encoded = encoded.select("row_id", "split", "name", "labels", "char_ids", "target", "width", "n_classes").checkpoint()
+    sizes = encoded.select("width", "n_classes").first()
+    usable = (F.col("name") != "") & (F.size("labels") > 0)
+    train = encoded.filter((F.col("split") == "train") & usable)
+    valid = encoded.filter((F.col("split") == "valid") & usable)
+    test = encoded.filter(F.col("split") == "test")
+    return train, valid, test, int(sizes["width"]), int(sizes["n_classes"])
+
+
+def _fit(spark, data_dir, kind: str):
+    train, valid, test, width, k = _network_inputs(spark, data_dir)
+    net = nn.make_network(kind, width, k, hidden=(HIDDEN,) if kind == "mlp" else HIDDEN, max_len=MAX_LEN)
+    result = nn.train(train, valid, net, EPOCHS, BATCH, RATE, seed=SEED)
+    for epoch, loss, acc in result.history:
+        _log.info("%s epoch %d: validation loss %.6f, accuracy %.4f", kind, epoch, loss, acc)
+    return net, result, train, valid, test
+
+
+def _params_table(spark: SparkSession, params: dict) -> DataFrame:
+    rows = [(k, i, float(x)) for k, v in params.items() for i, x in enumerate(v.ravel())]
+    return spark.createDataFrame(rows, "name STRING, idx INT, value DOUBLE")
+
+
+def _entity_typing(spark, data_dir, kind, out_dir=None, model_dir=None) -> DataFrame:
+    net, result, _, _, test = _fit(spark, data_dir, kind)
+    probs = nn.predict(test, net, result.params, "char_ids")
+    if out_dir:
+        write_class_probs(probs, out_dir)
+    if model_dir:
+        settings = {"kind": kind, "width": net.width, "n_classes": net.n_classes, "best_epoch": result.best_epoch,
+                    "shapes": {k: list(v.shape) for k, v in result.params.items()}}
+        save_model_tables(spark, model_dir, {"params": _params_table(spark, result.params)}, settings)
+    return probs
+
+
+def mlp_entity_typing(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """(row_id, probs) for test names from the best-epoch character MLP."""
+    return _entity_typing(spark, data_dir, "mlp", out_dir, model_dir)
+
+
+def lstm_entity_typing(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """(row_id, probs) for test names from the best-epoch character LSTM."""
+    return _entity_typing(spark, data_dir, "lstm", out_dir, model_dir)
+
+
+def _score_all(spark, data_dir, kind) -> DataFrame:
+    net, result, train, valid, test = _fit(spark, data_dir, kind)
+    rows = train.unionByName(valid).unionByName(test)
+    return nn.predict(rows, net, result.params, "char_ids").join(rows.select("row_id", "split"), "row_id").select(
+        "row_id", "split", "probs"
+    )
+
+
+def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, split, probs): every usable entity row scored by the trained MLP."""
+    return _score_all(spark, data_dir, "mlp")
+
+
+def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, split, probs): every usable entity row scored by the trained LSTM."""
+    return _score_all(spark, data_dir, "lstm")
+
+
+def network_batch_gradients(spark: SparkSession, data_dir: str, kind: str = "mlp") -> DataFrame:
+    """(name, idx, grad): mean loss gradient of the seeded initial network over training rows."""
+    train, _, _, width, k = _network_inputs(spark, data_dir)
+    net = nn.make_network(kind, width, k, hidden=(HIDDEN,) if kind == "mlp" else HIDDEN, max_len=MAX_LEN)
+    return nn.batch_gradients(train, net, net.init(SEED), "char_ids")
+
+
+def best_epoch_selection(spark: SparkSession, data_dir: str, kind: str = "mlp") -> DataFrame:
+    """(epoch, loss, accuracy, is_best): validation scores of every epoch; the earliest least loss wins."""
+    _, result, _, _, _ = _fit(spark, data_dir, kind)
+    rows = [(e, float(l), float(a), e == result.best_epoch) for e, l, a in result.history]
+    return spark.createDataFrame(rows, "epoch INT, loss DOUBLE, accuracy DOUBLE, is_best BOOLEAN")
+
+
+def minibatch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = read_table(spark, data_dir, "entity_names").filter(F.col("split") == "train")
+    return nn.assign_minibatches(train, EPOCHS, BATCH, SEED)
+
+
+def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vec_id, label, probs): a ReLU MLP on the dense embedding vectors.
+
+    Test rows have vec_id % 5 = 0 and validation rows 1; rows with a null label or a vector
+    length other than the most common one are skipped.
+    """
+    emb = read_table(spark, data_dir, "embeddings").filter(F.col("label").isNotNull())
+    length = emb.groupBy(F.size("embedding").alias("len")).count().orderBy(F.desc("count"), "len").first()["len"]
+    emb = emb.filter(F.size("embedding") == length)
+    fold = F.pmod(F.col("vec_id"), F.lit(5))
+    train = emb.filter(fold > 1)
+    classes = [r["label"] for r in train.select("label").distinct().orderBy("label").collect()]
+    cls = F.array(*[F.lit(c) for c in classes])
+    with_target = emb.withColumn(
+        "target", F.transform(cls, lambda c: (F.col("label") == c).cast("int"))
+    ).withColumn("x", F.col("embedding").cast("array<double>")).checkpoint()
+    net = nn.CharMLP(length, len(classes), hidden=(HIDDEN,), dense_input=True)
+    result = nn.train(
+        with_target.filter(fold > 1), with_target.filter(fold == 1), net, EPOCHS, BATCH, RATE, seed=SEED,
+        input_col="x", id_col="vec_id",
+    )
+    probs = nn.predict(with_target.filter(fold == 0), net, result.params, "x", id_col="vec_id")
+    best = F.array_position("probs", F.array_max("probs")) - 1
+    return probs.select("vec_id", cls[best].alias("label"), "probs")
