@@ -34,7 +34,8 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def _split_nonempty(c: Column) -> Column:
-    return F.coalesce(F.filter(F.split(c, f"{WS}+"), lambda t: t != ""), empty_strings())
+    # array_remove is a plain expression (no lambda), so it stays inside generated code.
+    return F.coalesce(F.array_remove(F.split(c, f"{WS}+"), ""), empty_strings())
 
 
 def alnum_tokens(c: Column | str) -> Column:
@@ -62,7 +63,7 @@ def label_list(c: Column | str, suffix: str | None = None) -> Column:
 
     With ``suffix`` only labels ending in it (case-sensitive) are kept. Null gives [].
     """
-    pieces = F.filter(F.transform(F.split(_col(c), ","), strip_ws), lambda t: t != "")
+    pieces = F.array_remove(F.transform(F.split(_col(c), ","), strip_ws), "")
     if suffix is not None:
         pieces = F.filter(pieces, lambda t: t.endswith(suffix))
     return F.coalesce(pieces, empty_strings())

@@ -1,7 +1,13 @@
 """Counting operators: raw word counts and the four families of Naive Bayes counters.
 
-Both are one scan, one generator and one aggregation, so Spark combines partial counts on the
-map side before the shuffle; a very frequent key (``Y=*``, a stop word) is pre-summed per task.
+Both are one scan, one generator chain and one aggregation, so Spark combines partial counts on
+the map side before the shuffle; a very frequent key (``Y=*``, a stop word) is pre-summed per
+task. Being a single aggregation, the same plan also runs as a streaming aggregation.
+
+Counter rows are (label, word, n): per label occurrence a row with word ``''`` (one occurrence)
+and a row with word ``'*'`` (the row's token count), a row per token occurrence, and per row a
+null-label row carrying its number of labels. Neither marker can be a token: tokens are
+non-empty runs of A-Z, a-z, 0-9 and _.
 """
 
 from __future__ import annotations
@@ -11,11 +17,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.text import raw_tokens
 
-# Counter kinds, in the order of their keys' spelling.
-KIND_ALL_LABELS = 0  # Y=*
-KIND_LABEL = 1  # Y=y
-KIND_LABEL_TOKENS = 2  # Y=y,W=*
-KIND_LABEL_WORD = 3  # Y=y,W=w
+LABEL_MARK = ""
+TOTAL_MARK = "*"
 
 
 def word_count(df: DataFrame, text_col: str = "body") -> DataFrame:
@@ -27,61 +30,45 @@ def word_count(df: DataFrame, text_col: str = "body") -> DataFrame:
     )
 
 
-_INCREMENTS_TYPE = "array<struct<kind:int,label:string,word:string,n:bigint>>"
-
-
-def _increment(kind: int, label, word, n) -> F.Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        label.alias("label"),
-        word.alias("word"),
-        n.cast("bigint").alias("n"),
+def counter_rows(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
+    """(label, word, n) increments of every row, built with generators only (no lambdas)."""
+    labels = F.col(labels_col)
+    with_total = F.when(F.size(labels) > 0, F.concat(labels, F.array(F.lit(None).cast("string")))).otherwise(labels)
+    per_label = df.select(
+        F.explode(with_total).alias("label"), F.col(tokens_col).alias("tokens"), F.size(labels).cast("bigint").alias("nl")
+    )
+    one = F.lit(1).cast("bigint")
+    words = F.when(F.col("label").isNull(), F.array(F.lit(LABEL_MARK))).otherwise(
+        F.concat(F.array(F.lit(LABEL_MARK), F.lit(TOTAL_MARK)), F.col("tokens"))
+    )
+    counts = F.when(F.col("label").isNull(), F.array(F.col("nl"))).otherwise(
+        F.concat(F.array(one, F.size("tokens").cast("bigint")), F.array_repeat(one, F.size("tokens")))
+    )
+    return per_label.select("label", words.alias("word"), counts.alias("n")).select(
+        "label", F.inline(F.arrays_zip("word", "n"))
     )
 
 
-def counter_increments(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
-    """(kind, label, word, n) increments of each row, before aggregation."""
-    null_s = F.lit(None).cast("string")
-    labels, tokens = F.col(labels_col), F.col(tokens_col)
-    per_label = F.flatten(
-        F.transform(
-            labels,
-            lambda y: F.concat(
-                F.array(
-                    _increment(KIND_LABEL, y, null_s, F.lit(1)),
-                    _increment(KIND_LABEL_TOKENS, y, null_s, F.size(tokens)),
-                ),
-                F.transform(tokens, lambda w: _increment(KIND_LABEL_WORD, y, w, F.lit(1))),
-            ),
-        )
-    )
-    star = F.when(
-        F.size(labels) > 0, F.array(_increment(KIND_ALL_LABELS, null_s, null_s, F.size(labels)))
-    ).otherwise(F.array().cast(_INCREMENTS_TYPE))
-    return df.select(F.inline(F.concat(star, per_label)))
+def counter_totals(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
+    """(label, word, n) totals in marker form."""
+    return counter_rows(df, labels_col, tokens_col).groupBy("label", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def counter_key(kind: F.Column, label: F.Column, word: F.Column) -> F.Column:
+def counter_key(label: F.Column, word: F.Column) -> F.Column:
     """Counter names spelt ``Y=*``, ``Y=y``, ``Y=y,W=*`` and ``Y=y,W=w``."""
     return (
-        F.when(kind == KIND_ALL_LABELS, F.lit("Y=*"))
-        .when(kind == KIND_LABEL, F.concat(F.lit("Y="), label))
-        .when(kind == KIND_LABEL_TOKENS, F.concat(F.lit("Y="), label, F.lit(",W=*")))
+        F.when(label.isNull(), F.lit("Y=*"))
+        .when(word == LABEL_MARK, F.concat(F.lit("Y="), label))
+        .when(word == TOTAL_MARK, F.concat(F.lit("Y="), label, F.lit(",W=*")))
         .otherwise(F.concat(F.lit("Y="), label, F.lit(",W="), word))
     )
 
 
-def counter_totals(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
-    """(kind, label, word, n) totals of all four counter families."""
-    return counter_increments(df, labels_col, tokens_col).groupBy("kind", "label", "word").agg(F.sum("n").alias("n"))
+def counters_as_keys(totals: DataFrame) -> DataFrame:
+    """Turn (label, word, n) totals into (key, n)."""
+    return totals.select(counter_key(F.col("label"), F.col("word")).alias("key"), "n")
 
 
 def nb_counters(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
     """(key, n) Naive Bayes counters of rows holding a label array and a token array."""
-    totals = counter_totals(df, labels_col, tokens_col)
-    return totals.select(counter_key(F.col("kind"), F.col("label"), F.col("word")).alias("key"), "n")
-
-
-def counters_as_keys(totals: DataFrame) -> DataFrame:
-    """Turn (kind, label, word, n) totals into (key, n)."""
-    return totals.select(counter_key(F.col("kind"), F.col("label"), F.col("word")).alias("key"), "n")
+    return counters_as_keys(counter_totals(df, labels_col, tokens_col))

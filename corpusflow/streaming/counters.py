@@ -67,7 +67,7 @@ def current_counters(spark: SparkSession, run_dir: str, kind: str = "nb") -> Dat
     """The counter table as of the last finished micro-batch: per key, its latest value."""
     updates = spark.read.parquet(os.path.join(run_dir, "updates"))
     if kind == "nb":
-        latest = updates.groupBy("kind", "label", "word").agg(F.max_by("n", "batch_id").alias("n"))
+        latest = updates.groupBy("label", "word").agg(F.max_by("n", "batch_id").alias("n"))
         return counters.counters_as_keys(latest)
     return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
