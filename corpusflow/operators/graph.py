@@ -17,13 +17,16 @@ Many seeds run at once: every state row carries its seed.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.session import broadcast_if_small, new_run_dir
 
 FRONTIER_BROADCAST_LIMIT = 5_000_000
+STATE_SCHEMA = "seed STRING, node STRING, p DOUBLE, r DOUBLE, d BIGINT"
+EDGE_SCHEMA = "src STRING, dst STRING, dst_degree BIGINT"
 # p is compared after rounding, so that values equal in exact arithmetic tie and fall back to the node.
 RANK_DECIMALS = 12
 
@@ -56,39 +59,62 @@ def smallest_seeds(adjacency: DataFrame, k: int, exclude_prefix: str = "Portal:"
     )
 
 
-def _with_degree(state: DataFrame, degrees: DataFrame) -> DataFrame:
-    nodes = F.broadcast(state.select("node").distinct())
-    d = degrees.join(nodes, "node").select("node", F.col("degree").alias("d"))
-    return state.join(F.broadcast(d), "node", "left").select(
-        "seed", "node", "p", "r", F.coalesce("d", F.lit(0)).cast("bigint").alias("d")
+def edges_with_target_degree(adjacency: DataFrame) -> DataFrame:
+    """(src, dst, dst_degree): every edge with the out-degree of its target (0 without a line).
+
+    Built once per run with one shuffle join; push rounds then never look degrees up.
+    """
+    degrees = node_degrees(adjacency).select(F.col("node").alias("dst"), F.col("degree").alias("dst_degree"))
+    return adjacency_edges(adjacency).join(degrees, "dst", "left").select(
+        "src", "dst", F.coalesce("dst_degree", F.lit(0)).cast("bigint").alias("dst_degree")
     )
 
 
-def ppr_push(
-    state: DataFrame, adjacency: DataFrame, degrees: DataFrame, alpha: float, epsilon: float, frontier_rows: int | None = None
-) -> DataFrame:
-    """One synchronous push round. ``state`` is (seed, node, p, r, d); returns the same columns."""
-    qualifies = (F.col("d") > 0) & (F.col("r") / F.col("d") > epsilon)
-    frontier = state.filter(qualifies).select("seed", F.col("node"), F.col("r").alias("x"), "d")
+def ppr_push(state: DataFrame, edges: DataFrame, alpha: float, epsilon: float, frontier_rows: int | None = None) -> DataFrame:
+    """One synchronous push round.
+
+    ``state`` is (seed, node, p, r, d) and ``edges`` is (src, dst, dst_degree); returns the
+    state's columns. The frontier is joined to the edges as the broadcast side (its size was
+    counted, and the push bound keeps it small), and one aggregation merges the receipts.
+    """
+    qualifies = _qualifies(epsilon)
+    frontier = state.filter(qualifies).select("seed", F.col("node").alias("src"), F.col("r").alias("x"), F.col("d").alias("xd"))
     if frontier_rows is not None and frontier_rows <= FRONTIER_BROADCAST_LIMIT:
         frontier = F.broadcast(frontier)
-    receipts = (
-        adjacency.join(frontier, "node")
-        .select("seed", F.explode("neighbors").alias("node"), ((1 - alpha) * F.col("x") / (2 * F.col("d"))).alias("r"))
-        .select("seed", "node", F.lit(0.0).alias("p"), "r")
+    receipts = edges.join(frontier, "src").select(
+        "seed",
+        F.col("dst").alias("node"),
+        F.lit(0.0).alias("p"),
+        ((1 - alpha) * F.col("x") / (2 * F.col("xd"))).alias("r"),
+        F.col("dst_degree").alias("d"),
     )
     kept = state.select(
         "seed",
         "node",
         F.when(qualifies, F.col("p") + alpha * F.col("r")).otherwise(F.col("p")).alias("p"),
         F.when(qualifies, (1 - alpha) * F.col("r") / 2).otherwise(F.col("r")).alias("r"),
+        "d",
+    )
+    return (
+        kept.unionByName(receipts)
+        .groupBy("seed", "node")
+        .agg(F.sum("p").alias("p"), F.sum("r").alias("r"), F.max("d").cast("bigint").alias("d"))
     )
-    merged = kept.unionByName(receipts).groupBy("seed", "node").agg(F.sum("p").alias("p"), F.sum("r").alias("r"))
-    return _with_degree(merged, degrees)
+
+
+def _qualifies(epsilon: float) -> F.Column:
+    return (F.col("d") > 0) & (F.col("r") / F.col("d") > epsilon)
 
 
 def _frontier_size(state: DataFrame, epsilon: float) -> int:
-    return state.filter((F.col("d") > 0) & (F.col("r") / F.col("d") > epsilon)).count()
+    return state.filter(_qualifies(epsilon)).count()
+
+
+def _write_round(state: DataFrame, path: str, epsilon: float) -> int:
+    """Write a round's state and return the size of its frontier, observed during the write."""
+    obs = Observation(f"frontier-{uuid.uuid4().hex[:8]}")
+    state.observe(obs, F.count_if(_qualifies(epsilon)).alias("n")).write.mode("overwrite").parquet(path)
+    return int(obs.get["n"] or 0)
 
 
 def _latest_round(run_dir: str) -> int | None:
@@ -120,29 +146,38 @@ def personalized_pagerank(
     """
     spark: SparkSession = adjacency.sparkSession
     run_dir = run_dir or new_run_dir(spark, "ppr")
-    degrees_path = os.path.join(run_dir, "degrees")
-    if not os.path.exists(os.path.join(degrees_path, "_SUCCESS")):
-        node_degrees(adjacency).write.mode("overwrite").parquet(degrees_path)
-    degrees = spark.read.parquet(degrees_path)
+    edges_path = os.path.join(run_dir, "edges")
+    if not os.path.exists(os.path.join(edges_path, "_SUCCESS")):
+        edges_with_target_degree(adjacency).write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.schema(EDGE_SCHEMA).parquet(edges_path)
 
     start = _latest_round(run_dir)
     if start is None:
-        init = seeds.select("seed", F.col("seed").alias("node"), F.lit(0.0).alias("p"), F.lit(1.0).alias("r"))
-        _with_degree(init, degrees).write.mode("overwrite").parquet(os.path.join(run_dir, "round=0"))
+        degrees = node_degrees(adjacency)
+        init = seeds.join(degrees.withColumnRenamed("node", "seed"), "seed", "left").select(
+            "seed",
+            F.col("seed").alias("node"),
+            F.lit(0.0).alias("p"),
+            F.lit(1.0).alias("r"),
+            F.coalesce("degree", F.lit(0)).cast("bigint").alias("d"),
+        )
+        n = _write_round(init, os.path.join(run_dir, "round=0"), epsilon)
         start = 0
-    state = spark.read.parquet(os.path.join(run_dir, f"round={start}"))
+    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(run_dir, f"round={start}"))
+    if start > 0:
+        n = _frontier_size(state, epsilon)
     limit = max_rounds if stop_after is None else min(stop_after, max_rounds)
     k = start
     while True:
-        n = _frontier_size(state, epsilon)
         if n == 0 or (stop_after is not None and k >= stop_after):
             return state
         if k >= limit:
             raise RuntimeError(f"personalised PageRank did not converge in {max_rounds} rounds")
         k += 1
         path = os.path.join(run_dir, f"round={k}")
-        ppr_push(state, adjacency, degrees, alpha, epsilon, n).write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+        n_prev = n
+        n = _write_round(ppr_push(state, edges, alpha, epsilon, n_prev), path, epsilon)
+        state = spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def support_edges(adjacency: DataFrame, state: DataFrame) -> DataFrame:
