@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small
+from corpusflow.session import broadcast_if_small, checkpoint_root
 
 # Label statistics are one row per label; they are broadcast only below this many rows.
 LABEL_BROADCAST_LIMIT = 100_000
@@ -81,16 +81,35 @@ class NBModel:
         )
         return broadcast_if_small(s, LABEL_BROADCAST_LIMIT)
 
-    def persist(self) -> "NBModel":
-        for df in (self.counts, self.word_maps, self.stats, self.vocab):
-            df.persist()
-        return self
+
+# Marker word of the rows counting label occurrences; tokens are never empty.
+_LABEL_MARK = ""
 
 
 def nb_train(docs: DataFrame) -> NBModel:
-    """Fit on rows with ``labels`` and ``tokens`` arrays."""
-    counts = event_counts(docs)
-    return NBModel(counts, word_label_counts(counts), label_stats(docs), vocabulary_size(counts))
+    """Fit on rows with ``labels`` and ``tokens`` arrays.
+
+    One aggregation yields both the event counts and, under an empty-word marker, each
+    label's occurrences. That table is checkpointed to the shared folder, so the model's
+    other tables and the size checks before broadcasting read it instead of the documents.
+    """
+    marked = F.concat(F.array(F.lit(_LABEL_MARK)), F.col("tokens"))
+    agg = (
+        docs.select(F.explode("labels").alias("label"), "tokens")
+        .select("label", F.explode(marked).alias("word"))
+        .groupBy("label", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    checkpoint_root(docs.sparkSession)
+    agg = agg.checkpoint(eager=True)
+    counts = agg.filter(F.col("word") != _LABEL_MARK)
+    per_label = agg.groupBy("label").agg(
+        F.sum(F.when(F.col("word") == _LABEL_MARK, F.col("n"))).cast("bigint").alias("n_docs"),
+        F.coalesce(F.sum(F.when(F.col("word") != _LABEL_MARK, F.col("n"))), F.lit(0)).cast("bigint").alias("n_tokens"),
+    )
+    total = F.sum("n_docs").over(Window.partitionBy())
+    stats = per_label.select("label", "n_docs", "n_tokens", F.log(F.col("n_docs") / total).alias("log_prior"))
+    return NBModel(counts, word_label_counts(counts), stats, vocabulary_size(counts))
 
 
 def term_frequencies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
