@@ -186,6 +186,11 @@ def network_batch_gradients(spark: SparkSession, data_dir: str, kind: str = "mlp
     return nn.batch_gradients(train, net, net.init(SEED), "char_ids")
 
 
+def lstm_batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, idx, grad): mean loss gradient of the seeded initial LSTM over training rows."""
+    return network_batch_gradients(spark, data_dir, kind="lstm")
+
+
 def best_epoch_selection(spark: SparkSession, data_dir: str, kind: str = "mlp") -> DataFrame:
     """(epoch, loss, accuracy, is_best): validation scores of every epoch; the earliest least loss wins."""
     _, result, _, _, _ = _fit(spark, data_dir, kind)
