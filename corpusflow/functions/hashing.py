@@ -1,8 +1,9 @@
 """Feature hashing with Java's String.hashCode, as a built-in expression.
 
-h = sum(code(c_i) * 31^(n-1-i)) modulo 2^32, read as a signed 32-bit integer; the bucket is
-the non-negative remainder of h modulo the bucket count. Codes are UTF-16 units, which equal
-code points for the ASCII tokens the hashing jobs produce.
+h = sum(code(c_i) * 31^(n-1-i)) modulo 2^32, read as a signed 32-bit integer, with codes the
+string's UTF-16 units; the bucket is the non-negative remainder of h modulo the bucket count.
+That is exactly the JVM's own ``String.hashCode``, which Spark's ``reflect`` calls through the
+static ``java.util.Objects.hashCode`` -- one JVM call per token instead of per-character lambdas.
 """
 
 from __future__ import annotations
@@ -10,20 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = 4294967296
-_TWO_31 = 2147483648
-
 
 def java_string_hash(token: Column) -> Column:
-    """Java ``String.hashCode`` of an ASCII string column, as an int."""
-    codes = F.transform(F.split(token, ""), lambda ch: F.ascii(ch).cast("bigint"))
-    unsigned = F.aggregate(
-        codes,
-        F.lit(0).cast("bigint"),
-        lambda acc, x: F.pmod(acc * 31 + x, F.lit(_TWO_32)),
-    )
-    signed = F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned)
-    return signed.cast("int")
+    """Java ``String.hashCode`` of a string column, as an int (null stays null)."""
+    return F.when(token.isNotNull(), F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), token).cast("int"))
 
 
 def java_hash_bucket(token: Column, num_buckets: int) -> Column:
