@@ -8,8 +8,11 @@ residual r(u) at the start of a round, every u with d(u) > 0 and x / d(u) > epsi
 Each push moves more than alpha * epsilon * d(u) into p, and p sums to at most 1, so the total
 degree of pushed nodes is below 1 / (alpha * epsilon) per seed. That bounds the frontier, the
 scored set and their out-edges independently of the graph's size: the frontier is broadcast
-against the adjacency scan and the state stays small. Each round's state is written to the
-shared checkpoint folder, so a lost executor or a stopped run resumes from the last round.
+against the edge scan and the state stays small. The run's edge table is written once,
+partitioned by a hash bucket of the source, so a round reads only the buckets that hold its
+frontier. Each round's state is written to the shared checkpoint folder, so a lost executor or
+a stopped run resumes from the last round. The operators take an edge table (src, dst); no
+node's neighbour list is ever gathered into one row.
 
 Many seeds run at once: every state row carries its seed.
 """
@@ -26,7 +29,7 @@ from corpusflow.session import broadcast_if_small, new_run_dir
 
 FRONTIER_BROADCAST_LIMIT = 5_000_000
 STATE_SCHEMA = "seed STRING, node STRING, p DOUBLE, r DOUBLE, d BIGINT"
-EDGE_SCHEMA = "src STRING, dst STRING, dst_degree BIGINT"
+EDGE_SCHEMA = "src STRING, dst STRING, dst_degree BIGINT, bucket INT"
 # p is compared after rounding, so that values equal in exact arithmetic tie and fall back to the node.
 RANK_DECIMALS = 12
 
@@ -41,11 +44,15 @@ def node_degrees(adjacency: DataFrame) -> DataFrame:
     return adjacency.groupBy("node").agg(F.sum(F.size("neighbors")).cast("bigint").alias("degree"))
 
 
-def undirected_adjacency(adjacency: DataFrame) -> DataFrame:
-    """(node, neighbors) of the simple undirected graph: distinct pairs of different pages."""
+def edge_degrees(edges: DataFrame) -> DataFrame:
+    """(node, degree): out-edges per source, repeats counted."""
+    return edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+
+
+def undirected_edges(adjacency: DataFrame) -> DataFrame:
+    """(src, dst) of the simple undirected graph: distinct pairs of different pages, both ways."""
     e = adjacency_edges(adjacency).filter(F.col("src") != F.col("dst"))
-    both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    return both.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("neighbors"))
+    return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
 def smallest_seeds(adjacency: DataFrame, k: int, exclude_prefix: str = "Portal:") -> DataFrame:
@@ -59,14 +66,19 @@ def smallest_seeds(adjacency: DataFrame, k: int, exclude_prefix: str = "Portal:"
     )
 
 
-def edges_with_target_degree(adjacency: DataFrame) -> DataFrame:
-    """(src, dst, dst_degree): every edge with the out-degree of its target (0 without a line).
+def _bucket(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def edges_with_target_degree(edges: DataFrame, buckets: int) -> DataFrame:
+    """(src, dst, dst_degree, bucket): every edge with the out-degree of its target (0 if it has
+    no out-edge) and the hash bucket of its source.
 
     Built once per run with one shuffle join; push rounds then never look degrees up.
     """
-    degrees = node_degrees(adjacency).select(F.col("node").alias("dst"), F.col("degree").alias("dst_degree"))
-    return adjacency_edges(adjacency).join(degrees, "dst", "left").select(
-        "src", "dst", F.coalesce("dst_degree", F.lit(0)).cast("bigint").alias("dst_degree")
+    degrees = edge_degrees(edges).select(F.col("node").alias("dst"), F.col("degree").alias("dst_degree"))
+    return edges.join(degrees, "dst", "left").select(
+        "src", "dst", F.coalesce("dst_degree", F.lit(0)).cast("bigint").alias("dst_degree"), _bucket("src", buckets).alias("bucket")
     )
 
 
@@ -110,11 +122,23 @@ def _frontier_size(state: DataFrame, epsilon: float) -> int:
     return state.filter(_qualifies(epsilon)).count()
 
 
-def _write_round(state: DataFrame, path: str, epsilon: float) -> int:
-    """Write a round's state and return the size of its frontier, observed during the write."""
+def _write_round(state: DataFrame, path: str, epsilon: float, buckets: int) -> tuple[int, list[int]]:
+    """Write a round's state; return its frontier size and the edge buckets holding the frontier,
+    both observed during the write (at most ``buckets`` values)."""
     obs = Observation(f"frontier-{uuid.uuid4().hex[:8]}")
-    state.observe(obs, F.count_if(_qualifies(epsilon)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"] or 0)
+    q = _qualifies(epsilon)
+    state.observe(
+        obs,
+        F.count_if(q).alias("n"),
+        F.collect_set(F.when(q, _bucket("node", buckets))).alias("b"),
+    ).write.mode("overwrite").parquet(path)
+    got = obs.get
+    return int(got["n"] or 0), sorted(got["b"] or [])
+
+
+def _frontier_buckets(state: DataFrame, epsilon: float, buckets: int) -> list[int]:
+    rows = state.filter(_qualifies(epsilon)).select(_bucket("node", buckets).alias("b")).distinct().collect()
+    return sorted(r["b"] for r in rows)
 
 
 def _latest_round(run_dir: str) -> int | None:
@@ -129,43 +153,51 @@ def _latest_round(run_dir: str) -> int | None:
 
 
 def personalized_pagerank(
-    adjacency: DataFrame,
+    edges: DataFrame,
     seeds: DataFrame,
     alpha: float = 0.3,
     epsilon: float = 1e-5,
     max_rounds: int = 1000,
     run_dir: str | None = None,
     stop_after: int | None = None,
+    edge_buckets: int | None = None,
 ) -> DataFrame:
     """(seed, node, p, r, d) after pushing from each seed until no node qualifies.
 
-    ``seeds`` is a one-column DataFrame (seed). Rounds are written to ``run_dir`` (a fresh folder
-    under the checkpoint root by default); a rerun with the same folder resumes at the last
-    finished round. ``stop_after`` ends after that many rounds instead of at convergence. Raises
-    if ``max_rounds`` pass without convergence.
+    ``edges`` is (src, dst) with repeats kept; ``seeds`` is a one-column DataFrame (seed).
+    Rounds are written to ``run_dir`` (a fresh folder under the checkpoint root by default); a
+    rerun with the same folder resumes at the last finished round. ``stop_after`` ends after
+    that many rounds instead of at convergence. Raises if ``max_rounds`` pass without
+    convergence. ``edge_buckets`` sets how finely the edge table is partitioned by source.
     """
-    spark: SparkSession = adjacency.sparkSession
+    spark: SparkSession = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "ppr")
+    buckets = edge_buckets or spark.sparkContext.defaultParallelism
     edges_path = os.path.join(run_dir, "edges")
     if not os.path.exists(os.path.join(edges_path, "_SUCCESS")):
-        edges_with_target_degree(adjacency).write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.schema(EDGE_SCHEMA).parquet(edges_path)
+        (
+            edges_with_target_degree(edges, buckets)
+            .repartition(buckets, "bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(edges_path)
+        )
+    indexed = spark.read.schema(EDGE_SCHEMA).parquet(edges_path)
 
     start = _latest_round(run_dir)
     if start is None:
-        degrees = node_degrees(adjacency)
-        init = seeds.join(degrees.withColumnRenamed("node", "seed"), "seed", "left").select(
+        init = seeds.join(edge_degrees(edges).withColumnRenamed("node", "seed"), "seed", "left").select(
             "seed",
             F.col("seed").alias("node"),
             F.lit(0.0).alias("p"),
             F.lit(1.0).alias("r"),
             F.coalesce("degree", F.lit(0)).cast("bigint").alias("d"),
         )
-        n = _write_round(init, os.path.join(run_dir, "round=0"), epsilon)
+        n, hit = _write_round(init, os.path.join(run_dir, "round=0"), epsilon, buckets)
         start = 0
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(run_dir, f"round={start}"))
     if start > 0:
-        n = _frontier_size(state, epsilon)
+        n, hit = _frontier_size(state, epsilon), _frontier_buckets(state, epsilon, buckets)
     limit = max_rounds if stop_after is None else min(stop_after, max_rounds)
     k = start
     while True:
@@ -175,22 +207,19 @@ def personalized_pagerank(
             raise RuntimeError(f"personalised PageRank did not converge in {max_rounds} rounds")
         k += 1
         path = os.path.join(run_dir, f"round={k}")
-        n_prev = n
-        n = _write_round(ppr_push(state, edges, alpha, epsilon, n_prev), path, epsilon)
+        # Partition pruning: only the folders of the frontier's buckets are read this round.
+        round_edges = indexed.filter(F.col("bucket").isin(hit)).select("src", "dst", "dst_degree")
+        n, hit = _write_round(ppr_push(state, round_edges, alpha, epsilon, n), path, epsilon, buckets)
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
-def support_edges(adjacency: DataFrame, state: DataFrame) -> DataFrame:
+def support_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
     """(seed, src, dst): distinct out-edges of every scored node (p > 0), leaving edges included."""
-    scored = broadcast_if_small(state.filter(F.col("p") > 0).select("seed", F.col("node")), FRONTIER_BROADCAST_LIMIT)
-    return (
-        adjacency.join(scored, "node")
-        .select("seed", F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
-        .distinct()
-    )
+    scored = broadcast_if_small(state.filter(F.col("p") > 0).select("seed", F.col("node").alias("src")), FRONTIER_BROADCAST_LIMIT)
+    return edges.join(scored, "src").select("seed", "src", "dst").distinct()
 
 
-def sweep_profile(adjacency: DataFrame, state: DataFrame) -> DataFrame:
+def sweep_profile(edges: DataFrame, state: DataFrame) -> DataFrame:
     """(seed, rank, node, p, boundary, volume, phi) over each seed's scored nodes.
 
     The seed is first, then p descending, ties by node. On distinct neighbours the seed starts
@@ -205,10 +234,10 @@ def sweep_profile(adjacency: DataFrame, state: DataFrame) -> DataFrame:
     )
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
     ranks = ranked.select("seed", "node", "rank")
-    edges = support_edges(adjacency, state)
+    support = support_edges(edges, state)
     src_rank = ranks.withColumnRenamed("node", "src").withColumnRenamed("rank", "src_rank")
     dst_rank = ranks.withColumnRenamed("node", "dst").withColumnRenamed("rank", "dst_rank")
-    e = edges.join(src_rank, ["seed", "src"]).join(dst_rank, ["seed", "dst"], "left")
+    e = support.join(src_rank, ["seed", "src"]).join(dst_rank, ["seed", "dst"], "left")
     is_seed = F.col("src") == F.col("seed")
     inside = F.col("dst_rank").isNotNull() & (F.col("dst_rank") <= F.col("src_rank"))
     per_node = e.groupBy("seed", "src").agg(
@@ -248,8 +277,8 @@ def best_sweep_cut(profile: DataFrame) -> DataFrame:
 
 
 def local_communities(
-    adjacency: DataFrame, seeds: DataFrame, alpha: float = 0.3, epsilon: float = 1e-5, run_dir: str | None = None
+    edges: DataFrame, seeds: DataFrame, alpha: float = 0.3, epsilon: float = 1e-5, run_dir: str | None = None
 ) -> DataFrame:
     """(seed, node, p): each seed's low-conductance community, end to end."""
-    state = personalized_pagerank(adjacency, seeds, alpha, epsilon, run_dir=run_dir)
-    return best_sweep_cut(sweep_profile(adjacency, state))
+    state = personalized_pagerank(edges, seeds, alpha, epsilon, run_dir=run_dir)
+    return best_sweep_cut(sweep_profile(edges, state))

@@ -32,7 +32,7 @@ def node_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ppr(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     adj = _adjacency(spark, data_dir)
-    return g.personalized_pagerank(adj, _seed(adj), ALPHA, EPSILON, **kw)
+    return g.personalized_pagerank(g.adjacency_edges(adj), _seed(adj), ALPHA, EPSILON, **kw)
 
 
 def ppr_push_rounds(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
@@ -50,27 +50,28 @@ def personalized_pagerank(spark: SparkSession, data_dir: str, run_dir: str | Non
 def approximate_ppr(spark: SparkSession, data_dir: str) -> DataFrame:
     """(node, p) on the simple undirected graph, within epsilon * degree of exact PageRank."""
     adj = _adjacency(spark, data_dir)
-    undirected = g.undirected_adjacency(adj)
-    state = g.personalized_pagerank(undirected, _seed(adj), ALPHA, EPSILON)
+    state = g.personalized_pagerank(g.undirected_edges(adj), _seed(adj), ALPHA, EPSILON)
     return state.filter(F.col("p") > 0).select("node", "p")
 
 
 def community_support_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     adj = _adjacency(spark, data_dir)
-    state = g.personalized_pagerank(adj, _seed(adj), ALPHA, EPSILON)
-    return g.support_edges(adj, state).select("src", "dst")
+    edges = g.adjacency_edges(adj)
+    state = g.personalized_pagerank(edges, _seed(adj), ALPHA, EPSILON)
+    return g.support_edges(edges, state).select("src", "dst")
 
 
 def sweep_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     adj = _adjacency(spark, data_dir)
-    state = g.personalized_pagerank(adj, _seed(adj), ALPHA, EPSILON)
-    return g.sweep_profile(adj, state).select("rank", "node", "p", "boundary", "volume", "phi")
+    edges = g.adjacency_edges(adj)
+    state = g.personalized_pagerank(edges, _seed(adj), ALPHA, EPSILON)
+    return g.sweep_profile(edges, state).select("rank", "node", "p", "boundary", "volume", "phi")
 
 
 def local_community(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(node, p): the seed page's low-conductance community."""
     adj = _adjacency(spark, data_dir)
-    result = g.local_communities(adj, _seed(adj), ALPHA, EPSILON).select("node", "p")
+    result = g.local_communities(g.adjacency_edges(adj), _seed(adj), ALPHA, EPSILON).select("node", "p")
     if out_dir:
         write_key_values(result, "node", "p", out_dir)
     return result
@@ -79,7 +80,7 @@ def local_community(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def communities_for_seeds(spark: SparkSession, data_dir: str, seeds: int = SEED_COUNT) -> DataFrame:
     """(seed, node, p): communities of the smallest ordinary pages, all seeds in one set of rounds."""
     adj = _adjacency(spark, data_dir)
-    return g.local_communities(adj, g.smallest_seeds(adj, seeds), ALPHA, EPSILON)
+    return g.local_communities(g.adjacency_edges(adj), g.smallest_seeds(adj, seeds), ALPHA, EPSILON)
 
 
 # ---------------------------------------------------------------- reference SQL

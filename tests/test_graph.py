@@ -15,7 +15,9 @@ TRIANGLES = {"a": ["b", "c"], "b": ["a", "c"], "c": ["a", "b", "d"], "d": ["c",
 
 
 def _adj(spark, adjacency):
-    return spark.createDataFrame(list(adjacency.items()), "node STRING, neighbors ARRAY<STRING>")
+    """Edge table of an adjacency dict."""
+    adj = spark.createDataFrame(list(adjacency.items()), "node STRING, neighbors ARRAY<STRING>")
+    return g.adjacency_edges(adj)
 
 
 def _seeds(spark, *names):
@@ -67,6 +69,7 @@ def test_nonconvergence_raises(spark, tmp_path):
 def test_many_seeds_match_single_seed_runs(spark, sf_small):
     adj = read_table(spark, sf_small, "adjacency")
     seeds = [r.seed for r in g.smallest_seeds(adj, 3).collect()]
+    adj = g.adjacency_edges(adj)
     together = g.local_communities(adj, _seeds(spark, *seeds))
     got = {(r.seed, r.node): r.p for r in together.collect()}
     for s in seeds:
