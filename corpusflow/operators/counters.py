@@ -37,16 +37,17 @@ def counter_rows(df: DataFrame, labels_col: str = "labels", tokens_col: str = "t
     per_label = df.select(
         F.explode(with_total).alias("label"), F.col(tokens_col).alias("tokens"), F.size(labels).cast("bigint").alias("nl")
     )
-    one = F.lit(1).cast("bigint")
     words = F.when(F.col("label").isNull(), F.array(F.lit(LABEL_MARK))).otherwise(
         F.concat(F.array(F.lit(LABEL_MARK), F.lit(TOTAL_MARK)), F.col("tokens"))
     )
-    counts = F.when(F.col("label").isNull(), F.array(F.col("nl"))).otherwise(
-        F.concat(F.array(one, F.size("tokens").cast("bigint")), F.array_repeat(one, F.size("tokens")))
-    )
-    return per_label.select("label", words.alias("word"), counts.alias("n")).select(
-        "label", F.inline(F.arrays_zip("word", "n"))
+    exploded = per_label.select("label", F.explode(words).alias("word"), F.size("tokens").alias("nt"), "nl")
+    n = (
+        F.when(F.col("label").isNull(), F.col("nl"))
+        .when(F.col("word") == TOTAL_MARK, F.col("nt"))
+        .otherwise(F.lit(1))
+        .cast("bigint")
     )
+    return exploded.select("label", "word", n.alias("n"))
 
 
 def counter_totals(df: DataFrame, labels_col: str = "labels", tokens_col: str = "tokens") -> DataFrame:
