@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small, checkpoint_root
+from corpusflow.session import broadcast_if_small, materialize
 
 # Label statistics are one row per label; they are broadcast only below this many rows.
 LABEL_BROADCAST_LIMIT = 100_000
@@ -100,8 +100,7 @@ def nb_train(docs: DataFrame) -> NBModel:
         .groupBy("label", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    checkpoint_root(docs.sparkSession)
-    agg = agg.checkpoint(eager=True)
+    agg = materialize(agg, "nb-counts")
     counts = agg.filter(F.col("word") != _LABEL_MARK)
     per_label = agg.groupBy("label").agg(
         F.sum(F.when(F.col("word") == _LABEL_MARK, F.col("n"))).cast("bigint").alias("n_docs"),

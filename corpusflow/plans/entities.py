@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import encoding as enc
 from corpusflow.operators import neural as nn
+from corpusflow.session import materialize
 from corpusflow.sources.sinks import save_model_tables, write_class_probs
 from corpusflow.sources.tables import read_table
 
@@ -116,7 +117,9 @@ def _network_inputs(spark: SparkSession, data_dir: str):
     dec = decoded_entities(spark, data_dir)
     cv, lv = enc.char_vocabulary(dec), enc.label_vocabulary(dec)
     encoded = enc.with_label_ids(enc.with_char_ids(dec, cv, MAX_LEN), lv)
-    encoded = encoded.select("row_id", "split", "name", "labels", "char_ids", "target", "width", "n_classes").checkpoint()
+    encoded = materialize(
+        encoded.select("row_id", "split", "name", "labels", "char_ids", "target", "width", "n_classes"), "entities-encoded"
+    )
     sizes = encoded.select("width", "n_classes").first()
     usable = (F.col("name") != "") & (F.size("labels") > 0)
     train = encoded.filter((F.col("split") == "train") & usable)
@@ -218,7 +221,8 @@ def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = F.array(*[F.lit(c) for c in classes])
     with_target = emb.withColumn(
         "target", F.transform(cls, lambda c: (F.col("label") == c).cast("int"))
-    ).withColumn("x", F.col("embedding").cast("array<double>")).checkpoint()
+    ).withColumn("x", F.col("embedding").cast("array<double>"))
+    with_target = materialize(with_target, "embeddings-encoded")
     net = nn.CharMLP(length, len(classes), hidden=(HIDDEN,), dense_input=True)
     result = nn.train(
         with_target.filter(fold > 1), with_target.filter(fold == 1), net, EPOCHS, BATCH, RATE, seed=SEED,
