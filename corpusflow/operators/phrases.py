@@ -72,6 +72,18 @@ def kept_bigrams(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     return remove_stopwords(good, stopwords)
 
 
+def align_counts(fg: DataFrame, bg: DataFrame, keys: tuple[str, ...] = ("w1", "w2")) -> DataFrame:
+    """(keys..., fg_n, bg_n) from two separate count tables (keys..., n), missing as 0.
+
+    For counts that come from one table, period_counts avoids this full outer join.
+    """
+    f = fg.groupBy(*keys).agg(F.sum("n").alias("fg_n"))
+    b = bg.groupBy(*keys).agg(F.sum("n").alias("bg_n"))
+    return f.join(b, list(keys), "full").select(
+        *keys, F.coalesce("fg_n", F.lit(0)).cast("bigint").alias("fg_n"), F.coalesce("bg_n", F.lit(0)).cast("bigint").alias("bg_n")
+    )
+
+
 def period_counts(bigrams: DataFrame, fg_period: int) -> DataFrame:
     """(w1, w2, fg_n, bg_n): sums in the foreground period and in all other periods."""
     in_fg = F.col("decade") == fg_period
