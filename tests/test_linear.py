@@ -98,3 +98,24 @@ def test_batch_update_is_mean_residual(spark, sf_small):
     j = rows[0].buckets[0]
     expect = 0.5 * sum(((r.mask & 1) - 0.5) for r in rows if j in r.buckets) / m
     assert w[("Agent", j)] == pytest.approx(expect)
+
+
+def test_minibatch_step_matches_sequential_and_batch(spark, sf_small):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1)
+    rows = _rows(spark, [(1, t0, "A", "a b"), (2, t0 + dt.timedelta(seconds=1), "B", "a")]).orderBy("received_at").collect()
+    empty = spark.createDataFrame([], "label STRING, bucket INT, weight DOUBLE, last_step BIGINT")
+    first = spark.createDataFrame([(rows[0].buckets, rows[0].mask)], "buckets ARRAY<INT>, mask BIGINT")
+    second = spark.createDataFrame([(rows[1].buckets, rows[1].mask)], "buckets ARRAY<INT>, mask BIGINT")
+    w1 = lin.logreg_step(empty, first, ["A"], 1, 0.5, 0.1)
+    w2 = lin.logreg_step(w1, second, ["A"], 2, 0.5, 0.1, flush=True)
+    got = {r.bucket: r.weight for r in w2.collect()}
+    a, b = rows[1].buckets[0], [x for x in rows[0].buckets if x != rows[1].buckets[0]][0]
+    assert got[a] == pytest.approx(-0.043588, abs=1e-6)
+    assert got[b] == pytest.approx(0.2375, abs=1e-6)
+    train = abstracts._train_rows(spark, sf_small).select("buckets", "mask")
+    full = {(r.label, r.bucket): r.weight for r in lin.logreg_step(empty, train, abstracts.CLASSES, 1, 0.5, 0.1).collect()}
+    batch = {(r.label, r.bucket): r.weight for r in abstracts.logreg_batch_update(spark, sf_small).collect()}
+    assert full.keys() == batch.keys()
+    assert max(abs(full[k] - batch[k]) for k in full) < 1e-12
