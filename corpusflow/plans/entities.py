@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import encoding as enc
 from corpusflow.operators import neural as nn
 from corpusflow.session import materialize
-from corpusflow.sources.sinks import save_model_tables, write_class_probs
+from corpusflow.sources.sinks import load_model_tables, save_model_tables, write_class_probs
 from corpusflow.sources.tables import read_table
 
 MAX_LEN = 10
@@ -138,8 +139,9 @@ def _fit(spark, data_dir, kind: str):
 
 
 def _params_table(spark: SparkSession, params: dict) -> DataFrame:
-    rows = [(k, i, float(x)) for k, v in params.items() for i, x in enumerate(v.ravel())]
-    return spark.createDataFrame(rows, "name STRING, idx INT, value DOUBLE")
+    """One row per weight tensor: name, shape and flattened values."""
+    rows = [(k, list(v.shape), v.ravel().tolist()) for k, v in params.items()]
+    return spark.createDataFrame(rows, "name STRING, shape ARRAY<INT>, value ARRAY<DOUBLE>")
 
 
 def _entity_typing(spark, data_dir, kind, out_dir=None, model_dir=None) -> DataFrame:
@@ -154,6 +156,29 @@ def _entity_typing(spark, data_dir, kind, out_dir=None, model_dir=None) -> DataF
     return probs
 
 
+def load_network(spark: SparkSession, model_dir: str):
+    """(network, params) from a model saved by an entity-typing job."""
+    tables, settings = load_model_tables(spark, model_dir, ["params"])
+    kind = settings["kind"]
+    net = nn.make_network(kind, settings["width"], settings["n_classes"], hidden=(HIDDEN,) if kind == "mlp" else HIDDEN, max_len=MAX_LEN)
+    params = {r["name"]: np.asarray(r["value"]).reshape(r["shape"]) for r in tables["params"].collect()}
+    return net, params
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, split: str = "test") -> DataFrame:
+    """(row_id, probs) for one split's names, scored by a saved network without retraining.
+
+    The names are encoded with vocabularies rebuilt from the same tables, as at training time.
+    """
+    net, params = load_network(spark, model_dir)
+    _, _, _, width, k = _network_inputs(spark, data_dir)
+    if (width, k) != (net.width, net.n_classes):
+        raise ValueError("the tables' vocabularies differ from the saved model's")
+    dec = decoded_entities(spark, data_dir)
+    rows = enc.with_char_ids(dec, enc.char_vocabulary(dec), MAX_LEN).filter(F.col("split") == split)
+    return nn.predict(rows, net, params, "char_ids")
+
+
 def mlp_entity_typing(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """(row_id, probs) for test names from the best-epoch character MLP."""
     return _entity_typing(spark, data_dir, "mlp", out_dir, model_dir)

@@ -120,3 +120,12 @@ def test_mlp_beats_majority_and_sums_to_one(spark, data_root):
     assert len(probs) == len(target)
     assert max(abs(sum(r.probs) - 1) for r in probs) < 1e-6
     assert hits > majority
+
+
+def test_saved_model_scores_like_the_trained_one(spark, sf_small, tmp_path):
+    model_dir = str(tmp_path / "model")
+    probs = {r.row_id: r.probs for r in entities.mlp_entity_typing(spark, sf_small, model_dir=model_dir).collect()}
+    again = {r.row_id: r.probs for r in entities.score_with_saved_model(spark, sf_small, model_dir).collect()}
+    assert probs.keys() == again.keys()
+    for k in probs:
+        assert again[k] == pytest.approx(probs[k], abs=1e-12)
