@@ -1,6 +1,5 @@
 """Push rounds, sweep and communities on small hand-made graphs, and bounds on real tables."""
 
-import os
 
 import numpy as np
 import pytest

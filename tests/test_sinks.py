@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 
 from corpusflow.plans import newswire, ngrams
 from corpusflow.sources.sinks import load_model_tables, save_model_tables, write_label_probs

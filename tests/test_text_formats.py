@@ -1,7 +1,6 @@
 """Line-format readers round-trip the tables, reject or drop malformed lines, and keep file order."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
