@@ -115,7 +115,8 @@ _log = logging.getLogger("corpusflow.entities")
 
 def _network_inputs(spark: SparkSession, data_dir: str):
     """Encoded train, valid and test rows (written once to the checkpoint folder) and sizes."""
-    dec = decoded_entities(spark, data_dir)
+    # Decoded once: both vocabularies and the encoder read the written rows.
+    dec = materialize(decoded_entities(spark, data_dir), "entities-decoded")
     cv, lv = enc.char_vocabulary(dec), enc.label_vocabulary(dec)
     encoded = enc.with_label_ids(enc.with_char_ids(dec, cv, MAX_LEN), lv)
     encoded = materialize(
