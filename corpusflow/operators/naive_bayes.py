@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small, materialize
+from corpusflow.session import materialize
 
 # Label statistics are one row per label; they are broadcast only below this many rows.
 LABEL_BROADCAST_LIMIT = 100_000
@@ -75,11 +75,21 @@ class NBModel:
     vocab: DataFrame
 
     def stats_with_norm(self) -> DataFrame:
-        """Label statistics plus ln(T(y) + V), broadcast after a size check."""
-        s = self.stats.crossJoin(F.broadcast(self.vocab)).select(
-            "label", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_norm")
-        )
-        return broadcast_if_small(s, LABEL_BROADCAST_LIMIT)
+        """(label, log_prior, log_norm) with log_norm = ln(T(y) + V); V enters as a scalar subquery."""
+        v = self.vocab.select("v").scalar()
+        return self.stats.select("label", "log_prior", F.log(F.col("n_tokens") + v).alias("log_norm"))
+
+    def label_array(self) -> F.Column:
+        """Every label's statistics as one array value (a scalar subquery), in label order.
+
+        The label table is counted first; rows then expand it with a generator instead of a
+        join. Labels are few (one per class), and a table over the limit is refused.
+        """
+        stats = self.stats_with_norm()
+        n = stats.count()
+        if n > LABEL_BROADCAST_LIMIT:
+            raise ValueError(f"{n} labels exceed the limit of {LABEL_BROADCAST_LIMIT}")
+        return stats.agg(F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_norm")))).scalar()
 
 
 # Marker word of the rows counting label occurrences; tokens are never empty.
@@ -127,16 +137,16 @@ def _known_terms(test: DataFrame, model: NBModel, id_col: str) -> DataFrame:
 
 def token_likelihoods(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, word, label, tf, log_p) for every known test word and every training label."""
-    stats = model.stats_with_norm()
+    labels = model.label_array()
     return (
         _known_terms(test, model, id_col)
-        .crossJoin(stats)
+        .select(id_col, "word", "tf", "counts", F.explode(labels).alias("st"))
         .select(
             id_col,
             "word",
-            "label",
+            F.col("st.label").alias("label"),
             "tf",
-            (F.log(F.coalesce(F.col("counts")[F.col("label")], F.lit(0)) + 1) - F.col("log_norm")).alias("log_p"),
+            (F.log(F.coalesce(F.col("counts")[F.col("st.label")], F.lit(0)) + 1) - F.col("st.log_norm")).alias("log_p"),
         )
     )
 
@@ -163,11 +173,11 @@ def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFr
         F.sum(F.when(F.col("label").isNull(), F.col("v"))).alias("m"),
         F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "v")))).alias("s"),
     )
-    stats = model.stats_with_norm()
-    return per_doc.crossJoin(stats).select(
+    labels = model.label_array()
+    return per_doc.select(id_col, "m", "s", F.explode(labels).alias("st")).select(
         id_col,
-        "label",
-        (F.col("log_prior") + F.coalesce(F.col("s")[F.col("label")], F.lit(0.0)) - F.col("m") * F.col("log_norm")).alias(
+        F.col("st.label").alias("label"),
+        (F.col("st.log_prior") + F.coalesce(F.col("s")[F.col("st.label")], F.lit(0.0)) - F.col("m") * F.col("st.log_norm")).alias(
             "score"
         ),
     )

@@ -115,7 +115,8 @@ def corpus_stats(unigrams: DataFrame, pcounts: DataFrame, fg_period: int) -> Dat
             "fg_unigram_total"
         ),
     )
-    return big.crossJoin(uni).select("b", "u", "fg_bigram_total", "bg_bigram_total", "fg_unigram_total")
+    u = uni.select(F.struct("u", "fg_unigram_total")).scalar()
+    return big.select("b", u["u"].alias("u"), "fg_bigram_total", "bg_bigram_total", u["fg_unigram_total"].alias("fg_unigram_total"))
 
 
 def attach_word_counts(pcounts: DataFrame, wcounts: DataFrame, second_word: str = "background") -> DataFrame:
@@ -169,7 +170,10 @@ def phrase_scores(
     pcounts = period_counts(bigrams, fg_period)
     stats = corpus_stats(unigrams, pcounts, fg_period)
     with_words = attach_word_counts(pcounts, word_period_counts(unigrams, fg_period), second_word)
-    return with_words.crossJoin(F.broadcast(stats)).select("w1", "w2", *_score_columns(w_info, w_phrase))
+    st = stats.select(F.struct(*stats.columns)).scalar()
+    return with_words.select(
+        "w1", "w2", "fg_n", "bg_n", "x_n", "y_n", *[st[c].alias(c) for c in stats.columns]
+    ).select("w1", "w2", *_score_columns(w_info, w_phrase))
 
 
 def top_phrases(scores: DataFrame, k: int) -> DataFrame:
@@ -207,22 +211,28 @@ def phrases_every_period(
     period_stats = (
         periods.join(bigram_totals, "decade", "left")
         .join(unigram_totals, "decade", "left")
-        .crossJoin(b)
-        .crossJoin(u)
         .select(
             "decade",
-            "b",
+            "fb",
+            "fu",
+            b.select(F.struct("b", "all_bigrams")).scalar().alias("bs"),
+            u.select("u").scalar().alias("u"),
+        )
+        .select(
+            "decade",
+            F.col("bs.b").alias("b"),
             "u",
             F.coalesce("fb", F.lit(0)).alias("fg_bigram_total"),
-            (F.col("all_bigrams") - F.coalesce("fb", F.lit(0))).alias("bg_bigram_total"),
+            (F.col("bs.all_bigrams") - F.coalesce("fb", F.lit(0))).alias("bg_bigram_total"),
             F.coalesce("fu", F.lit(0)).alias("fg_unigram_total"),
         )
     )
-    stats_list = F.broadcast(period_stats.agg(F.collect_list(F.struct(*period_stats.columns)).alias("periods")))
+    # Periods are few: their statistics travel as one array value (a scalar subquery).
+    periods_arr = period_stats.agg(F.collect_list(F.struct(*period_stats.columns))).scalar()
     x = per_word.select(F.col("word").alias("w1"), F.col("by_period").alias("x_map"))
     y = per_word.select(F.col("word").alias("w2"), F.col("by_period").alias("y_map"), F.col("total").alias("y_total"))
-    joined = per_bigram.join(x, "w1", "left").join(y, "w2", "left").crossJoin(stats_list)
-    exploded = joined.select("w1", "w2", "by_period", "total", "x_map", "y_map", "y_total", F.explode("periods").alias("s"))
+    joined = per_bigram.join(x, "w1", "left").join(y, "w2", "left")
+    exploded = joined.select("w1", "w2", "by_period", "total", "x_map", "y_map", "y_total", F.explode(periods_arr).alias("s"))
     d = F.col("s.decade")
     fg_n = F.coalesce(F.col("by_period")[d], F.lit(0))
     y_fg = F.coalesce(F.col("y_map")[d], F.lit(0))
