@@ -128,3 +128,16 @@ def test_saved_model_scores_like_the_trained_one(spark, sf_small, tmp_path):
     assert probs.keys() == again.keys()
     for k in probs:
         assert again[k] == pytest.approx(probs[k], abs=1e-12)
+
+
+def test_training_resumes_from_written_epochs(spark, sf_small, tmp_path):
+    train, valid, _, width, k = entities._network_inputs(spark, sf_small)
+    net = nn.CharMLP(width, k, hidden=(8,))
+    run = str(tmp_path / "train")
+    nn.train(train, valid, net, epochs=2, run_dir=run)
+    resumed = nn.train(train, valid, net, epochs=4, run_dir=run)
+    straight = nn.train(train, valid, net, epochs=4)
+    assert [h[0] for h in resumed.history] == [1, 2, 3, 4]
+    assert resumed.best_epoch == straight.best_epoch
+    for a, b in zip(resumed.history, straight.history):
+        assert a[1] == pytest.approx(b[1], abs=1e-9)
