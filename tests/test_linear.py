@@ -119,3 +119,12 @@ def test_minibatch_step_matches_sequential_and_batch(spark, sf_small):
     batch = {(r.label, r.bucket): r.weight for r in abstracts.logreg_batch_update(spark, sf_small).collect()}
     assert full.keys() == batch.keys()
     assert max(abs(full[k] - batch[k]) for k in full) < 1e-12
+
+
+def test_sharded_training_resumes(spark, sf_small, tmp_path):
+    rows = abstracts._train_rows(spark, sf_small)
+    run = str(tmp_path / "lr")
+    lin.train_sharded(rows, abstracts.CLASSES, epochs=2, shards=2, run_dir=run)
+    resumed = lin.train_sharded(rows, abstracts.CLASSES, epochs=4, shards=2, run_dir=run)
+    straight = lin.train_sharded(rows, abstracts.CLASSES, epochs=4, shards=2)
+    assert np.abs(resumed - straight).max() < 1e-12
