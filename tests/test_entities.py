@@ -75,9 +75,10 @@ def test_gradients_match_finite_differences(net):
             assert (lp - lm) / 2e-6 == pytest.approx(g[k].flat[i], abs=1e-6)
 
 
-def test_distributed_gradient_equals_local(spark, sf_small):
+@pytest.mark.parametrize("kind", ["mlp", "lstm"])
+def test_distributed_gradient_equals_local(spark, sf_small, kind):
     train, _, _, width, k = entities._network_inputs(spark, sf_small)
-    net = nn.CharMLP(width, k, hidden=(8,))
+    net = nn.CharMLP(width, k, hidden=(8,)) if kind == "mlp" else nn.CharLSTM(width, k, hidden=6)
     params = net.init(3)
     got = {(r.name, r.idx): r.grad for r in nn.batch_gradients(train, net, params, "char_ids").collect()}
     rows = train.collect()
