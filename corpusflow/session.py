@@ -32,7 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "corpu
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (a path or a URI).
 
     On a cluster the setting must name shared storage. Only when it is unset and the
     master is local (tests, a laptop) is a fresh folder created and registered.
@@ -43,10 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return path.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="corpusflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="corpusflow-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
