@@ -7,9 +7,9 @@ that share the first ``SHALLOW`` values, in a dense region those that share more
 tasks, so a region with a large part of all documents is spread over many. Candidates whose signatures
 agree enough are confirmed on their full sets, and confirmed links are joined into components.
 
-The search runs twice. The first time each document proposes only its few most similar neighbours in each
-order, which joins large groups of copies without listing their pairs; the second time it proposes all
-neighbours that are not yet in its component.
+The search runs twice. The first time each document proposes only its most similar neighbour in a few orders,
+which joins large groups of copies without listing their pairs; the second time it proposes all neighbours that are
+not yet in its component.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ from corpusflow.sources.tables import read_table
 
 SIMILARITY = 80  # per cent
 TREES, DEPTH, SHALLOW = 16, 6, 3
-# Neighbours looked at on either side in each order, and proposals of the first search.
-REACH, BEST = 64, 2
-# Share of equal signature values that a candidate needs; 5 standard errors below the similarity of links.
-LIKELY = 0.6
+# Neighbours looked at on either side in each order.
+REACH = 64
+# Orders of the first search, in each of which a document proposes only its most similar neighbour.
+FIRST_TREES = 4
+# Share of equal signature values that a candidate needs; 3.4 standard errors below the similarity of links.
+LIKELY = 0.66
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -86,7 +88,7 @@ def _features(texts: pa.Array) -> list:
     return [sizes, prints, signatures]
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], best: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.RecordBatch]:
     """Likely pairs among neighbours of one sorted run of (tree, key, id, size, sketch, component)."""
     held = None
     for batch in batches:
@@ -119,10 +121,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: int) -> Iterator[pa.Rec
         i, j, same = map(np.concatenate, (left, right, alike))
         if best:
             order = np.lexsort((-same, j))
-            i, j = i[order], j[order]
-            first = np.searchsorted(j, j, side="left")
-            chosen = np.arange(len(j)) - first < best
-            i, j = i[chosen], j[chosen]
+            j, first = np.unique(j[order], return_index=True)
+            i = i[order][first]
         a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -132,15 +132,15 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+            x, y = np.frombuffer(x, dtype=np.uint32), np.frombuffer(y, dtype=np.uint32)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, best: int) -> DataFrame:
+def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, n_trees: int, best: bool) -> DataFrame:
     """One search of the forest over ``sets`` (id, n, signature, component): confirmed links (a, b)."""
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
     low = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(TREES * DEPTH)])
     rows = sets.select("*", low.alias("sketch")).select("*", trees).select(
         "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("key"), "id", "n", "sketch", "component")
@@ -151,7 +151,8 @@ def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, best: int)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def full(texts: pa.Array) -> list:
-        return [[shingles((t or "").encode()).tobytes() for t in texts.to_pylist()]]
+        sets = (shingles((t or "").encode()) >> np.uint64(32) for t in texts.to_pylist())  # 32 bits tell one pair's shingles apart
+        return [[np.unique(s.astype(np.uint32)).tobytes() for s in sets]]
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     whole = map_rows(texts, F.col("text"), full, "whole BINARY", ["id"]).select("row.id", "result.whole").groupBy("id").agg(F.first("whole").alias("whole"))
@@ -171,10 +172,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = materialize(found.select(F.col(f"row.`{doc_id}`").alias("id"), "result.n", "result.print", "result.signature"), "signatures")
     sets = materialize(rows.where("n > 0").groupBy("print").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")), "distinct-sets")
-    links = _links(sets.select("id", "n", "signature", F.col("id").alias("component")), docs, doc_id, text, BEST)
+    links = _links(sets.select("id", "n", "signature", F.col("id").alias("component")), docs, doc_id, text, FIRST_TREES, True)
     joined = connected_components(links)
     again = sets.join(joined, "id", "left").select("id", "n", "signature", F.coalesce("component", "id").alias("component"))
-    joined = connected_components(links.union(_links(again, docs, doc_id, text, 0)))
+    joined = connected_components(links.union(_links(again, docs, doc_id, text, TREES, False)))
     classes = sets.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "print").join(classes, "print", "left").select(
         F.col("id").alias("doc_id"), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
