@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small
 
-REQUEST_BROADCAST_LIMIT = 1_000_000
 
 
 def record_items(records: DataFrame, list_col: str = "positions", field: str = "org") -> F.Column:
@@ -64,7 +62,6 @@ def count_pair_queries(records: DataFrame, requests: DataFrame, items: F.Column
         .groupBy("item1", "item2")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    asked = broadcast_if_small(asked, REQUEST_BROADCAST_LIMIT)
     counted = records.select(item_counts(items).alias("c")).select(
         F.map_from_entries("c").alias("m"), F.explode("c").alias("a")
     )

@@ -25,9 +25,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small, new_run_dir
+from corpusflow.session import new_run_dir
+from corpusflow.sources.store import committed, exists
 
-FRONTIER_BROADCAST_LIMIT = 5_000_000
 STATE_SCHEMA = "seed STRING, node STRING, p DOUBLE, r DOUBLE, d BIGINT"
 EDGE_SCHEMA = "src STRING, dst STRING, dst_degree BIGINT, bucket INT"
 # p is compared after rounding, so that values equal in exact arithmetic tie and fall back to the node.
@@ -82,17 +82,15 @@ def edges_with_target_degree(edges: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def ppr_push(state: DataFrame, edges: DataFrame, alpha: float, epsilon: float, frontier_rows: int | None = None) -> DataFrame:
+def ppr_push(state: DataFrame, edges: DataFrame, alpha: float, epsilon: float) -> DataFrame:
     """One synchronous push round.
 
     ``state`` is (seed, node, p, r, d) and ``edges`` is (src, dst, dst_degree); returns the
-    state's columns. The frontier is joined to the edges as the broadcast side (its size was
-    counted, and the push bound keeps it small), and one aggregation merges the receipts.
+    state's columns. The frontier is joined to the edges (broadcast if its bytes allow, which adaptive
+    execution decides), and one aggregation merges the receipts.
     """
     qualifies = _qualifies(epsilon)
     frontier = state.filter(qualifies).select("seed", F.col("node").alias("src"), F.col("r").alias("x"), F.col("d").alias("xd"))
-    if frontier_rows is not None and frontier_rows <= FRONTIER_BROADCAST_LIMIT:
-        frontier = F.broadcast(frontier)
     receipts = edges.join(frontier, "src").select(
         "seed",
         F.col("dst").alias("node"),
@@ -142,14 +140,7 @@ def _frontier_buckets(state: DataFrame, epsilon: float, buckets: int) -> list[in
 
 
 def _latest_round(run_dir: str) -> int | None:
-    if not os.path.isdir(run_dir):
-        return None
-    done = [
-        int(name.split("=")[1])
-        for name in os.listdir(run_dir)
-        if name.startswith("round=") and os.path.exists(os.path.join(run_dir, name, "_SUCCESS"))
-    ]
-    return max(done) if done else None
+    return max(committed(run_dir, "round", "_SUCCESS"), default=None)
 
 
 def personalized_pagerank(
@@ -174,7 +165,7 @@ def personalized_pagerank(
     run_dir = run_dir or new_run_dir(spark, "ppr")
     buckets = edge_buckets or spark.sparkContext.defaultParallelism
     edges_path = os.path.join(run_dir, "edges")
-    if not os.path.exists(os.path.join(edges_path, "_SUCCESS")):
+    if not exists(os.path.join(edges_path, "_SUCCESS")):
         (
             edges_with_target_degree(edges, buckets)
             .repartition(buckets, "bucket")
@@ -209,13 +200,13 @@ def personalized_pagerank(
         path = os.path.join(run_dir, f"round={k}")
         # Partition pruning: only the folders of the frontier's buckets are read this round.
         round_edges = indexed.filter(F.col("bucket").isin(hit)).select("src", "dst", "dst_degree")
-        n, hit = _write_round(ppr_push(state, round_edges, alpha, epsilon, n), path, epsilon, buckets)
+        n, hit = _write_round(ppr_push(state, round_edges, alpha, epsilon), path, epsilon, buckets)
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def support_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
     """(seed, src, dst): distinct out-edges of every scored node (p > 0), leaving edges included."""
-    scored = broadcast_if_small(state.filter(F.col("p") > 0).select("seed", F.col("node").alias("src")), FRONTIER_BROADCAST_LIMIT)
+    scored = state.filter(F.col("p") > 0).select("seed", F.col("node").alias("src"))
     return edges.join(scored, "src").select("seed", "src", "dst").distinct()
 
 
@@ -228,7 +219,8 @@ def sweep_profile(edges: DataFrame, state: DataFrame) -> DataFrame:
     inside. phi = boundary / volume, null at volume 0. The window runs per seed over the
     scored set, which the push bound keeps small.
     """
-    scored = state.filter(F.col("p") > 0).select("seed", "node", "p")
+    # A seed whose degree kept it from being pushed has no score, but is still its own community.
+    scored = state.filter((F.col("p") > 0) | (F.col("node") == F.col("seed"))).select("seed", "node", "p")
     order = Window.partitionBy("seed").orderBy(
         F.when(F.col("node") == F.col("seed"), 0).otherwise(1), F.desc(F.round("p", RANK_DECIMALS)), "node"
     )

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from corpusflow.session import materialize
 
-# Label statistics are one row per label; they are broadcast only below this many rows.
-LABEL_BROADCAST_LIMIT = 100_000
 
 
 def label_token_pairs(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -82,14 +80,9 @@ class NBModel:
     def label_array(self) -> F.Column:
         """Every label's statistics as one array value (a scalar subquery), in label order.
 
-        The label table is counted first; rows then expand it with a generator instead of a
-        join. Labels are few (one per class), and a table over the limit is refused.
+        Rows expand it with a generator instead of a join; there is one entry per class.
         """
-        stats = self.stats_with_norm()
-        n = stats.count()
-        if n > LABEL_BROADCAST_LIMIT:
-            raise ValueError(f"{n} labels exceed the limit of {LABEL_BROADCAST_LIMIT}")
-        return stats.agg(F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_norm")))).scalar()
+        return self.stats_with_norm().agg(F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_norm")))).scalar()
 
 
 # Marker word of the rows counting label occurrences; tokens are never empty.

@@ -17,9 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import broadcast_if_small
 
-STOPWORD_BROADCAST_LIMIT = 1_000_000
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ def split_bigrams(bigrams: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def remove_stopwords(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop bigrams whose first or second word is exactly a stopword (anti joins)."""
-    sw = broadcast_if_small(stopword_set(stopwords), STOPWORD_BROADCAST_LIMIT)
+    sw = stopword_set(stopwords)
     return (
         bigrams.join(sw.withColumnRenamed("word", "w1"), "w1", "left_anti")
         .join(sw.withColumnRenamed("word", "w2"), "w2", "left_anti")
@@ -63,7 +61,7 @@ def remove_stopwords(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def kept_unigrams(unigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(word, decade, n) with a count and not a stopword."""
-    sw = broadcast_if_small(stopword_set(stopwords), STOPWORD_BROADCAST_LIMIT)
+    sw = stopword_set(stopwords)
     return unigrams.filter(F.col("n").isNotNull()).join(sw, "word", "left_anti").select("word", "decade", "n")
 
 

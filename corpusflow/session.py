@@ -1,4 +1,4 @@
-"""Session helpers: a sensible local session, the shared work folder, and size-checked broadcasts."""
+"""Session helpers: a sensible local session, and the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Default upper bound, in rows, for a side that may be broadcast after its size was checked.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "corpusflow") -> SparkSession:
@@ -61,9 +57,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above the limit leave the join to a shuffle."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -45,8 +45,8 @@ def read_ngram_counts(spark: SparkSession, path: str, n: int, mode: str = "fail"
     for n = 2, a bigram being the first two space-separated words of its text."""
     parts = F.split(F.col("value"), "\t")
     words = F.split(parts[0], " ")
-    period = parts[1].cast("int")
-    count = parts[2].cast("bigint")
+    period = F.get(parts, F.lit(1)).try_cast("int")
+    count = F.get(parts, F.lit(2)).try_cast("bigint")
     ok = (F.size(parts) == 3) & period.isNotNull() & count.isNotNull()
     if n == 2:
         ok = ok & (F.size(words) >= 2) & (words[0] != "") & (words[1] != "")
@@ -88,9 +88,7 @@ def read_entities(spark: SparkSession, paths_by_split: dict[str, str], mode: str
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("mid"),
         )
-        parts = F.split(F.col("value"), "\t")
-        lines = _check(lines.withColumn("_p", parts), F.size("_p") >= 2, mode, "entity")
-        frames.append(lines.select(F.lit(split).alias("split"), "file", "block", "mid", F.col("_p")[0].alias("entity"), F.col("_p")[1].alias("label")))
+        frames.append(lines.withColumn("split", F.lit(split)))
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
@@ -98,6 +96,10 @@ def read_entities(spark: SparkSession, paths_by_split: dict[str, str], mode: str
     spans = df.groupBy("split", "file", "block").agg(F.min("mid").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("split", "file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = spans.select("split", "file", "block", "first", F.coalesce(before, F.lit(0)).alias("offset"))
-    return df.join(F.broadcast(offsets), ["split", "file", "block"]).select(
-        "split", (F.col("offset") + F.col("mid") - F.col("first")).alias("row_id"), "entity", "label"
+    # Malformed lines are dropped only now, so that every other line keeps its position.
+    parts = F.split(F.col("value"), "\t")
+    df = _check(df.withColumn("_p", parts), F.size("_p") >= 2, mode, "entity")
+    return df.join(offsets, ["split", "file", "block"]).select(
+        "split", (F.col("offset") + F.col("mid") - F.col("first")).alias("row_id"),
+        F.col("_p")[0].alias("entity"), F.col("_p")[1].alias("label")
     )

@@ -10,7 +10,7 @@ state grows with labels x vocabulary and never expires, since counters have no e
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corpusflow.functions.text import alnum_tokens, label_list, raw_tokens
 from corpusflow.operators import counters
+from corpusflow.sources.store import names, read_json, write_json
 from corpusflow.sources.tables import SCHEMAS
 
+# Microseconds of a day.
+DAY = 86_400_000_000
+
 
 def stream_source(data_dir: str, name: str) -> str:
     """A file-stream path for ``<data_dir>/<name>.parquet`` (a glob, so a single file works too)."""
@@ -81,14 +85,26 @@ def _manifest_dir(store: str) -> str:
 
 def merged_state(store: str) -> tuple[int, set[str]]:
     """(latest version, days merged so far) from the store's manifest."""
-    mdir = _manifest_dir(store)
-    if not os.path.isdir(mdir):
-        return 0, set()
-    versions = sorted(int(f.split(".")[0]) for f in os.listdir(mdir) if f.endswith(".json"))
+    versions = sorted(int(n.split(".")[0]) for n in names(_manifest_dir(store)) if n.endswith(".json"))
     if not versions:
         return 0, set()
-    with open(os.path.join(mdir, f"{versions[-1]}.json")) as fh:
-        return versions[-1], set(json.load(fh)["days"])
+    return versions[-1], set(read_json(os.path.join(_manifest_dir(store), f"{versions[-1]}.json"))["days"])
+
+
+def _utc_day(received: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(received) / DAY).cast("int"))
+
+
+def _on_days(received: str, days: list[str]) -> F.Column:
+    """Whether a timestamp lies on one of the UTC days, as ranges of timestamps that scans can use."""
+    numbers = sorted((dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days for d in days)
+    starts = [n for n in numbers if n - 1 not in numbers]
+    ends = [n + 1 for n in numbers if n + 1 not in numbers]
+    inside = F.lit(False)
+    for start, end in zip(starts, ends):
+        inside = inside | ((F.col(received) >= F.timestamp_micros(F.lit(start * DAY))) & (F.col(received) < F.timestamp_micros(F.lit(end * DAY))))
+    return inside
 
 
 def counter_table(spark: SparkSession, store: str) -> DataFrame:
@@ -107,13 +123,12 @@ def merge_days(spark: SparkSession, news: DataFrame, store: str, days: list[str]
     days. Days already merged are skipped, so a rerun changes nothing. Returns the days merged.
     """
     version, done = merged_state(store)
-    day = F.date_format(F.col("received_at"), "yyyy-MM-dd")
     if days is None:
-        days = sorted(r["d"] for r in news.select(day.alias("d")).distinct().collect())
+        days = sorted(r["d"] for r in news.where("received_at IS NOT NULL").select(_utc_day("received_at").cast("string").alias("d")).distinct().collect())
     todo = sorted(set(days) - done)
     if not todo:
         return []
-    rows = news.filter(day.isin(todo)).select(label_list("topics").alias("labels"), alnum_tokens("body").alias("tokens"))
+    rows = news.filter(_on_days("received_at", todo)).select(label_list("topics").alias("labels"), alnum_tokens("body").alias("tokens"))
     delta = counters.nb_counters(rows).withColumnRenamed("n", "dn")
     merged = (
         counter_table(spark, store)
@@ -122,9 +137,5 @@ def merge_days(spark: SparkSession, news: DataFrame, store: str, days: list[str]
     )
     new_version = version + 1
     merged.write.mode("overwrite").parquet(os.path.join(store, f"version={new_version}"))
-    os.makedirs(_manifest_dir(store), exist_ok=True)
-    tmp = os.path.join(_manifest_dir(store), f".{new_version}.json.tmp")
-    with open(tmp, "w") as fh:
-        json.dump({"version": new_version, "days": sorted(done | set(todo))}, fh)
-    os.replace(tmp, os.path.join(_manifest_dir(store), f"{new_version}.json"))
+    write_json(os.path.join(_manifest_dir(store), f"{new_version}.json"), {"version": new_version, "days": sorted(done | set(todo))})
     return todo

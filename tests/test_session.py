@@ -1,8 +1,8 @@
-"""Session helpers: input spreading, size-checked broadcasts and written checkpoints."""
+"""Session helpers: input spreading and written checkpoints."""
 
 import os
 
-from corpusflow.session import broadcast_if_small, checkpoint_root, materialize
+from corpusflow.session import checkpoint_root, materialize
 from corpusflow.sources.tables import read_table
 
 
@@ -15,14 +15,6 @@ def test_spread_only_small_split_inputs(spark, data_root):
     assert same.count() == big.count()
 
 
-def test_broadcast_only_below_limit(spark):
-    df = spark.range(10)
-    hinted = broadcast_if_small(df, 100)
-    plain = broadcast_if_small(df, 5)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
-
-
 def test_materialize_writes_under_checkpoint_root(spark):
     df = spark.range(100).selectExpr("id", "id * 2 AS twice")
     out = materialize(df, "unit")
