@@ -134,7 +134,7 @@ class ByteNetwork:
                 d_reset = d_new * back[:, 2 * size :] * reset * (1 - reset)
                 to_inputs = np.hstack([d_reset, d_keep, d_new])
                 to_back = np.hstack([d_reset, d_keep, d_new * reset])
-                np.add.at(g["x" + side], codes[:, t], to_inputs)
+                g["x" + side] += (np.arange(256)[:, None] == codes[:, t]).astype(np.float32) @ to_inputs
                 g["c" + side] += to_inputs.sum(axis=0)
                 g["h" + side] += state.T @ to_back
                 later = np.where(on, d * keep, d) + to_back @ h.T
