@@ -65,28 +65,20 @@ def sequential_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """(label, bucket, weight) after one lazy-L2 pass over the training rows in arrival order.
 
     Exact sequential SGD is an ordered fold: the rows, reduced to bucket ids and a class mask,
-    stream in (received_at, doc_id) order through one task that updates all classes at once.
+    stream in (received_at, doc_id) order through one task. It is a check of the parallel trainer on small
+    tables, not a job for large ones.
     """
     ordered = _train_rows(spark, data_dir).orderBy("received_at", "doc_id").coalesce(1)
     raw = lin.sequential_pass(ordered, len(CLASSES), LR, L2)
     return lin.weights_table(raw, CLASSES)
 
 
-def logreg_sequential_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequential_weights(spark, data_dir)
-
-
-def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = lin.dense_weights(sequential_weights(spark, data_dir), CLASSES)
-    return lin.predict(_test_docs(spark, data_dir), w, CLASSES)
-
-
-def train_weights(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, shards: int | None = None) -> np.ndarray:
-    return lin.train_sharded(_train_rows(spark, data_dir).persist(), CLASSES, epochs, LR, L2, shards)
+def train_weights(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, shards: int = lin.SHARDS) -> np.ndarray:
+    return lin.train_sharded(_train_rows(spark, data_dir), CLASSES, epochs, LR, L2, shards)
 
 
 def logreg_train_and_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = lin.SHARDS
 ) -> DataFrame:
     """(doc_id, label, p) for every test document and class, from sharded SGD over 20 epochs."""
     w = train_weights(spark, data_dir, EPOCHS, shards)

@@ -37,7 +37,7 @@ def test_worked_sequential_case(spark):
 
 
 def test_sequential_pass_equals_plain_loop(spark, sf_small):
-    got = {(r.label, r.bucket): r.weight for r in abstracts.logreg_sequential_exact(spark, sf_small).collect()}
+    got = {(r.label, r.bucket): r.weight for r in abstracts.sequential_weights(spark, sf_small).collect()}
     rows = abstracts._train_rows(spark, sf_small).orderBy("received_at", "doc_id").collect()
     w, last, k = {}, {}, 0
     for r in rows:
@@ -121,6 +121,17 @@ def test_minibatch_step_matches_sequential_and_batch(spark, sf_small):
     assert max(abs(full[k] - batch[k]) for k in full) < 1e-12
 
 
+def test_mean_weights_of_a_pass():
+    rng = np.random.default_rng(1)
+    sgd, seen = lin.LazySGD(1, 6), []
+    for _ in range(30):
+        seen.append(sgd.w[0].copy())
+        buckets, mask = np.flatnonzero(rng.random(6) < 0.4), int(rng.integers(2))
+        sgd.step(buckets, mask, 0.5, 0.1)
+    sgd.flush(0.5, 0.1)
+    assert sgd.mean()[0] == pytest.approx(np.mean(seen, axis=0))
+
+
 def test_sharded_training_resumes(spark, sf_small, tmp_path):
     rows = abstracts._train_rows(spark, sf_small)
     run = str(tmp_path / "lr")

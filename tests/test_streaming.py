@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from corpusflow.plans import abstracts, newswire
+from corpusflow.operators import linear as lin
+from corpusflow.plans import abstracts, newswire, streams
 from corpusflow.sources.tables import read_table
 from corpusflow.streaming import counters as sc
 from corpusflow.streaming import logreg as sl
@@ -64,6 +65,20 @@ def test_logreg_stream_replay_and_learning(spark, sf_small, tmp_path):
     assert seen == n_train
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_streamed_weights_beat_class_shares(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    w = lin.dense_weights(streams.stream_logreg_training(spark, data_dir), abstracts.CLASSES)
+    targets = abstracts.one_vs_rest_targets(spark, data_dir)
+    rows = read_table(spark, data_dir, "abstracts").select("doc_id", "split").dropDuplicates(["doc_id"])
+    y = targets.groupBy("doc_id", "label").agg(F.max("y").alias("y")).join(rows, "doc_id")
+    shares = y.where("split = 'train'").groupBy("label").agg(F.avg("y").alias("p"))
+    test = y.where("split = 'test'").select("doc_id", "label", "y")
+    probs = lin.predict(abstracts._test_docs(spark, data_dir), w, abstracts.CLASSES)
+    loss = lin.log_loss(probs, test, ["doc_id", "label"]).first()["loss"]
+    assert loss < lin.log_loss(shares, test, ["label"]).first()["loss"]
+
+
 def test_learning_stops_at_the_cap(spark, sf_small, tmp_path):
     src = os.path.join(sf_small, "abstracts.{parquet}")
     run = str(tmp_path / "capped")
