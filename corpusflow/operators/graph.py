@@ -159,7 +159,7 @@ def personalized_pagerank(
     Rounds are written to ``run_dir`` (a fresh folder under the checkpoint root by default); a
     rerun with the same folder resumes at the last finished round. ``stop_after`` ends after
     that many rounds instead of at convergence. Raises if ``max_rounds`` pass without
-    convergence. ``edge_buckets`` sets how finely the edge table is partitioned by source.
+    convergence, and ValueError for a seed that no edge touches. ``edge_buckets`` sets how finely the edge table is partitioned by source.
     """
     spark: SparkSession = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "ppr")
@@ -168,7 +168,7 @@ def personalized_pagerank(
     if not exists(os.path.join(edges_path, "_SUCCESS")):
         (
             edges_with_target_degree(edges, buckets)
-            .repartition(buckets, "bucket")
+            .hint("rebalance", "bucket")  # adaptive execution splits the bucket of a hub over several tasks
             .write.mode("overwrite")
             .partitionBy("bucket")
             .parquet(edges_path)
@@ -184,6 +184,10 @@ def personalized_pagerank(
             F.lit(1.0).alias("r"),
             F.coalesce("degree", F.lit(0)).cast("bigint").alias("d"),
         )
+        without_edges = init.where("d = 0").select("node")
+        unknown = without_edges.join(edges.select(F.col("dst").alias("node")), "node", "left_anti").first()
+        if unknown:
+            raise ValueError(f"seed {unknown['node']!r} is not in the graph")
         n, hit = _write_round(init, os.path.join(run_dir, "round=0"), epsilon, buckets)
         start = 0
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(run_dir, f"round={start}"))

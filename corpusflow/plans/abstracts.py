@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.text import label_list
 from corpusflow.operators import linear as lin
 from corpusflow.plans.sql_fragments import labels_sql
+from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_label_probs
 from corpusflow.sources.tables import read_table
 
@@ -82,9 +83,8 @@ def logreg_train_and_score(
 ) -> DataFrame:
     """(doc_id, label, p) for every test document and class, from sharded SGD over 20 epochs."""
     w = train_weights(spark, data_dir, EPOCHS, shards)
-    probs = lin.predict(_test_docs(spark, data_dir), w, CLASSES)
-    if out_dir:
-        write_label_probs(probs, out_dir, CLASSES)
+    probs = materialize(lin.predict(_test_docs(spark, data_dir), w, CLASSES), "class-probabilities")
+    write_label_probs(probs, out_dir or new_run_dir(spark, "class-probabilities-lines"), CLASSES)
     return probs
 
 

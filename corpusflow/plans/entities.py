@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.decoding import percent_decode
 from corpusflow.operators import encoding as enc
 from corpusflow.operators import neural as nn
-from corpusflow.session import materialize
+from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import load_model_tables, save_model_tables, write_class_probs
 from corpusflow.sources.tables import read_table
 
@@ -113,8 +114,8 @@ SEED = 42
 _log = logging.getLogger("corpusflow.entities")
 
 
-def _network_inputs(spark: SparkSession, data_dir: str):
-    """Encoded train, valid and test rows (written once to the checkpoint folder) and sizes."""
+def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Every entity row encoded (written once to the checkpoint folder), and the vocabularies."""
     # Decoded once: both vocabularies and the encoder read the written rows.
     dec = materialize(decoded_entities(spark, data_dir), "entities-decoded")
     cv, lv = enc.char_vocabulary(dec), enc.label_vocabulary(dec)
@@ -122,6 +123,11 @@ def _network_inputs(spark: SparkSession, data_dir: str):
     encoded = materialize(
         encoded.select("row_id", "split", "name", "labels", "char_ids", "target", "width", "n_classes"), "entities-encoded"
     )
+    return encoded, {"chars": cv, "labels": lv}
+
+
+def _folds(encoded: DataFrame):
+    """Train, valid and test rows, the number of character ids and of classes."""
     sizes = encoded.select("width", "n_classes").first()
     usable = (F.col("name") != "") & (F.size("labels") > 0)
     train = encoded.filter((F.col("split") == "train") & usable)
@@ -130,13 +136,18 @@ def _network_inputs(spark: SparkSession, data_dir: str):
     return train, valid, test, int(sizes["width"]), int(sizes["n_classes"])
 
 
+def _network_inputs(spark: SparkSession, data_dir: str):
+    return _folds(_encoded(spark, data_dir)[0])
+
+
 def _fit(spark, data_dir, kind: str):
-    train, valid, test, width, k = _network_inputs(spark, data_dir)
+    encoded, vocabularies = _encoded(spark, data_dir)
+    train, valid, _, width, k = _folds(encoded)
     net = nn.make_network(kind, width, k, hidden=(HIDDEN,) if kind == "mlp" else HIDDEN, max_len=MAX_LEN)
     result = nn.train(train, valid, net, EPOCHS, BATCH, RATE, seed=SEED)
     for epoch, loss, acc in result.history:
         _log.info("%s epoch %d: validation loss %.6f, accuracy %.4f", kind, epoch, loss, acc)
-    return net, result, train, valid, test
+    return net, result, encoded, vocabularies
 
 
 def _params_table(spark: SparkSession, params: dict) -> DataFrame:
@@ -146,15 +157,14 @@ def _params_table(spark: SparkSession, params: dict) -> DataFrame:
 
 
 def _entity_typing(spark, data_dir, kind, out_dir=None, model_dir=None) -> DataFrame:
-    net, result, _, _, test = _fit(spark, data_dir, kind)
-    probs = nn.predict(test, net, result.params, "char_ids")
-    if out_dir:
-        write_class_probs(probs, out_dir)
+    net, result, encoded, vocabularies = _fit(spark, data_dir, kind)
+    out_dir = out_dir or new_run_dir(spark, f"{kind}-probabilities")
+    write_class_probs(nn.predict(encoded.where("split = 'test'"), net, result.params, "char_ids"), out_dir)
     if model_dir:
         settings = {"kind": kind, "width": net.width, "n_classes": net.n_classes, "best_epoch": result.best_epoch,
                     "shapes": {k: list(v.shape) for k, v in result.params.items()}}
-        save_model_tables(spark, model_dir, {"params": _params_table(spark, result.params)}, settings)
-    return probs
+        save_model_tables(spark, model_dir, {"params": _params_table(spark, result.params), **vocabularies}, settings)
+    return spark.read.parquet(out_dir)
 
 
 def load_network(spark: SparkSession, model_dir: str):
@@ -166,17 +176,11 @@ def load_network(spark: SparkSession, model_dir: str):
     return net, params
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, split: str = "test") -> DataFrame:
-    """(row_id, probs) for one split's names, scored by a saved network without retraining.
-
-    The names are encoded with vocabularies rebuilt from the same tables, as at training time.
-    """
+def score_with_saved_model(spark: SparkSession, names: DataFrame, model_dir: str) -> DataFrame:
+    """(row_id, probs) for any names (row_id, entity), scored by a saved network with its own character ids."""
     net, params = load_network(spark, model_dir)
-    _, _, _, width, k = _network_inputs(spark, data_dir)
-    if (width, k) != (net.width, net.n_classes):
-        raise ValueError("the tables' vocabularies differ from the saved model's")
-    dec = decoded_entities(spark, data_dir)
-    rows = enc.with_char_ids(dec, enc.char_vocabulary(dec), MAX_LEN).filter(F.col("split") == split)
+    chars = load_model_tables(spark, model_dir, ["chars"])[0]["chars"]
+    rows = enc.with_char_ids(names.select("row_id", percent_decode(F.col("entity")).alias("name")), chars, MAX_LEN)
     return nn.predict(rows, net, params, "char_ids")
 
 
@@ -191,20 +195,17 @@ def lstm_entity_typing(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _score_all(spark, data_dir, kind) -> DataFrame:
-    net, result, train, valid, test = _fit(spark, data_dir, kind)
-    rows = train.unionByName(valid).unionByName(test)
-    return nn.predict(rows, net, result.params, "char_ids").join(rows.select("row_id", "split"), "row_id").select(
-        "row_id", "split", "probs"
-    )
+    net, result, encoded, _ = _fit(spark, data_dir, kind)
+    return nn.predict(encoded, net, result.params, "char_ids", keep=("split",))
 
 
 def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row_id, split, probs): every usable entity row scored by the trained MLP."""
+    """(row_id, split, probs): every entity row scored by the trained MLP."""
     return _score_all(spark, data_dir, "mlp")
 
 
 def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row_id, split, probs): every usable entity row scored by the trained LSTM."""
+    """(row_id, split, probs): every entity row scored by the trained LSTM."""
     return _score_all(spark, data_dir, "lstm")
 
 
@@ -222,7 +223,7 @@ def lstm_batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_epoch_selection(spark: SparkSession, data_dir: str, kind: str = "mlp") -> DataFrame:
     """(epoch, loss, accuracy, is_best): validation scores of every epoch; the earliest least loss wins."""
-    _, result, _, _, _ = _fit(spark, data_dir, kind)
+    _, result, _, _ = _fit(spark, data_dir, kind)
     rows = [(e, float(l), float(a), e == result.best_epoch) for e, l, a in result.history]
     return spark.createDataFrame(rows, "epoch INT, loss DOUBLE, accuracy DOUBLE, is_best BOOLEAN")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as g
+from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_key_values
 from corpusflow.sources.tables import read_table
 
@@ -72,8 +73,8 @@ def local_community(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """(node, p): the seed page's low-conductance community."""
     adj = _adjacency(spark, data_dir)
     result = g.local_communities(g.adjacency_edges(adj), _seed(adj), ALPHA, EPSILON).select("node", "p")
-    if out_dir:
-        write_key_values(result, "node", "p", out_dir)
+    result = materialize(result, "community")
+    write_key_values(result, "node", "p", out_dir or new_run_dir(spark, "community-lines"))
     return result
 
 

@@ -9,6 +9,7 @@ from corpusflow.functions.text import alnum_tokens as alnum_expr
 from corpusflow.functions.text import label_list, lower_tokens as lower_expr
 from corpusflow.operators import counters, naive_bayes as nb
 from corpusflow.plans.sql_fragments import alnum_tokens_sql, labels_sql, lower_tokens_sql, raw_tokens_sql
+from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_key_values
 from corpusflow.sources.tables import read_table
 
@@ -50,13 +51,15 @@ def ingest_labeled_docs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def labeled_docs_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Parsed news documents (doc_id, labels, text, split, received_at); bad rows quarantined."""
+    """Parsed news documents (doc_id, labels, text, split, received_at), as written to ``out_dir``.
+
+    Bad rows go to ``quarantine_dir`` with a reason. Both are fresh folders in the work folder by default.
+    """
     docs, quarantine = ingest_labeled_docs(_newswire(spark, data_dir))
-    if out_dir:
-        docs.write.mode("overwrite").parquet(out_dir)
-    if quarantine_dir:
-        quarantine.write.mode("overwrite").parquet(quarantine_dir)
-    return docs
+    out_dir = out_dir or new_run_dir(spark, "labeled-docs")
+    docs.write.mode("overwrite").parquet(out_dir)
+    quarantine.write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "labeled-docs-quarantine"))
+    return spark.read.schema(docs.schema).parquet(out_dir)
 
 
 def alnum_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +93,8 @@ WHERE len(labels) > 0 AND body IS NOT NULL
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(word, n): raw white-space tokens of every news body."""
-    result = counters.word_count(_newswire(spark, data_dir), "body")
-    if out_dir:
-        write_key_values(result, "word", "n", out_dir)
+    result = materialize(counters.word_count(_newswire(spark, data_dir), "body"), "word-count")
+    write_key_values(result, "word", "n", out_dir or new_run_dir(spark, "word-count-lines"))
     return result
 
 
@@ -106,17 +108,15 @@ def nb_counter_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """(key, n): the four counter families over every news row, both splits."""
-    result = counters.nb_counters(_counter_docs(spark, data_dir))
-    if out_dir:
-        write_key_values(result, "key", "n", out_dir, num_files)
+    result = materialize(counters.nb_counters(_counter_docs(spark, data_dir)), "nb-counters")
+    write_key_values(result, "key", "n", out_dir or new_run_dir(spark, "nb-counters-lines"), num_files)
     return result
 
 
 def nb_local_counter_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(key, n): the same counters keeping only labels that end in CAT; ids are not needed."""
-    result = counters.nb_counters(_counter_docs(spark, data_dir, suffix="CAT"))
-    if out_dir:
-        write_key_values(result, "key", "n", out_dir)
+    result = materialize(counters.nb_counters(_counter_docs(spark, data_dir, suffix="CAT")), "nb-cat-counters")
+    write_key_values(result, "key", "n", out_dir or new_run_dir(spark, "nb-cat-counters-lines"))
     return result
 
 
@@ -199,10 +199,9 @@ def nb_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(doc_id, label, score): the best topic of each held-out document."""
     model = train_news_model(spark, data_dir)
-    pred = nb.nb_predict(nb.nb_scores(_test_docs(spark, data_dir), model))
-    if out_dir:
-        write_key_values(pred.select("doc_id", F.concat_ws("\t", "label", F.col("score").cast("string")).alias("v")),
-                         "doc_id", "v", out_dir)
+    pred = materialize(nb.nb_predict(nb.nb_scores(_test_docs(spark, data_dir), model)), "nb-predictions")
+    write_key_values(pred.select("doc_id", F.concat_ws("\t", "label", F.col("score").cast("string")).alias("v")),
+                     "doc_id", "v", out_dir or new_run_dir(spark, "nb-predictions-lines"))
     return pred
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.operators import phrases as ph
+from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_phrases
 from corpusflow.sources.tables import read_table
 
@@ -25,10 +26,10 @@ def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bigram_counts_ingest(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """(w1, w2, decade, n) of well-formed rows; malformed ones quarantined with a reason."""
+    """(w1, w2, decade, n) of well-formed rows; malformed ones go to ``quarantine_dir`` with a reason
+    (a fresh folder in the work folder by default)."""
     good, bad = ph.split_bigrams(read_table(spark, data_dir, "bigram_counts"))
-    if quarantine_dir:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    bad.write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "bigrams-quarantine"))
     return good
 
 
@@ -75,12 +76,11 @@ def phrase_finding(
     uni, big = _inputs(spark, data_dir)
     scores = ph.phrase_scores(uni, big, fg_period, w_info, w_phrase)
     top = ph.top_phrases(scores, k).select("w1", "w2", "score", "phraseness", "informativeness")
-    if out_dir:
-        write_phrases(top, out_dir)
-    if stats_dir:
-        ph.corpus_stats(uni, ph.period_counts(big, fg_period), fg_period).coalesce(1).write.mode("overwrite").json(
-            stats_dir
-        )
+    top = materialize(top, "phrases")
+    write_phrases(top, out_dir or new_run_dir(spark, "phrases-lines"))
+    ph.corpus_stats(uni, ph.period_counts(big, fg_period), fg_period).coalesce(1).write.mode("overwrite").json(
+        stats_dir or new_run_dir(spark, "phrases-stats")
+    )
     return top
 
 

@@ -27,19 +27,6 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Inputs smaller than this are left as scanned; spreading them costs more than it saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _bytes_on_disk(path: str) -> int:
-    if os.path.isfile(path):
-        return os.path.getsize(path)
-    total = 0
-    for root, _, files in os.walk(path):
-        total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
-    return total
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
@@ -49,9 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     (any large table) are returned as scanned, with no shuffle.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
-    path = table_path(data_dir, name)
-    df = spark.read.schema(schema).parquet(path)
-    if spread and os.path.exists(path) and _bytes_on_disk(path) >= SPREAD_MIN_BYTES:
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if spread:
         parallelism = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < parallelism:
             df = df.repartition(parallelism)

@@ -125,10 +125,19 @@ def test_mlp_beats_majority_and_sums_to_one(spark, data_root):
 def test_saved_model_scores_like_the_trained_one(spark, sf_small, tmp_path):
     model_dir = str(tmp_path / "model")
     probs = {r.row_id: r.probs for r in entities.mlp_entity_typing(spark, sf_small, model_dir=model_dir).collect()}
-    again = {r.row_id: r.probs for r in entities.score_with_saved_model(spark, sf_small, model_dir).collect()}
+    names = spark.read.parquet(os.path.join(sf_small, "entity_names.parquet")).where("split = 'test'")
+    again = {r.row_id: r.probs for r in entities.score_with_saved_model(spark, names, model_dir).collect()}
     assert probs.keys() == again.keys()
     for k in probs:
         assert again[k] == pytest.approx(probs[k], abs=1e-12)
+    unseen = spark.createDataFrame([(1, "New_%E2%82%AC_name \U0001F600"), (2, ""), (3, None)], "row_id long, entity string")
+    found = entities.score_with_saved_model(spark, unseen, model_dir).collect()
+    assert sorted(r.row_id for r in found) == [1, 2, 3] and all(sum(r.probs) == pytest.approx(1) for r in found)
+
+
+def test_every_name_is_scored(spark, sf_small):
+    rows = spark.read.parquet(os.path.join(sf_small, "entity_names.parquet")).select("row_id", "split").collect()
+    assert sorted((r.row_id, r.split) for r in entities.mlp_predict(spark, sf_small).collect()) == sorted(map(tuple, rows))
 
 
 def test_training_resumes_from_written_epochs(spark, sf_small, tmp_path):

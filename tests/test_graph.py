@@ -1,5 +1,6 @@
 """Push rounds, sweep and communities on small hand-made graphs, and bounds on real tables."""
 
+import os
 
 import numpy as np
 import pytest
@@ -65,6 +66,24 @@ def test_nonconvergence_raises(spark, tmp_path):
         g.personalized_pagerank(_adj(spark, TRIANGLES), _seeds(spark, "a"), 0.3, 1e-9, max_rounds=2, run_dir=str(tmp_path / "x"))
 
 
+def test_unknown_seed_raises(spark, tmp_path):
+    with pytest.raises(ValueError):
+        g.personalized_pagerank(_adj(spark, TRIANGLES), _seeds(spark, "a", "nowhere"), 0.3, 1e-3, run_dir=str(tmp_path / "x"))
+
+
+def test_edges_of_a_hub_are_split(spark, tmp_path):
+    hub = spark.range(0, 100_000, numPartitions=8).select(F.lit("hub").alias("src"), F.sha1(F.col("id").cast("string")).alias("dst"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        state = g.personalized_pagerank(hub, _seeds(spark, "hub"), 0.3, 1e-6, run_dir=str(tmp_path / "x"), edge_buckets=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert state.where("r > 0").count() == 100_001
+    (bucket,) = [n for n in os.listdir(tmp_path / "x" / "edges") if n.startswith("bucket=")]
+    assert len([n for n in os.listdir(tmp_path / "x" / "edges" / bucket) if n.endswith(".parquet")]) > 1
+
+
 def test_many_seeds_match_single_seed_runs(spark, sf_small):
     adj = read_table(spark, sf_small, "adjacency")
     seeds = [r.seed for r in g.smallest_seeds(adj, 3).collect()]

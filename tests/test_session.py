@@ -9,8 +9,8 @@ from corpusflow.sources.tables import read_table
 def test_spread_only_small_split_inputs(spark, data_root):
     big = read_table(spark, os.path.join(data_root, "sf0.1"), "documents")
     assert big.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    tiny = read_table(spark, os.path.join(data_root, "sf0.1"), "stopword_list")
-    assert tiny.rdd.getNumPartitions() == 1
+    uri = read_table(spark, "file://" + os.path.join(data_root, "sf0.1"), "documents")
+    assert uri.rdd.getNumPartitions() == big.rdd.getNumPartitions()
     same = read_table(spark, os.path.join(data_root, "sf0.1"), "documents", spread=False)
     assert same.count() == big.count()
 
