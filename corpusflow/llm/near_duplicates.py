@@ -1,11 +1,16 @@
 """Group near-duplicate documents with an LSH forest of MinHash signatures.
 
 A document's set holds its distinct 2-word shingles. Equal sets are merged first. The forest is ``TREES`` sorted orders
-of the documents, each by its own ``DEPTH`` MinHash values. Documents of at least the wanted similarity stand near each
-other in some order, so candidates are neighbours with the longest common prefixes: in a sparse region all documents
-that share the first ``SHALLOW`` values, in a dense region those that share more. Sorting deals rows evenly to
-tasks, so a region with a large part of all documents is spread over many. Candidates whose signatures
-agree enough are confirmed on their full sets, and confirmed links are joined into components.
+of the documents, each by ``DEPTH`` MinHash values from its own place in the signature on. Documents of at least the wanted
+similarity stand near each other in some order, so candidates are neighbours with the longest common prefixes: in a
+sparse region all documents that share the first ``SHALLOW`` values, in a dense region those that share more. Sorting
+deals rows evenly to tasks, so a region with a large part of all documents is spread over many. A document takes part only
+in the orders in which another one shares its first values.
+
+Neighbours are candidates if their signatures agree enough and their parities do not differ too much. A set's parities say for
+each of ``BUCKETS`` buckets whether it has an odd number of shingles there. Each shingle that only one of two sets has
+changes one parity, so parities never differ in more places than the sets do, and no link is lost by them. Candidates
+are confirmed on their full sets, and confirmed links are joined into components.
 
 The search runs twice. The first time each document proposes only its most similar neighbour in a few orders,
 which joins large groups of copies without listing their pairs; the second time it proposes all neighbours that are
@@ -27,9 +32,11 @@ from corpusflow.session import materialize
 from corpusflow.sources.tables import read_table
 
 SIMILARITY = 80  # per cent
-TREES, DEPTH, SHALLOW = 16, 6, 3
+TREES, STRIDE, DEPTH, SHALLOW = 16, 6, 12, 3
+VALUES = TREES * STRIDE
+BUCKETS = 1024
 # Neighbours looked at on either side in each order.
-REACH = 64
+REACH = 256
 # Orders of the first search, in each of which a document proposes only its most similar neighbour.
 FIRST_TREES = 4
 # Share of equal signature values that a candidate needs; 3.4 standard errors below the similarity of links.
@@ -40,8 +47,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _B = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(1 << 16, _B, dtype=np.uint64))
 _rng = np.random.default_rng(42)
-_XOR = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32)
-_TIMES = _rng.integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+_XOR = _rng.integers(0, 1 << 32, VALUES, dtype=np.uint64).astype(np.uint32)
+_TIMES = _rng.integers(0, 1 << 31, VALUES, dtype=np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -70,36 +77,52 @@ def shingles(text: bytes) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> list:
-    """Size of each set, a 128-bit fingerprint of it, and its MinHash signature."""
-    sizes, prints, signatures = [], [], []
+    """Size of each set, a 128-bit fingerprint of it, its MinHash signature and its parities."""
+    sizes, prints, signatures, parities = [], [], [], []
     for text in texts.to_pylist():
         own = shingles((text or "").encode())
         sizes.append(len(own))
         if not len(own):
             prints.append(None)
             signatures.append(None)
+            parities.append(None)
             continue
         prints.append(own.sum(dtype=np.uint64).tobytes() + _mix(own ^ _B).sum(dtype=np.uint64).tobytes())
         short = (own >> np.uint64(32)).astype(np.uint32)
-        least = np.full(TREES * DEPTH, 0xFFFFFFFF, dtype=np.uint32)
+        least = np.full(VALUES, 0xFFFFFFFF, dtype=np.uint32)
         for k in range(0, len(short), 1024):
             least = np.minimum(least, ((short[k : k + 1024, None] ^ _XOR) * _TIMES).min(axis=0))
         signatures.append(least.astype(">u4").tobytes())
-    return [sizes, prints, signatures]
+        held = np.bincount((own % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        parities.append(np.packbits((held & 1).astype(np.uint8)).tobytes())
+    return [sizes, prints, signatures, parities]
+
+
+def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a sorted run of (tree, start, id) beside which another has the same start; the ends of a batch count as such."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tree, start = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(2))
+        same = np.concatenate([[True], (tree[1:] == tree[:-1]) & (start[1:] == start[:-1]), [True]])
+        keep = pa.array(same[1:] | same[:-1])
+        yield pa.RecordBatch.from_arrays([batch.column(2).filter(keep), batch.column(0).filter(keep)], names=["id", "tree"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among neighbours of one sorted run of (tree, key, id, size, sketch, component)."""
+    """Likely pairs among neighbours of one sorted run of (tree, key, id, size, values, parities, component)."""
     held = None
     for batch in batches:
         new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(batch.num_columns)]
         if not len(new[0]):
             continue
         known = 0 if held is None else len(held[0])
-        tree, key, ids, size, sketch, component = new if held is None else [np.concatenate(p) for p in zip(held, new)]
-        held = [c[-REACH:] for c in (tree, key, ids, size, sketch, component)]
+        held = new if held is None else [np.concatenate(p) for p in zip(held, new)]
+        tree, key, ids, size, values, parities, component = held
+        held = [c[-REACH:] for c in held]
         prefix = np.frombuffer(b"".join(key), dtype=">u4").reshape(len(key), DEPTH)
-        bits = np.frombuffer(b"".join(sketch), dtype=np.uint8).reshape(len(sketch), TREES * DEPTH)
+        low = np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(key), VALUES)
+        odd = np.frombuffer(b"".join(parities), dtype=np.uint64).reshape(len(key), BUCKETS // 64)
         left, right, alike = [], [], []
         near = (tree[1:] == tree[:-1]) & (prefix[1:, :SHALLOW] == prefix[:-1, :SHALLOW]).all(axis=1)
         region = np.concatenate([[0], np.cumsum(~near)])
@@ -111,7 +134,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
             j = i + step
             fits = (component[i] != component[j]) & (100 * np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]))
             i, j = i[fits], j[fits]
-            same = (bits[i] == bits[j]).mean(axis=1)
+            differ = np.bitwise_count(odd[i] ^ odd[j]).sum(axis=1, dtype=np.int64)
+            fits = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (size[i].astype(np.int64) + size[j])
+            i, j = i[fits], j[fits]
+            same = (low[i] == low[j]).mean(axis=1)
             keep = same >= LIKELY
             left.append(i[keep])
             right.append(j[keep])
@@ -138,12 +164,21 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
 
+def _with_neighbours(sets: DataFrame) -> DataFrame:
+    """The ``sets`` that share their first values with another in some order, and ``trees``, those orders."""
+    rows = sets.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "tree", F.expr(f"substring(signature, tree * {4 * STRIDE} + 1, {4 * SHALLOW})").alias("start"), "id")
+    order = ["tree", "start", "id"]
+    crowded = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_crowded, "id BIGINT, tree INT")
+    return materialize(sets.join(crowded.groupBy("id").agg(F.collect_set("tree").alias("trees")), "id"), "crowded")
+
+
 def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, n_trees: int, best: bool) -> DataFrame:
-    """One search of the forest over ``sets`` (id, n, signature, component): confirmed links (a, b)."""
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    low = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(TREES * DEPTH)])
-    rows = sets.select("*", low.alias("sketch")).select("*", trees).select(
-        "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("key"), "id", "n", "sketch", "component")
+    """One search of the forest over ``sets`` (id, n, signature, parities, trees, component): confirmed links (a, b)."""
+    low = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(VALUES)])
+    around = F.concat("signature", F.substring("signature", 1, 4 * DEPTH))
+    rows = sets.select("*", low.alias("values"), around.alias("around"), F.explode("trees").alias("tree")).where(F.col("tree") < n_trees).select(
+        "tree", F.expr(f"substring(around, tree * {4 * STRIDE} + 1, {4 * DEPTH})").alias("key"), "id", "n", "values", "parities", "component")
     order = ["tree", "key", "id"]
     pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda batches: _neighbours(batches, best), "a BIGINT, b BIGINT")
@@ -168,13 +203,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Documents are linked if their sets have at least 80 % of their union in common. A document without words is
     linked with nothing. Ids must not be null; rows that repeat an id each get a row, from their own text.
     """
-    found = map_rows(docs, F.col(text), _features, "n INT, print BINARY, signature BINARY", [doc_id])
-    rows = materialize(found.select(F.col(f"row.`{doc_id}`").alias("id"), "result.n", "result.print", "result.signature"), "signatures")
+    found = map_rows(docs, F.col(text), _features, "n INT, print BINARY, signature BINARY, parities BINARY", [doc_id])
+    rows = materialize(found.select(F.col(f"row.`{doc_id}`").alias("id"), "result.*"), "signatures")
     sets = materialize(rows.where("n > 0").groupBy("print").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")), "distinct-sets")
-    links = _links(sets.select("id", "n", "signature", F.col("id").alias("component")), docs, doc_id, text, FIRST_TREES, True)
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "signature", "parities")]), "distinct-sets")
+    near = _with_neighbours(sets.drop("print"))
+    links = _links(near.withColumn("component", F.col("id")), docs, doc_id, text, FIRST_TREES, True)
     joined = connected_components(links)
-    again = sets.join(joined, "id", "left").select("id", "n", "signature", F.coalesce("component", "id").alias("component"))
+    again = near.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     joined = connected_components(links.union(_links(again, docs, doc_id, text, TREES, False)))
     classes = sets.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "print").join(classes, "print", "left").select(

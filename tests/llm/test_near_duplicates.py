@@ -4,8 +4,11 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from corpusflow.llm.components import connected_components
-from corpusflow.llm.near_duplicates import near_duplicates, without_near_duplicates
+from corpusflow.llm.near_duplicates import _features, near_duplicates, shingles, without_near_duplicates
 
 
 def _set(text):
@@ -73,3 +76,14 @@ def test_edited_copies_and_odd_rows(spark):
     assert got == want
     assert {r["doc_id"] for r in without_near_duplicates(docs).collect()} == {i for i, (_, c) in want.items() if i == c}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_parities_never_differ_in_more_places_than_the_sets():
+    draw = random.Random(5)
+    for n in (1, 2, 30, 400, 5000):
+        words = [f"w{draw.randrange(3000)}" for _ in range(n)]
+        other = [w if draw.random() < 0.9 else "new" for w in words]
+        texts = [" ".join(words), " ".join(other)]
+        a, b = (np.frombuffer(p, dtype=np.uint8) for p in _features(pa.array(texts))[3])
+        x, y = (shingles(t.encode()) for t in texts)
+        assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
