@@ -1,6 +1,6 @@
 """Group near-duplicate documents with an LSH forest of MinHash signatures.
 
-A document's set holds its distinct 2-word shingles. Equal sets are merged first. The forest is ``TREES`` sorted orders
+A document's set holds its distinct shingles of ``width`` words. Equal sets are merged first. The forest is ``TREES`` sorted orders
 of the documents, each by ``DEPTH`` MinHash values from its own place in the signature on. Documents of at least the wanted
 similarity stand near each other in some order, so candidates are neighbours with the longest common prefixes: in a
 sparse region all documents that share the first ``SHALLOW`` values, in a dense region those that share more. Sorting
@@ -58,8 +58,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's 2-word shingles; one for a single word, none without words.
+def shingles(text: bytes, width: int = 2) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``width`` words; one for a shorter text, none without words.
 
     Words are runs of bytes other than ASCII white space, A-Z lower-cased.
     """
@@ -71,16 +71,18 @@ def shingles(text: bytes) -> np.ndarray:
     start = np.cumsum(length) - length
     offset = np.arange(len(data)) - np.repeat(start, length)
     value = _mix(np.add.reduceat(data * _POWERS[offset & 0xFFFF] * (offset // 65536 * 2 + 1).astype(np.uint64), start) + length.astype(np.uint64))
-    if len(value) == 1:
-        return _mix(value ^ _B)
-    return np.unique(_mix(value[:-1] * np.uint64(3) + value[1:]))
+    n = min(width, len(value))
+    joined = value[: len(value) - n + 1]
+    for k in range(1, n):
+        joined = joined * np.uint64(3) + value[k : len(value) - n + 1 + k]
+    return np.unique(_mix(joined if n == width else joined ^ _B))
 
 
-def _features(texts: pa.Array) -> list:
+def _features(texts: pa.Array, width: int = 2) -> list:
     """Size of each set, a 128-bit fingerprint of it, its MinHash signature and its parities."""
     sizes, prints, signatures, parities = [], [], [], []
     for text in texts.to_pylist():
-        own = shingles((text or "").encode())
+        own = shingles((text or "").encode(), width)
         sizes.append(len(own))
         if not len(own):
             prints.append(None)
@@ -173,7 +175,7 @@ def _with_neighbours(sets: DataFrame) -> DataFrame:
     return materialize(sets.join(crowded.groupBy("id").agg(F.collect_set("tree").alias("trees")), "id"), "crowded")
 
 
-def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, n_trees: int, best: bool) -> DataFrame:
+def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int, n_trees: int, best: bool) -> DataFrame:
     """One search of the forest over ``sets`` (id, n, signature, parities, trees, component): confirmed links (a, b)."""
     low = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(VALUES)])
     around = F.concat("signature", F.substring("signature", 1, 4 * DEPTH))
@@ -186,7 +188,7 @@ def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, n_trees: in
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def full(texts: pa.Array) -> list:
-        sets = (shingles((t or "").encode()) >> np.uint64(32) for t in texts.to_pylist())  # 32 bits tell one pair's shingles apart
+        sets = (shingles((t or "").encode(), width) >> np.uint64(32) for t in texts.to_pylist())  # 32 bits tell one pair's shingles apart
         return [[np.unique(s.astype(np.uint32)).tobytes() for s in sets]]
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
@@ -197,29 +199,29 @@ def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, n_trees: in
     return materialize(both.mapInArrow(_confirm, "a BIGINT, b BIGINT"), "links")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable over links) of every document.
 
-    Documents are linked if their sets have at least 80 % of their union in common. A document without words is
+    Documents are linked if their sets of ``width``-word shingles have at least 80 % of their union in common. A document without words is
     linked with nothing. Ids must not be null; rows that repeat an id each get a row, from their own text.
     """
-    found = map_rows(docs, F.col(text), _features, "n INT, print BINARY, signature BINARY, parities BINARY", [doc_id])
+    found = map_rows(docs, F.col(text), lambda texts: _features(texts, width), "n INT, print BINARY, signature BINARY, parities BINARY", [doc_id])
     rows = materialize(found.select(F.col(f"row.`{doc_id}`").alias("id"), "result.*"), "signatures")
     sets = materialize(rows.where("n > 0").groupBy("print").agg(
         F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "signature", "parities")]), "distinct-sets")
     near = _with_neighbours(sets.drop("print"))
-    links = _links(near.withColumn("component", F.col("id")), docs, doc_id, text, FIRST_TREES, True)
+    links = _links(near.withColumn("component", F.col("id")), docs, doc_id, text, width, FIRST_TREES, True)
     joined = connected_components(links)
     again = near.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    joined = connected_components(links.union(_links(again, docs, doc_id, text, TREES, False)))
+    joined = connected_components(links.union(_links(again, docs, doc_id, text, width, TREES, False)))
     classes = sets.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "print").join(classes, "print", "left").select(
         F.col("id").alias("doc_id"), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """The documents, with only the one of smallest id left of each component; of rows that repeat an id, one stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    kept = near_duplicates(docs, width=width).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
 

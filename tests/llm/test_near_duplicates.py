@@ -11,14 +11,14 @@ from corpusflow.llm.components import connected_components
 from corpusflow.llm.near_duplicates import _features, near_duplicates, shingles, without_near_duplicates
 
 
-def _set(text):
+def _set(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset([tuple(words)] if words else [])
+    return frozenset(tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
-def brute_force(rows):
+def brute_force(rows, width=2):
     """Size and component of each (id, text)."""
-    sets = {i: _set(t) for i, t in rows}
+    sets = {i: _set(t, width) for i, t in rows}
     above = {i: i for i in sets}
 
     def top(i):
@@ -57,6 +57,14 @@ def test_tables_equal_brute_force(spark, data_root):
     assert got == want
 
 
+def test_documents_alike_only_in_word_pairs_stay(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    rows = [(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()]
+    kept, fewer = ({i for i, (_, c) in brute_force(rows, width).items() if i == c} for width in (5, 2))
+    assert len(kept) > len(fewer)
+    assert {r["doc_id"] for r in without_near_duplicates(docs).collect()} == kept
+
+
 def test_edited_copies_and_odd_rows(spark):
     rng = random.Random(2)
 
@@ -74,7 +82,9 @@ def test_edited_copies_and_odd_rows(spark):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect()}
     want = brute_force(rows)
     assert got == want
-    assert {r["doc_id"] for r in without_near_duplicates(docs).collect()} == {i for i, (_, c) in want.items() if i == c}
+    for width in (2, 5):
+        assert {r["doc_id"] for r in without_near_duplicates(docs, width).collect()} == {
+            i for i, (_, c) in brute_force(rows, width).items() if i == c}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
