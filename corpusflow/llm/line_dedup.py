@@ -1,11 +1,13 @@
-"""Delete runs of lines that stood earlier in the corpus, found by winnowing over line hashes.
-
-A gram is the shortest run of lines from some line on that has ``GRAM_WORDS`` words; its hash is made of its lines' hashes.
-Of the grams inside each shortest run with ``RUN_WORDS`` words, the one with the smallest hash is a fingerprint. So two
-places that share a run of that many words in whole lines share a fingerprint, whatever surrounds them,
-and no run with fewer than ``GRAM_WORDS`` words is ever deleted. Each later place of a fingerprint is joined to its first
-place, the match is extended line by line both ways, and the later run is deleted. Every deleted line has an equal line
-at an earlier place, and the first of all is never deleted.
+"""Delete passages that stood earlier in the corpus, in whole lines or inside longer ones.
+
+Texts are cut into units at places set by their content: at line ends, at sentence ends, and in longer sentences before the
+word with the smallest hash of each ``WINDOW`` words. Copies of a passage so have the same units, whatever surrounds them,
+except for fewer than ``WINDOW`` words at either end that belong to units with other text. From each unit on, and up to each
+unit, the shortest run of units with ``GRAM_WORDS`` words is hashed. A run that stood at an earlier place is deleted.
+
+These runs cover every longer one, so a passage goes whole even if its parts first stood in different documents. Each
+repeated passage of ``RUN_WORDS`` words holds such a run, and no fewer than ``GRAM_WORDS`` words are ever deleted together.
+Every deleted word has an equal one at an earlier place, and the first of all is never deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,88 +24,131 @@ from corpusflow.session import materialize
 from corpusflow.sources.tables import read_table
 
 GRAM_WORDS, RUN_WORDS = 25, 50
+WINDOW = (RUN_WORDS - GRAM_WORDS) // 2
+# Places sent on together.
+PLACES = 1 << 18
+
+_SPACE, _STOP = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_STOP[list(b".!?")] = True
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each ``values[start:stop]``, the same wherever it stands."""
+    power, inverse = (np.cumprod(np.full(len(values), b, dtype=np.uint64)) for b in (_BASE, _INVERSE))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * power)])
+    x = (sums[stop] - sums[start]) * inverse[start]
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def unit_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, byte after the last, and hash of each shortest run of units with ``GRAM_WORDS`` words."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False))
+    start, stop = edges[::2], edges[1::2]
+    n = len(start)
+    if n < GRAM_WORDS:
+        return start[:0], stop[:0], np.empty(0, dtype=np.uint64)
+    words = _hashes(data.astype(np.uint64) + np.uint64(1), start, stop)
+    line = np.cumsum(data == 10)[start]
+    ends = (line[1:] != line[:-1]) | _STOP[data[stop[:-1] - 1]]
+    sentence = np.concatenate([[0], np.cumsum(ends)])
+    cut = np.concatenate([[True], ends])
+    least = np.lib.stride_tricks.sliding_window_view(words, WINDOW).argmin(axis=1) + np.arange(n - WINDOW + 1)
+    cut[least[sentence[WINDOW - 1 :] == sentence[: n - WINDOW + 1]]] = True
+    first = np.flatnonzero(cut)
+    after = np.append(first[1:], n)
+    ahead = np.searchsorted(after, first + GRAM_WORDS)
+    back = np.searchsorted(first, after - GRAM_WORDS, side="right") - 1
+    i = np.concatenate([first[ahead < len(first)], first[back[back >= 0]]])
+    j = np.concatenate([after[ahead[ahead < len(first)]], after[back >= 0]])
+    i, j = np.divmod(np.unique(i * (n + 1) + j), n + 1)
+    return start[i], stop[j - 1], _hashes(words, i, j)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, text) become the places of their runs: id, start and stop in one number, and hash."""
+
+    def rows(found: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "at", "gram"])
 
-
-def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each line (without surrounding white space) and its number of words."""
-    lines = [line.strip() for line in (text or "").split("\n")]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(line) for line in lines), np.uint64, len(lines))
-    return hashes, np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First lines and hashes of the grams that winnowing selects."""
-    ends = np.cumsum(words)
-    before = ends - words
-    gram_stop = np.searchsorted(ends, before + GRAM_WORDS)  # last line of the gram
-    run_stop = np.searchsorted(ends, before + RUN_WORDS)
-    n = int((gram_stop < len(words)).sum())
-    grams = np.zeros(n, dtype=np.uint64)
-    for k in range(n):
-        grams[k] = xxhash.xxh64_intdigest(hashes[k : gram_stop[k] + 1].tobytes())
-    chosen = set()
-    for start in np.flatnonzero(run_stop < len(words)):
-        last = int(np.searchsorted(gram_stop[:n], run_stop[start], side="right"))
-        chosen.add(int(start + grams[start:last].argmin()))
-    at = np.array(sorted(chosen), dtype=np.int64)
-    return at, grams[at]
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (id, at, first_at, own lines, first lines) become the later run: id, start, stop."""
     for batch in batches:
-        ids, starts, stops = [], [], []
-        for doc, at, first, own, other in zip(*(c.to_pylist() for c in batch.columns)):
-            a, b = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
-            back = min(at, first)
-            differ = np.flatnonzero(a[at - back : at][::-1] != b[first - back : first][::-1])
-            ahead = min(len(a) - at, len(b) - first)
-            after = np.flatnonzero(a[at : at + ahead] != b[first : first + ahead])
-            ids.append(doc)
-            starts.append(at - (int(differ[0]) if len(differ) else back))
-            stops.append(at + (int(after[0]) if len(after) else ahead))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
-                                         names=["id", "start", "stop"])
+        found, size = [], 0
+        for doc, text in zip(*batch.columns):
+            start, stop, grams = unit_runs((text.as_py() or "").encode())
+            if len(grams):
+                found.append((np.full(len(grams), doc.as_py(), dtype=np.int64), start << 32 | stop, grams.view(np.int64)))
+                size += len(grams)
+            if size >= PLACES:
+                yield rows(found)
+                found, size = [], 0
+        if found:
+            yield rows(found)
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``runs`` (start and stop lines) of the documents with runs that stood earlier, by id and line."""
-
-    def hashed(texts: pa.Array) -> list:
-        lines, picks = [], []
-        for value in texts.to_pylist():
-            hashes, words = line_hashes(value)
-            at, grams = fingerprints(hashes, words)
-            lines.append(hashes.tobytes())
-            picks.append([{"at": a, "gram": g} for a, g in zip(at.tolist(), grams.view(np.int64).tolist())])
-        return [lines, picks]
-
-    found = map_rows(docs, F.col(text), hashed, "lines BINARY, picks ARRAY<STRUCT<at: INT, gram: BIGINT>>", [doc_id])
-    found = materialize(found.select(F.col(f"row.`{doc_id}`").alias("id"), "result.*").where("size(picks) > 0"), "lines")
-    places = found.select("id", F.explode("picks").alias("pick")).select("id", "pick.at", "pick.gram")
+    """``id`` and ``runs`` (first byte and byte after the last, in one number) of the documents with runs that stood earlier."""
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    places = materialize(rows.mapInArrow(_places, "id BIGINT, at BIGINT, gram BIGINT"), "places")
     firsts = places.groupBy("gram").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(firsts, "gram").where("id <> first.id OR at <> first.at").select(
-        "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
-    lines = found.groupBy("id").agg(F.first("lines").alias("lines"))
-    both = later.join(lines, "id").join(lines.select(F.col("id").alias("first_id"), F.col("lines").alias("first_lines")), "first_id")
-    runs = both.select("id", "at", "first_at", "lines", "first_lines").mapInArrow(_extend, "id BIGINT, start INT, stop INT")
-    return runs.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    apart = "id <> first.id OR shiftright(at, 32) >= (first.at & 4294967295)"
+    later = places.join(firsts.select("gram", "first"), "gram").where(apart)
+    return later.groupBy("id").agg(F.collect_set("at").alias("runs"))
+
+
+def without_runs(text: bytes, runs: list[int]) -> bytes:
+    """The text without the given runs. Lines that are left without words by it go whole."""
+    merged: list[list[int]] = []
+    for run in sorted(runs):
+        start, stop = run >> 32, run & 0xFFFFFFFF
+        if merged and (start <= merged[-1][1] or not text[merged[-1][1] : start].strip()):
+            merged[-1][1] = max(merged[-1][1], stop)
+        else:
+            merged.append([start, stop])
+    pieces, done = [], 0
+    for start, stop in merged:
+        line = text.rfind(b"\n", 0, start) + 1
+        end = text.find(b"\n", stop)
+        end = len(text) if end < 0 else end
+        opens, closes = not text[max(line, done) : start].strip() and line >= done, not text[stop:end].strip()
+        between = b""
+        if opens and closes:
+            start, stop = (line, end + 1) if end < len(text) else (max(line - 1, done), end)
+        elif closes:
+            start, stop = done + len(text[done:start].rstrip(b" \t")), end
+        else:
+            if not opens and b"\n" in text[start:stop]:
+                start, between = done + len(text[done:start].rstrip(b" \t")), b"\n"
+            stop = end - len(text[stop:end].lstrip())
+        pieces += [text[done:start], between]
+        done = stop
+    return b"".join([*pieces, text[done:]])
 
 
 def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row`` (each document) beside ``result``: ``text`` without repeated runs, ``n_lines`` and ``n_deleted``.
+    """``row`` (each document) beside ``result``: ``text`` without repeated runs, ``n_lines`` and ``n_deleted``, by how many lines it is shorter.
 
     Ids must not be null and say which place is earlier. Null texts stay null. Rows that repeat an id are treated alike.
     """
     runs = repeated_runs(docs, doc_id, text).withColumnRenamed("id", "of")
     both = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id")).join(runs, F.col("id") == F.col("of"), "left")
-    lines = F.split(F.col(f"row.`{text}`"), "\n")
-    kept = F.when(F.col("runs").isNull(), lines).otherwise(
-        F.filter(lines, lambda line, i: ~F.exists("runs", lambda run: (run["start"] <= i) & (i < run["stop"]))))
-    return both.select("row", lines.alias("lines"), kept.alias("kept")).select("row", F.struct(
-        F.array_join("kept", "\n").alias("text"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_deleted")).alias("result"))
+
+    def left(values: pa.Array) -> list:
+        texts, lines, deleted = [], [], []
+        for value in values:
+            own, found = value["text"].as_py(), value["runs"].as_py()
+            kept = without_runs(own.encode(), found).decode() if found else own
+            texts.append(kept)
+            lines.append(0 if own is None else own.count("\n") + 1)
+            deleted.append(0 if not found else lines[-1] - (kept.count("\n") + 1 if kept else 0))
+        return [texts, lines, deleted]
+
+    value = F.struct(F.col(f"row.`{text}`").alias("text"), "runs")
+    return map_rows(both, value, left, "text STRING, n_lines INT, n_deleted INT", ["row"]).select("row.row", "result")
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from corpusflow.llm.line_dedup import GRAM_WORDS, RUN_WORDS, without_repeated_runs
+from corpusflow.llm.line_dedup import GRAM_WORDS, RUN_WORDS, without_repeated_runs, without_runs
 
 
 def _texts(spark, rows):
@@ -26,6 +26,41 @@ def test_planted_runs(spark):
     assert _texts(spark, rows) == expected
 
 
+def _words(rng, n):
+    return " ".join("w%d" % rng.randrange(10**6) for _ in range(n))
+
+
+def test_passages_inside_longer_lines(spark):
+    rng = random.Random(6)
+    # Made-up passages: one of sentences, and one of 50 words without any sentence end.
+    sentences, plain = " ".join(_words(rng, 9) + "." for _ in range(6)), _words(rng, RUN_WORDS)
+    around = [[_words(rng, 40) for _ in range(2)] for _ in range(20)]
+    rows = [(k, f"{a}. {sentences} {b}" if k % 2 else f"{a} {plain} {b}") for k, (a, b) in enumerate(around)]
+    got = _texts(spark, rows)
+    for k, (a, b) in enumerate(around):
+        if k < 2:
+            assert got[k] == rows[k][1]
+        elif k % 2:
+            assert got[k] == f"{a}. {b}"
+        else:
+            assert got[k].startswith(a) and got[k].endswith(b)
+            assert len(got[k].split()) <= 80 + RUN_WORDS - GRAM_WORDS
+
+
+def test_line_breaks_around_deleted_runs():
+    def cut(text, *parts):
+        return without_runs(text, [text.index(p) << 32 | text.index(p) + len(p) for p in parts])
+
+    assert cut(b"a\nP\nb", b"P") == b"a\nb"
+    assert cut(b"a P b", b"P") == b"a b"
+    assert cut(b"a P\nb", b"P") == b"a\nb"
+    assert cut(b"a\nP b", b"P") == b"a\nb"
+    assert cut(b"a P\nQ b", b"P\nQ") == b"a\nb"
+    assert cut(b"a\nP\nQ", b"P", b"Q") == b"a"
+    assert cut(b"a P b Q c", b"P", b"Q") == b"a b c"
+    assert cut(b"P\nQ", b"P\nQ") == b""
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"same {'x ' * 30}" for _ in range(50))
     rows = [(1, None), (2, ""), (3, "a short line\n" * 3), (4, "a short line\n" * 3), (5, long)]
