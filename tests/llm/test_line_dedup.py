@@ -47,6 +47,14 @@ def test_passages_inside_longer_lines(spark):
             assert len(got[k].split()) <= 80 + RUN_WORDS - GRAM_WORDS
 
 
+def test_passage_whose_first_line_stood_alone_before(spark):
+    rng = random.Random(7)
+    x, y = _words(rng, 30), _words(rng, 30)
+    own = [_words(rng, 8) for _ in range(3)]
+    got = _texts(spark, [(1, f"{x}\n{own[0]}"), (2, f"{x}\n{y}\n{own[1]}"), (3, f"{x}\n{y}\n{own[2]}")])
+    assert got == {1: f"{x}\n{own[0]}", 2: f"{y}\n{own[1]}", 3: own[2]}
+
+
 def test_line_breaks_around_deleted_runs():
     def cut(text, *parts):
         return without_runs(text, [text.index(p) << 32 | text.index(p) + len(p) for p in parts])
