@@ -11,6 +11,7 @@ Words: A-Z lower-cased, runs of digits, letters and non-ASCII characters.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,24 +23,24 @@ from corpusflow.sources.tables import read_table
 # Phrases that name a licence by themselves, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Families: label, keywords, the names people write (patterns over words), versions.
+# Families: label, the names people write (patterns over words), versions.
 FAMILIES = [
-    ("apache", ["apache"], "apache (?:software )?licen[sc]e|apache", ["1 0", "1 1", "2 0"]),
-    ("gpl", ["general public", "gpl"], "(?:gnu )?general public licen[sc]e|gnu gpl|gpl", ["1", "2", "3"]),
-    ("lgpl", ["general public", "lgpl"], "(?:gnu )?(?:lesser|library) general public licen[sc]e|lgpl", ["2", "2 1", "3"]),
-    ("agpl", ["affero", "agpl"], "(?:gnu )?affero general public licen[sc]e|agpl", ["1", "3"]),
-    ("mpl", ["mozilla", "mpl"], "mozilla public licen[sc]e|mpl", ["1 0", "1 1", "2 0"]),
-    ("epl", ["eclipse", "epl"], "eclipse public licen[sc]e|epl", ["1 0", "2 0"]),
-    ("cddl", ["common development", "cddl"], "common development and distribution licen[sc]e|cddl", ["1 0", "1 1"]),
-    ("eupl", ["european union", "eupl"], "european union public licen[sc]e|eupl", ["1 1", "1 2"]),
-    ("artistic", ["artistic"], "artistic licen[sc]e", ["1 0", "2 0"]),
-    ("bsl", ["boost", "bsl"], "boost software licen[sc]e|bsl", ["1 0"]),
-    ("mit", ["mit licen", "expat", "license identifier mit"], "mit licen[sc]e|expat licen[sc]e|mit", []),
-    ("isc", ["isc licen", "license identifier isc"], "isc licen[sc]e|isc", []),
-    ("zlib", ["zlib"], "zlib licen[sc]e|zlib", []),
-    ("bsd", ["bsd"], "bsd licen[sc]e|[234] clause bsd|bsd [234] clause", []),
-    ("cc0", ["cc0", "creative commons zero"], "cc0|creative commons zero", ["1 0"]),
-    *((f"cc-{short.replace(' ', '-')}", ["cc by", "creative commons"], f"cc {short}|creative commons {long}",
+    ("apache", "apache (?:software )?licen[sc]e|apache", ["1 0", "1 1", "2 0"]),
+    ("gpl", "(?:gnu )?general public licen[sc]e|gnu gpl|gpl", ["1", "2", "3"]),
+    ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[sc]e|lgpl", ["2", "2 1", "3"]),
+    ("agpl", "(?:gnu )?affero general public licen[sc]e|agpl", ["1", "3"]),
+    ("mpl", "mozilla public licen[sc]e|mpl", ["1 0", "1 1", "2 0"]),
+    ("epl", "eclipse public licen[sc]e|epl", ["1 0", "2 0"]),
+    ("cddl", "common development and distribution licen[sc]e|cddl", ["1 0", "1 1"]),
+    ("eupl", "european union public licen[sc]e|eupl", ["1 1", "1 2"]),
+    ("artistic", "artistic licen[sc]e", ["1 0", "2 0"]),
+    ("bsl", "boost software licen[sc]e|bsl", ["1 0"]),
+    ("mit", "mit licen[sc]e|expat licen[sc]e|mit", []),
+    ("isc", "isc licen[sc]e|isc", []),
+    ("zlib", "zlib licen[sc]e|zlib", []),
+    ("bsd", "bsd licen[sc]e|[234] clause bsd|bsd [234] clause", []),
+    ("cc0", "cc0|creative commons zero", ["1 0"]),
+    *((f"cc-{short.replace(' ', '-')}", f"cc {short}|creative commons {long}",
        ["1 0", "2 0", "2 5", "3 0", "4 0"])
       for short, long in [
           ("by", "attribution"),
@@ -60,34 +61,52 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it": "gpl",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-# Every text with a detection holds one of these.
-GATE = ["licen", "gpl", "mpl", "epl", "cddl", "cc by", "cc0", "creative commons", "bsd", "permission", "redistribution",
-        "free software", "public domain"]
 
 _RULE = "array<struct<pattern:string,label:string,priority:int,confidence:double>>"
 
 
+def _shortest(keywords: set[str]) -> list[str]:
+    """The keywords that hold no other one."""
+    return sorted(k for k in keywords if not any(other != k and other in k for other in keywords))
+
+
+def _keywords(patterns: list[str]) -> list[str]:
+    """Plain strings of which each match of a pattern, and the space after it, holds at least one."""
+    found = set()
+    for pattern in patterns:
+        for name in re.split(r"\|(?![^(]*\))", pattern):
+            found.add(max(re.split(r"\(\?:[^()]*\)\??|\[[^]]*\]|.\?", f"{name} "), key=len))
+    return _shortest(found)
+
+
 def _rule(pattern: str, label: str, priority: int, confidence: float) -> Column:
     return F.struct(F.lit(f"(?<![^ ])(?:{pattern}) ").alias("pattern"), F.lit(label).alias("label"),
                     F.lit(priority).alias("priority"), F.lit(confidence).alias("confidence"))
 
 
-def _families() -> Column:
-    """All rules as one constant: an array of families, each with its keywords and rules."""
-    families = [([phrase], [_rule(phrase, label, 0, 0.5)]) for phrase, label in PHRASES.items()]
-    families += [([sentence[:20]], [_rule(sentence, label, 3, 0.95)]) for sentence, label in SENTENCES.items()]
-    for label, keywords, names, versions in FAMILIES:
-        rules = []
+def _rules() -> list[tuple[list[str], list[Column]]]:
+    """Keywords and rules of each family. Every text that a rule matches holds one of its family's keywords."""
+    families = [(_keywords([phrase]), [_rule(phrase, label, 0, 0.5)]) for phrase, label in PHRASES.items()]
+    families += [(_keywords([sentence]), [_rule(sentence, label, 3, 0.95)]) for sentence, label in SENTENCES.items()]
+    for label, names, versions in FAMILIES:
+        rules, by_name = [], True
         for version in [*versions, ""]:
             named = f"(?:{names})" + (f" (?:version |v )?v?{version}(?: or later| only)?" if version else "")
             tag = f"{label}-{version.replace(' ', '.')}" if version else label
             if version or "|" not in names or label in ("gpl", "lgpl", "agpl", "bsd", "cc0") or label.startswith("cc-"):
                 rules.append(_rule(named, tag, 2 if version else 1, 0.8 if version else 0.6))
+            elif not versions:
+                by_name = False  # "mit" and the like are also common words, so all rules of the family hold a grant
             rules += [_rule(f"{grant} (?:the )?(?:terms of the )?{named}", tag, 4 if version else 3, 1.0 if version else 0.9)
                       for grant in GRANTS]
-        families.append((keywords, rules))
+        families.append((_keywords([names] if by_name else GRANTS), rules))
+    return families
+
+
+def _families() -> Column:
+    """All rules as one constant: an array of families, each with its keywords and rules."""
     return F.array(*[F.struct(F.array(*map(F.lit, keywords)).alias("keywords"), F.array(*rules).cast(_RULE).alias("rules"))
-                     for keywords, rules in families])
+                     for keywords, rules in _rules()])
 
 
 def spaced_words(text: Column) -> Column:
@@ -122,7 +141,8 @@ def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     texts have no words and no detections; repeated rows are all kept. Everything is computed within the row.
     """
     words = F.col("spaced")
-    hit = reduce(lambda a, b: a | b, [words.contains(k) for k in GATE])
+    keywords = _shortest({k for own, _ in _rules() for k in own})
+    hit = reduce(lambda a, b: a | b, [words.contains(k) for k in keywords])
     families = F.filter(_families(), lambda f: F.exists(f["keywords"], lambda k: F.contains(words, k)))
     found = F.flatten(F.transform(families, lambda f: F.flatten(
         F.filter(F.transform(f["rules"], lambda r: _places(words, r)), lambda places: places.isNotNull()))))

@@ -2,7 +2,7 @@
 
 import re
 
-from corpusflow.llm.licenses import PHRASES, _families, license_report
+from corpusflow.llm.licenses import PHRASES, _families, detect_licenses, license_report
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -45,3 +45,25 @@ def test_report(spark, tmp_path):
 def test_hundreds_of_rules(spark):
     rules = spark.range(1).select(F.aggregate(_families(), F.lit(0), lambda n, f: n + F.size(f["rules"]))).first()[0]
     assert 300 < rules < 1000
+
+
+def _examples(pattern):
+    """The shortest text for each choice of names in a rule's pattern."""
+    texts, done = [pattern.removeprefix("(?<![^ ])")], []
+    while texts:
+        text = texts.pop()
+        group = re.search(r"\(\?:([^()]*)\)(\??)", text)
+        if group:
+            texts += [text[: group.start()] + own + text[group.end() :] for own in ([""] if group[2] else group[1].split("|"))]
+        else:
+            done.append(re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", text)).strip())
+    return done
+
+
+def test_every_rule_runs_on_what_it_matches(spark):
+    families = spark.range(1).select(_families().alias("all")).first()["all"]
+    rows = [(text, rule["label"], rule["priority"]) for f in families for rule in f["rules"] for text in _examples(rule["pattern"])]
+    found = detect_licenses(spark.createDataFrame(rows, "text string, label string, priority int")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert (r["row"]["label"], -r["row"]["priority"]) in {(d["label"], d["minus_priority"]) for d in r["detections"] or ()}, r["row"]
