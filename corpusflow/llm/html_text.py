@@ -2,8 +2,9 @@
 
 Every block of text passes points for its length and commas to its container and, halved, to the one above,
 discounted by the share of its text inside links. The best container is kept with those of its siblings that
-score well, or with the whole article that it belongs to. Menus, headers, footers, sidebars, notices,
-adverts, forms, scripts, styles and reader comments are left out by element or by class and id.
+hold sentences and few links, or with the whole article that it belongs to. Menus, headers, footers, sidebars, notices,
+adverts, forms, scripts, styles and reader comments are left out by element or by class and id; but apart from comments,
+no element is left out by its class or id that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -52,14 +53,21 @@ UNWANTED = frozenset(
     "cookie cookies consent notice notices alert menu nav navbar navigation breadcrumb breadcrumbs footer header masthead share "
     "sharing social related recommended subscribe newsletter signup login popup modal widget pagination pager".split()
 )
+COMMENTS = frozenset("comment comments disqus respond reply replies".split())
+# Names such as "has-sidebar" tell what stands in or beside an element, not what it is.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|with|no|without)[-_][a-z]+")
+# Largest share of text inside links, and length that counts as a paragraph without a sentence end, of a sibling that is kept.
+LINKED, PARAGRAPH = 0.25, 80
 MAIN = frozenset(["article", "main"])
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "score", "first", "last")
+    __slots__ = ("tag", "parent", "out", "score", "named")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool):
+    def __init__(self, tag: str, parent: _Node | None, out: bool, unwanted: bool = False):
         self.tag, self.parent, self.out, self.score = tag, parent, out, 0.0
+        # The closest element from here up whose class or id is unwanted.
+        self.named: _Node | None = self if unwanted else parent.named if parent else None
 
 
 def _blocks(page: str) -> list[tuple[_Node, str, float]]:
@@ -128,19 +136,46 @@ def _blocks(page: str) -> list[tuple[_Node, str, float]]:
                 open_one = open_one.parent
             if open_one.parent and open_one.tag in ends:
                 node, in_link = close(open_one), 0
-        node = _Node(tag, node, node.out or tag in LEFT_OUT or (tag not in ("html", "body") and _unwanted(names)))
+        marks = _unwanted(names) if tag not in ("html", "body") else frozenset()
+        node = _Node(tag, node, node.out or tag in LEFT_OUT or not COMMENTS.isdisjoint(marks), bool(marks))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else size
     if not node.out:
         end_block(node)
-    return blocks
+    return _wanted(blocks)
 
 
-def _unwanted(names: str) -> bool:
+def _unwanted(names: str) -> frozenset[str]:
+    """The unwanted words in an element's class, id and role."""
     if not names or "=" not in names:
-        return False
-    return any(w in UNWANTED for found in _NAMES.findall(names) for w in re.split(r"[^a-z]+", found.lower()))
+        return frozenset()
+    return UNWANTED.intersection(w for found in _NAMES.findall(names) for w in re.split(r"[^a-z]+", _BESIDE.sub("", found.lower())))
+
+
+def _points(text: str, linked: float) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+
+
+def _wanted(blocks: list[tuple[_Node, str, float]]) -> list[tuple[_Node, str, float]]:
+    """The blocks outside elements with unwanted names, unless such an element holds most of the page's points."""
+    total, held = 0.0, {}
+    for node, text, linked in blocks:
+        points = _points(text, linked)
+        total += points
+        named = node.named
+        while named:
+            held[named] = held.get(named, 0.0) + points
+            named = named.parent.named if named.parent else None
+    dropped = {named for named, points in held.items() if 2 * points <= total}
+
+    def stays(node: _Node) -> bool:
+        named = node.named
+        while named and named not in dropped:
+            named = named.parent.named if named.parent else None
+        return not named
+
+    return [block for block in blocks if stays(block[0])] if dropped else blocks
 
 
 def _ancestors(node: _Node | None) -> list[_Node]:
@@ -156,7 +191,7 @@ def main_text(page: str | None) -> str:
     blocks = _blocks(page or "")
     own: dict[_Node, float] = {}
     for node, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+        points = _points(text, linked)
         container = node.parent if node.parent and node.tag not in ("div", "section", "body", *MAIN) else node
         for weight, above in zip((1.0, 0.5), (container, container.parent)):
             if above:
@@ -167,18 +202,29 @@ def main_text(page: str | None) -> str:
     best = max(own, key=own.get)
     article = [n for n in _ancestors(best) if n.tag in MAIN]
     best = article[-1] if article else best
-    level = best.score * 0.2
-
-    def kept(node: _Node) -> bool:
+    # Of each element beside the best: length, length inside links, and whether it has a sentence or paragraph.
+    beside: dict[_Node, tuple[int, float, bool]] = {}
+    places: list[_Node | None] = []
+    for node, text, linked in blocks:
         line = _ancestors(node)
         if best in line:
-            return True
-        if article or best.parent not in line:
-            return False
-        beside = line[line.index(best.parent) - 1] if line[0] is not best.parent else node
-        return beside.score >= max(level, 1) or beside is node and node.tag in ("p", "h1", "h2", "h3")
-
-    return "\n".join(text for node, text, linked in blocks if kept(node) and (linked < 0.5 or best in _ancestors(node)))
+            places.append(best)
+        elif article or best.parent not in line:
+            places.append(None)
+        else:
+            own_place = node if node is best.parent else line[line.index(best.parent) - 1]
+            places.append(own_place)
+            size, inside, tells = beside.get(own_place, (0, 0.0, False))
+            tells = tells or linked < 0.5 and (len(text) >= PARAGRAPH or text.rstrip("\"')”’»")[-1:] in tuple(".!?…。"))
+            beside[own_place] = (size + len(text), inside + linked * len(text), tells)
+
+    def kept(node: _Node, place: _Node | None, linked: float) -> bool:
+        if place is None or place is best:
+            return place is best
+        size, inside, tells = beside[place]
+        return linked < 0.5 and (tells and inside <= LINKED * size or place is node and node.tag in ("p", "h1", "h2", "h3"))
+
+    return "\n".join(text for (node, text, linked), place in zip(blocks, places) if kept(node, place, linked))
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -16,6 +16,11 @@ PAGES = [
     (f"<article><script>var a='<p>no</p>';</script><p>{P}<!-- <p>no</p> --></p><aside>no</aside><table><tr><td>a<td>b</table></article>",
      f"{P}\na\nb"),
     ("<article><p>Hi.</p></article>", "Hi."),
+    (f"<div><section>{f'<p>{P}</p>' * 30}</section><section><h2>Short</h2><p>One sentence.</p></section>"
+     "<section><h2>More</h2><ul><li><a href='/a'>A page.</a><li><a href='/b'>Another</a></ul></section></div>",
+     "\n".join([P] * 30 + ["Short", "One sentence."])),
+    (f"<div class='content has-sidebar'><p>{P}</p><div class=sidebar><p>Beside.</p></div></div>", P),
+    (f"<div class='sidebar-layout'><div><p>{P}</p><p>{P}</p></div><div class=sidebar><p>Beside.</p></div></div>", f"{P}\n{P}"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<div", "<div"), ("<article></article>", ""), ("<p title='a>b'>c</p>", "c"),
 ]
 
