@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.components import connected_components
@@ -220,9 +220,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
-    """The documents, with only the one of smallest id left of each component; of rows that repeat an id, one stays."""
+    """The documents, with only the one of smallest id left of each component.
+
+    Of rows that repeat an id, the one whose columns have the smallest hash stays.
+    """
     kept = near_duplicates(docs, width=width).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = docs.join(kept, "doc_id", "left_semi").select(F.struct("*").alias("row"), F.row_number().over(order).alias("copy"))
+    return rows.where("copy = 1").select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

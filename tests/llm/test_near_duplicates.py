@@ -88,6 +88,14 @@ def test_edited_copies_and_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "one text of its own", "a"), (1, "one text of its own", "a"), (1, "one text of its own", "b"), (2, "another text", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_parities_never_differ_in_more_places_than_the_sets():
     draw = random.Random(5)
     for n in (1, 2, 30, 400, 5000):
