@@ -152,6 +152,6 @@ def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that stood in an earlier one."""
+    """Every document without the passages that stood at an earlier place."""
     docs = read_table(spark, data_dir, "documents", spread=False).select("doc_id", "text")
     return without_repeated_runs(docs).select("row.doc_id", "result.*")
