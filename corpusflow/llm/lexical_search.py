@@ -18,11 +18,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from corpusflow.llm.decontamination import words_of
+from corpusflow.llm.ranking import best_rows
 from corpusflow.llm.rows import map_rows, utf8
 from corpusflow.session import materialize
 from corpusflow.sources.tables import read_table, table_path
@@ -31,8 +32,6 @@ from corpusflow.sources.tables import read_table, table_path
 BLOCK_ENTRIES = 2_000_000
 # Scores held at once while a task goes through its documents.
 SCORES = 1 << 21
-# Lists of one item merged by one task before the last merge.
-MERGE_PARTS = 64
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -174,10 +173,7 @@ def rank_documents(
 
         best = counts.where("size(terms) > 0").mapInArrow(search, schema)
         ranked = best if ranked is None else ranked.union(best)
-    ranked = ranked.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(MERGE_PARTS)))
-    for keys in (["item_id", "part"], ["item_id"]):
-        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = best_rows(ranked, "item_id", [F.desc("score"), F.asc_nulls_last("doc_id")], k, "doc_id")
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 SLICE_BYTES = 4 << 20
 
 
-def _slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch where the bytes of its second column pass ``most``; one longer value is a slice of its own."""
     sized = batch.column(1)
     if not (pa.types.is_string(sized.type) or pa.types.is_large_string(sized.type)):
@@ -46,7 +46,7 @@ def map_rows(
 
         wanted = to_arrow_schema(fields)
         for batch in batches:
-            for part in _slices(batch, SLICE_BYTES) if batch.num_rows else ():
+            for part in slices(batch, SLICE_BYTES) if batch.num_rows else ():
                 columns = [pa.array(c, type=f.type) for c, f in zip(function(part.column(1)), wanted)]
                 found = pa.StructArray.from_arrays(columns, fields=list(wanted))
                 yield pa.RecordBatch.from_arrays([part.column(0), found], names=["row", "result"])
