@@ -3,8 +3,8 @@
 All counts come from one weighted de Bruijn graph. Its nodes are pairs of words, its edges the triples that lead from one
 pair to the next overlapping one, weighted by their occurrences. Only edges are counted in the text. What flows through
 a node is the count of its pair: the weights of the edges that leave it, plus the pieces of text that end there. The
-count of a word follows from its pairs in the same way. Edges are dealt to tasks by the node they leave, so nodes
-need no shuffle of their own, and rare ones are merged into their words' totals before anything else is shuffled.
+count of a word follows from its pairs in the same way. Edges are dealt to tasks by groups of the nodes they leave, many in
+one row, so nodes need no shuffle of their own, and rare ones are merged into their words' totals before the next shuffle.
 
 Paths are compacted: a node most of whose flow runs on through one edge says nothing that the edge does not say, and is
 dropped. What is left is scored by its weakest cut into two parts.
@@ -15,6 +15,7 @@ Texts are lower-cased (A-Z) and split at punctuation and line ends into pieces,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,16 @@ _KIND = np.zeros(256, dtype=np.int8)  # 0 part of a word, 1 between words, 2 bet
 _KIND[[9, 32]] = 1
 _KIND[[10, 11, 12, 13, *b".,;:!?"]] = 2
 
-EDGES = "lang STRING, w1 STRING, w2 STRING, w3 STRING, n BIGINT"
+# Groups of nodes for each shuffle partition.
+GROUPS = 16
 
 
-def _edges(langs: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """How often each word is followed by which two words; after the last words of a piece these are null."""
+def _edges(langs: pa.Array, texts: pa.Array, groups: int) -> pa.RecordBatch:
+    """How often each word is followed by which two others, or by fewer at the end of a piece.
+
+    A row holds, in lines, all such phrases of one language whose first two words are in one of the ``groups``, and that
+    occur equally often.
+    """
     bodies = [t.translate(_LOWER) for t in pc.fill_null(texts, "").cast(pa.large_binary()).to_pylist()]
     joined = np.frombuffer(b"\n".join([*bodies, b""]), dtype=np.uint8)
     kind = _KIND[joined]
@@ -59,45 +65,48 @@ def _edges(langs: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         after[:-k] = np.where(piece[k:] == piece[:-k], code[k:], -1)
         following.append(after)
     lang = pc.fill_null(langs, "und").dictionary_encode()
-    counted = pa.table([lang.indices.to_numpy()[row], *following], names=["lang", "w1", "w2", "w3"]).group_by(
-        ["lang", "w1", "w2", "w3"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-
-    def spelled(name: str) -> pa.Array:
-        codes = counted[name].to_numpy()
-        return words.dictionary.take(pa.array(codes, mask=codes < 0)).cast(pa.string())
-
+    names = ["lang", "w1", "w2", "w3"]
+    counted = pa.table([lang.indices.to_numpy()[row], *following], names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    of, *parts, n = (counted[c].to_numpy() for c in (*names, "count_all"))
+
+    hashes = np.array([*map(crc32, words.dictionary.cast(pa.large_binary()).to_pylist()), 0], dtype=np.int64)  # the last for no word
+    group = (hashes[parts[0]] * 31 + hashes[parts[1]]) % groups
+    order = np.lexsort((n, group, of))
+    of, group, n = of[order], group[order], n[order]
+    new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0) | (np.diff(n, prepend=-1) != 0))
+    spelled = [words.dictionary.take(pa.array(c[order], mask=c[order] < 0)) for c in parts]
+    phrases = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string()), null_handling="skip")
+    lines = pc.binary_join(pa.LargeListArray.from_arrays(np.append(new, len(n)), phrases), pa.scalar("\n", pa.large_string()))
     return pa.RecordBatch.from_arrays(
-        [lang.dictionary.take(counted["lang"].combine_chunks()), *map(spelled, ("w1", "w2", "w3")), counted["count_all"].combine_chunks()],
-        names=["lang", "w1", "w2", "w3", "n"])
+        [lang.dictionary.take(pa.array(of[new])), pa.array(group[new]), pa.array(n[new]), lines.cast(pa.string())],
+        names=["lang", "node_group", "n", "phrases"])
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``lang``, ``w1``, ``w2``, ``w3`` and ``n``: all words, and all sequences of two or three that occur ``min_count`` times.
+    """``lang``, ``phrase``, ``n_words`` and ``n``: all words, and all phrases of two or three that occur ``min_count`` times."""
+    groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Shorter sequences have null for the words they lack.
-    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 4 * SLICE_BYTES) if batch.num_rows else ():
-                yield _edges(part.column(0), part.column(1))
+            for part in slices(batch, SLICE_BYTES) if batch.num_rows else ():
+                yield _edges(part.column(0), part.column(1), groups)
 
-    none = F.lit(None).cast("string")
-    often = F.col("n") >= min_count
-    edges = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).mapInArrow(count, EDGES)
-    edges = edges.repartition("lang", "w1", "w2").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
-
-    # An edge's weight flows to the node it leaves, where pieces that end there already are: the row without a third word.
-    ends = F.when(F.col("w3").isNotNull() & often, F.array("w3", none)).otherwise(F.array(none))
-    nodes = edges.select("lang", "w1", "w2", F.explode(ends).alias("w3"), "n").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    def total(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "phrase").agg(F.sum("n").alias("n"))
 
+    often = F.col("n") >= min_count
+    word, pair = F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", 2)
+    packed = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).mapInArrow(
+        count, "lang STRING, node_group BIGINT, n BIGINT, phrases STRING").repartition("lang", "node_group")
+    edges = total(packed.select("lang", "node_group", "n", F.explode(F.split("phrases", "\n")).alias("phrase")), "lang", "node_group")
+
+    # An edge's weight flows to the node it leaves, which already has the pieces that end there.
+    flows = F.when((pair != F.col("phrase")) & often, F.array("phrase", pair)).otherwise(F.array(pair))
+    nodes = total(edges.select("lang", "node_group", "n", F.explode(flows).alias("phrase")), "lang", "node_group")
     # A node's flow goes to its first word in the same way.
-    def rest(w2: Column, w3: Column) -> Column:
-        return F.struct(w2.alias("w2"), w3.alias("w3"))
-
-    own, word = rest(F.col("w2"), F.col("w3")), rest(none, none)
-    parts = F.when(F.col("w3").isNotNull(), F.array(own)).when(F.col("w2").isNotNull() & often, F.array(own, word)).otherwise(F.array(word))
-    return nodes.select("lang", "w1", F.explode(parts).alias("rest"), "n").groupBy("lang", "w1", "rest").agg(
-        F.sum("n").alias("n")).select("lang", "w1", "rest.*", "n")
+    flows = F.when(pair != F.col("phrase"), F.array("phrase")).when((word != F.col("phrase")) & often, F.array("phrase", word)).otherwise(F.array(word))
+    counts = total(nodes.select("lang", "n", F.explode(flows).alias("phrase")), "lang")
+    return counts.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("n_words"), "n")
 
 
 def collocations(
@@ -111,28 +120,25 @@ def collocations(
     repeated rows count again. Other columns play no part.
     """
     counts = materialize(phrase_counts(docs, min_count, text, lang), "phrase-counts")
-    phrase = F.concat_ws(" ", "w1", "w2", "w3").alias("phrase")
-    triples = counts.where("w3 IS NOT NULL")
-    pairs = counts.where("w2 IS NOT NULL AND w3 IS NULL")
-    around = triples.select("lang", "n", F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2")))).alias("node"))
-    strongest = around.groupBy("lang", "node.w1", "node.w2").agg(F.max("n").alias("through"))
-    open_pairs = pairs.join(strongest, ["lang", "w1", "w2"], "left").where(
+    triples, pairs = counts.where("n_words = 3"), counts.where("n_words = 2")
+    first, last, head, tail = (F.substring_index("phrase", " ", k) for k in (1, -1, 2, -2))
+    strongest = triples.select("lang", F.explode(F.array(head, tail)).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("through"))
+    open_pairs = pairs.join(strongest, ["lang", "phrase"], "left").where(
         F.col("through").isNull() | (F.col("through") * 100 < F.col("n") * carried)).select(*counts.columns)
 
-    def cut(k: int, left: list[str], right: list[str]) -> Column:
-        return F.struct(F.lit(k).alias("k"), F.concat_ws(" ", *left).alias("left"), F.concat_ws(" ", *right).alias("right"))
+    def cut(k: int, left: Column, right: Column) -> Column:
+        return F.struct(F.lit(k).alias("k"), left.alias("left"), right.alias("right"))
 
-    first, second = cut(1, ["w1"], ["w2", "w3"]), cut(2, ["w1", "w2"], ["w3"])
-    cuts = open_pairs.union(triples).select("lang", phrase, F.col("n").alias("a"), F.explode(
-        F.when(F.col("w3").isNull(), F.array(first)).otherwise(F.array(first, second))).alias("cut")).select("lang", "phrase", "a", "cut.*")
-    parts = counts.where(F.col("w3").isNull() & (F.col("n") >= min_count)).select("lang", phrase, "n")
+    cuts = F.when(F.col("n_words") == 2, F.array(cut(1, first, last))).otherwise(F.array(cut(1, first, tail), cut(2, head, last)))
+    cuts = open_pairs.union(triples).select("lang", "phrase", F.col("n").alias("a"), F.explode(cuts).alias("cut")).select("lang", "phrase", "a", "cut.*")
+    parts = counts.where((F.col("n_words") < 3) & (F.col("n") >= min_count))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(parts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
     a, l, r = (f"CAST({c} AS DECIMAL(19, 0))" for c in "alr")
     scored = cuts.withColumn("score", F.expr(f"(1000000 * ({a} * {a})) DIV ({l} * {r})"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
     best = best_rows(weakest, "lang", [F.desc("score"), F.desc("a"), F.asc("phrase")], top, "phrase")
-    totals = counts.where("w2 IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = counts.where("n_words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
