@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.session import new_run_dir
-from corpusflow.sources.store import committed, exists
+from corpusflow.sources.store import committed, exists, read_json, write_json
 
 STATE_SCHEMA = "seed STRING, node STRING, p DOUBLE, r DOUBLE, d BIGINT"
 EDGE_SCHEMA = "src STRING, dst STRING, dst_degree BIGINT, bucket INT"
@@ -134,9 +134,20 @@ def _write_round(state: DataFrame, path: str, epsilon: float, buckets: int) -> t
     return int(got["n"] or 0), sorted(got["b"] or [])
 
 
-def _frontier_buckets(state: DataFrame, epsilon: float, buckets: int) -> list[int]:
-    rows = state.filter(_qualifies(epsilon)).select(_bucket("node", buckets).alias("b")).distinct().collect()
-    return sorted(r["b"] for r in rows)
+def _buckets_of(nodes: DataFrame, buckets: int) -> list[int]:
+    """The edge buckets that hold the out-edges of ``nodes``; at most ``buckets`` values."""
+    return sorted(r["b"] for r in nodes.select(_bucket("node", buckets).alias("b")).distinct().collect())
+
+
+def _layout(run_dir: str, alpha: float, buckets: int) -> int:
+    """Number of edge buckets of a run: what it was started with, whatever the cluster that resumes it has."""
+    path = os.path.join(run_dir, "layout.json")
+    if not exists(path):
+        write_json(path, {"edge_buckets": buckets, "alpha": alpha})
+    stored = read_json(path)
+    if stored["alpha"] != alpha:
+        raise ValueError(f"the run in {run_dir} has alpha {stored['alpha']}, not {alpha}")
+    return stored["edge_buckets"]
 
 
 def _latest_round(run_dir: str) -> int | None:
@@ -159,11 +170,12 @@ def personalized_pagerank(
     Rounds are written to ``run_dir`` (a fresh folder under the checkpoint root by default); a
     rerun with the same folder resumes at the last finished round. ``stop_after`` ends after
     that many rounds instead of at convergence. Raises if ``max_rounds`` pass without
-    convergence, and ValueError for a seed that no edge touches. ``edge_buckets`` sets how finely the edge table is partitioned by source.
+    convergence, and ValueError for a seed that no edge touches. ``edge_buckets`` sets how finely the edge table is partitioned by source;
+    a resumed run keeps its own number.
     """
     spark: SparkSession = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "ppr")
-    buckets = edge_buckets or spark.sparkContext.defaultParallelism
+    buckets = _layout(run_dir, alpha, edge_buckets or spark.sparkContext.defaultParallelism)
     edges_path = os.path.join(run_dir, "edges")
     if not exists(os.path.join(edges_path, "_SUCCESS")):
         (
@@ -192,7 +204,7 @@ def personalized_pagerank(
         start = 0
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(run_dir, f"round={start}"))
     if start > 0:
-        n, hit = _frontier_size(state, epsilon), _frontier_buckets(state, epsilon, buckets)
+        n, hit = _frontier_size(state, epsilon), _buckets_of(state.filter(_qualifies(epsilon)), buckets)
     limit = max_rounds if stop_after is None else min(stop_after, max_rounds)
     k = start
     while True:
@@ -208,6 +220,14 @@ def personalized_pagerank(
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
+def scored_edges(run_dir: str, state: DataFrame) -> DataFrame:
+    """(src, dst) of a finished run, read only from the buckets that hold scored nodes or seeds."""
+    buckets = read_json(os.path.join(run_dir, "layout.json"))["edge_buckets"]
+    hit = _buckets_of(state.filter((F.col("p") > 0) | (F.col("node") == F.col("seed"))), buckets)
+    edges = state.sparkSession.read.schema(EDGE_SCHEMA).parquet(os.path.join(run_dir, "edges"))
+    return edges.filter(F.col("bucket").isin(hit)).select("src", "dst")
+
+
 def support_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
     """(seed, src, dst): distinct out-edges of every scored node (p > 0), leaving edges included."""
     scored = state.filter(F.col("p") > 0).select("seed", F.col("node").alias("src"))
@@ -276,5 +296,6 @@ def local_communities(
     edges: DataFrame, seeds: DataFrame, alpha: float = 0.3, epsilon: float = 1e-5, run_dir: str | None = None
 ) -> DataFrame:
     """(seed, node, p): each seed's low-conductance community, end to end."""
+    run_dir = run_dir or new_run_dir(edges.sparkSession, "ppr")
     state = personalized_pagerank(edges, seeds, alpha, epsilon, run_dir=run_dir)
-    return best_sweep_cut(sweep_profile(edges, state))
+    return best_sweep_cut(sweep_profile(scored_edges(run_dir, state), state))

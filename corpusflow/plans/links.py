@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as g
+from corpusflow.operators.pagerank import pagerank
 from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_key_values
 from corpusflow.sources.tables import read_table
@@ -55,17 +56,27 @@ def approximate_ppr(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.filter(F.col("p") > 0).select("node", "p")
 
 
-def community_support_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, rank): importance of every page, of those that are only linked to as well."""
     adj = _adjacency(spark, data_dir)
-    edges = g.adjacency_edges(adj)
-    state = g.personalized_pagerank(edges, _seed(adj), ALPHA, EPSILON)
+    edges = g.adjacency_edges(adj).where("dst IS NOT NULL")
+    return pagerank(edges, adj.select("node").union(edges.select("dst")), ALPHA)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """State of personalised PageRank from the seed page, and the edges of the part of the graph that it scored."""
+    run_dir = new_run_dir(spark, "ppr")
+    state = _ppr(spark, data_dir, run_dir=run_dir)
+    return state, g.scored_edges(run_dir, state)
+
+
+def community_support_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, edges = _scored(spark, data_dir)
     return g.support_edges(edges, state).select("src", "dst")
 
 
 def sweep_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    adj = _adjacency(spark, data_dir)
-    edges = g.adjacency_edges(adj)
-    state = g.personalized_pagerank(edges, _seed(adj), ALPHA, EPSILON)
+    state, edges = _scored(spark, data_dir)
     return g.sweep_profile(edges, state).select("rank", "node", "p", "boundary", "volume", "phi")
 
 

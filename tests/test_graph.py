@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as g
+from corpusflow.operators.pagerank import pagerank
 from corpusflow.plans import links
 from corpusflow.sources.tables import read_table
 
@@ -61,6 +62,62 @@ def test_resume_from_written_rounds(spark, tmp_path):
         assert a[k] == pytest.approx(b[k])
 
 
+def test_resume_on_another_number_of_cores(spark, tmp_path):
+    adj = _adj(spark, TRIANGLES)
+    states = []
+    for run, counts in (("resumed", (8, 3)), ("unbroken", (8,))):
+        for k, buckets in enumerate(counts):
+            stop = 2 if k < len(counts) - 1 else None
+            state = g.personalized_pagerank(adj, _seeds(spark, "a"), 0.3, 1e-4, run_dir=str(tmp_path / run), stop_after=stop, edge_buckets=buckets)
+        states.append({r.node: (pytest.approx(r.p), pytest.approx(r.r)) for r in state.collect()})
+    assert sum(p.expected + r.expected for p, r in states[0].values()) == pytest.approx(1.0)
+    assert {k: (p.expected, r.expected) for k, (p, r) in states[0].items()} == states[1]
+    with pytest.raises(ValueError):
+        g.personalized_pagerank(adj, _seeds(spark, "a"), 0.5, 1e-4, run_dir=str(tmp_path / "resumed"))
+
+
+def test_sweep_reads_only_buckets_of_scored_pages(spark, tmp_path):
+    adj = _adj(spark, TRIANGLES)
+    run = str(tmp_path / "run")
+    state = g.personalized_pagerank(adj, _seeds(spark, "a"), 0.5, 0.1, run_dir=run, edge_buckets=64)
+    edges = g.scored_edges(run, state)
+    assert {r.src for r in edges.collect()} == {"a"}
+    assert "PartitionFilters: [isnotnull(bucket" in edges._jdf.queryExecution().toString()
+
+
+def solved_pagerank(rows, alpha=0.3):
+    """Rank of every page of (node, neighbours) rows, by solving the equations."""
+    links = [(n, v) for n, listed in rows for v in listed if v is not None]
+    nodes = sorted({n for n, _ in rows} | {v for _, v in links})
+    at = {n: k for k, n in enumerate(nodes)}
+    walk = np.zeros((len(nodes), len(nodes)))
+    for u, v in links:
+        walk[at[v], at[u]] += 1
+    total = walk.sum(axis=0)
+    walk[:, total == 0] = 1
+    walk /= walk.sum(axis=0)
+    ranks = np.linalg.solve(np.eye(len(nodes)) * (1 + alpha) / 2 - (1 - alpha) / 2 * walk, np.full(len(nodes), alpha / len(nodes)))
+    return dict(zip(nodes, ranks))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_global_pagerank_solves_the_equations(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    want = solved_pagerank([(r.node, r.neighbors) for r in read_table(spark, data_dir, "adjacency").collect()])
+    got = {r.node: r.rank for r in links.global_pagerank(spark, data_dir).collect()}
+    assert sum(got.values()) == pytest.approx(1)
+    assert got == pytest.approx(want, rel=1e-6, abs=0)
+
+
+def test_pagerank_of_hubs_and_dead_ends(spark):
+    graph = {**{f"p{k}": ["hub", "end"][: k % 3] for k in range(40)}, "hub": [f"p{k}" for k in range(40)] * 2 + ["hub"], "alone": []}
+    edges = _adj(spark, graph)
+    pages = spark.createDataFrame([(n,) for n in [*graph, "end"]], "node string")
+    got = {r.node: r.rank for r in pagerank(edges, pages, part_links=7).collect()}
+    assert got == pytest.approx(solved_pagerank(list(graph.items())), rel=1e-6, abs=0)
+    assert pagerank(edges.limit(0), pages.limit(0)).count() == 0
+
+
 def test_nonconvergence_raises(spark, tmp_path):
     with pytest.raises(RuntimeError):
         g.personalized_pagerank(_adj(spark, TRIANGLES), _seeds(spark, "a"), 0.3, 1e-9, max_rounds=2, run_dir=str(tmp_path / "x"))
