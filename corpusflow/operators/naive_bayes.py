@@ -144,9 +144,11 @@ def token_likelihoods(test: DataFrame, model: NBModel, id_col: str = "doc_id") -
     )
 
 
-def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, label, score) for every document with a known token and every training label."""
-    known = _known_terms(test, model, id_col)
+def known_term_sums(known: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """(doc_id, m, s): a document's known token occurrences, and by label its sum of tf ln(count + 1).
+
+    ``known`` is (doc_id, word, tf, counts), one row per known word of a document.
+    """
     # One row per (doc, label) with the sparse sum, plus a label-less row per word carrying tf,
     # so m(d) comes out of the same aggregation.
     parts = known.select(
@@ -162,10 +164,15 @@ def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFr
         ),
     )
     per_label = parts.groupBy(id_col, "label").agg(F.sum("v").alias("v"))
-    per_doc = per_label.groupBy(id_col).agg(
+    return per_label.groupBy(id_col).agg(
         F.sum(F.when(F.col("label").isNull(), F.col("v"))).alias("m"),
         F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "v")))).alias("s"),
     )
+
+
+def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFrame:
+    """(doc_id, label, score) for every document with a known token and every training label."""
+    per_doc = known_term_sums(_known_terms(test, model, id_col), id_col)
     labels = model.label_array()
     return per_doc.select(id_col, "m", "s", F.explode(labels).alias("st")).select(
         id_col,

@@ -17,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.session import materialize
 
+# Scores equal to this many decimals tie.
+RANK_DECIMALS = 12
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
@@ -254,3 +257,51 @@ def phrases_every_period(
         .filter(F.col("rank") <= k)
         .select("decade", F.col("rank").cast("int").alias("rank"), "w1", "w2", "score")
     )
+
+
+def _topic_counts(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """(topic, w1, w2, n): words (w2 null) and word pairs by topic, and under a null topic over all documents.
+
+    A pair is two neighbouring tokens neither of which is a stopword.
+    """
+    topics = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("topics"))
+    pair = F.expr("transform(tokens, (t, i) -> struct(t AS w1, get(tokens, i + 1) AS w2))")
+    counts = docs.select(F.explode(pair).alias("pair"), topics.alias("topics")).groupBy("pair", "topics").agg(F.count("*").alias("n"))
+    stop = stopword_set(stopwords)
+    kept = counts.select("pair.*", "topics", "n").join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
+    follows = kept.where("w2 IS NOT NULL").join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti")
+    both = kept.select("w1", F.lit(None).cast("string").alias("w2"), "topics", "n").unionByName(follows)
+    return both.select(F.explode("topics").alias("topic"), "w1", "w2", "n").groupBy("topic", "w1", "w2").agg(F.sum("n").alias("n"))
+
+
+def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info: float = 100.0, w_phrase: float = 50.0) -> DataFrame:
+    """(topic, rank, w1, w2, score): the k best word pairs with each topic's documents taken as foreground.
+
+    ``docs`` has the arrays ``topics`` and ``tokens``. Documents may have several topics, so foregrounds overlap; what is
+    background for one is all that was counted less its foreground. Scores rank after rounding to ``RANK_DECIMALS``.
+    """
+    counts = materialize(_topic_counts(docs, stopwords), "topic-counts")
+    pairs, words = counts.where("w2 IS NOT NULL"), counts.where("w2 IS NULL").drop("w2")
+    all_pairs, all_words = (c.where("topic IS NULL").drop("topic").withColumnRenamed("n", "total") for c in (pairs, words))
+    pairs, words = pairs.where("topic IS NOT NULL"), words.where("topic IS NOT NULL")
+    first = words.select("topic", "w1", F.col("n").alias("x_n"))
+    second = words.select("topic", F.col("w1").alias("w2"), F.col("n").alias("y_fg"))
+    overall = all_pairs.agg(F.struct(F.count("*").alias("b"), F.sum("total").alias("pairs"))).scalar()
+    stats = pairs.groupBy("topic").agg(F.sum("n").alias("fg_bigram_total")).join(
+        words.groupBy("topic").agg(F.sum("n").alias("fg_unigram_total")), "topic").select(
+        "*", overall.alias("overall"), all_words.agg(F.count("*")).scalar().alias("u")).select(
+        "topic", "overall.b", "u", "fg_bigram_total", (F.col("overall.pairs") - F.col("fg_bigram_total")).alias("bg_bigram_total"), "fg_unigram_total")
+    scored = (
+        pairs.withColumnRenamed("n", "fg_n")
+        .join(all_pairs, ["w1", "w2"])
+        .withColumn("bg_n", F.col("total") - F.col("fg_n"))
+        .drop("total")
+        .join(first, ["topic", "w1"])
+        .join(second, ["topic", "w2"])
+        .join(all_words.withColumnRenamed("w1", "w2"), "w2")
+        .withColumn("y_n", F.col("total") - F.col("y_fg"))
+        .join(stats, "topic")
+        .select("topic", "w1", "w2", *_score_columns(w_info, w_phrase)[2:])
+    )
+    best = Window.partitionBy("topic").orderBy(F.desc(F.round("score", RANK_DECIMALS)), "w1", "w2")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("topic", "rank", "w1", "w2", "score")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.dates import utc_day
 from corpusflow.functions.text import alnum_tokens as alnum_expr
 from corpusflow.functions.text import label_list, lower_tokens as lower_expr
 from corpusflow.operators import counters, naive_bayes as nb
+from corpusflow.operators.backtest import daily_backtest
+from corpusflow.operators.phrases import phrases_by_topic
 from corpusflow.plans.sql_fragments import alnum_tokens_sql, labels_sql, lower_tokens_sql, raw_tokens_sql
 from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_key_values
@@ -256,3 +259,18 @@ SELECT doc_id, label, unnest(tokens) AS word FROM (
 WORD_LABEL_COUNT_MAPS_SQL = f"""WITH {_NB_TRAIN_CTES}
 SELECT word, map_from_entries(list(struct_pack(k := label, v := c) ORDER BY label)) AS counts
 FROM ev GROUP BY word"""
+
+
+# ---------------------------------------------------------------- over time, and by topic
+
+
+def nb_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, total, hits, accuracy): each UTC day's news labelled by what was known the day before."""
+    return daily_backtest(_newswire(spark, data_dir).select(
+        utc_day("received_at").alias("day"), label_list("topics").alias("labels"), lower_expr("body").alias("tokens")))
+
+
+def news_topic_phrases(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """(topic, rank, w1, w2, score): the most cohesive and most typical word pairs of every topic."""
+    docs = _newswire(spark, data_dir).select(label_list("topics").alias("topics"), alnum_expr("body").alias("tokens"))
+    return phrases_by_topic(docs, read_table(spark, data_dir, "stopword_list"), k)

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusflow.functions.dates import DAY, utc_day
 from corpusflow.functions.text import alnum_tokens, label_list, raw_tokens
 from corpusflow.operators import counters
 from corpusflow.sources.store import names, read_json, write_json
 from corpusflow.sources.tables import SCHEMAS
 
-# Microseconds of a day.
-DAY = 86_400_000_000
-
-
 def stream_source(data_dir: str, name: str) -> str:
     """A file-stream path for ``<data_dir>/<name>.parquet`` (a glob, so a single file works too)."""
     return os.path.join(data_dir, f"{name}.{{parquet}}")
@@ -91,11 +88,6 @@ def merged_state(store: str) -> tuple[int, set[str]]:
     return versions[-1], set(read_json(os.path.join(_manifest_dir(store), f"{versions[-1]}.json"))["days"])
 
 
-def _utc_day(received: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(received) / DAY).cast("int"))
-
-
 def _on_days(received: str, days: list[str]) -> F.Column:
     """Whether a timestamp lies on one of the UTC days, as ranges of timestamps that scans can use."""
     numbers = sorted((dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days for d in days)
@@ -124,7 +116,7 @@ def merge_days(spark: SparkSession, news: DataFrame, store: str, days: list[str]
     """
     version, done = merged_state(store)
     if days is None:
-        days = sorted(r["d"] for r in news.where("received_at IS NOT NULL").select(_utc_day("received_at").cast("string").alias("d")).distinct().collect())
+        days = sorted(r["d"] for r in news.where("received_at IS NOT NULL").select(utc_day("received_at").cast("string").alias("d")).distinct().collect())
     todo = sorted(set(days) - done)
     if not todo:
         return []

@@ -107,9 +107,10 @@ def test_minibatch_laws(spark, sf_small):
     assert again == {(r.row_id, r.epoch, r.batch, r.pos) for r in a}
 
 
-def test_mlp_beats_majority_and_sums_to_one(spark, data_root):
+@pytest.mark.parametrize("job", [entities.mlp_entity_typing, entities.lstm_entity_typing])
+def test_networks_beat_majority_and_sum_to_one(spark, data_root, job):
     data_dir = os.path.join(data_root, "sf0.01")
-    probs = entities.mlp_entity_typing(spark, data_dir).collect()
+    probs = job(spark, data_dir).collect()
     _, _, test, _, _ = entities._network_inputs(spark, data_dir)
     target = {r.row_id: r.target for r in test.collect()}
     train = entities._network_inputs(spark, data_dir)[0].collect()
@@ -135,6 +136,64 @@ def test_saved_model_scores_like_the_trained_one(spark, sf_small, tmp_path):
     assert sorted(r.row_id for r in found) == [1, 2, 3] and all(sum(r.probs) == pytest.approx(1) for r in found)
 
 
+def _plain_lstm(params, ids, width):
+    """Class probabilities of one name, a step and a gate at a time."""
+    def gate(k, x, h):
+        cut = slice(k * len(h), (k + 1) * len(h))
+        return x @ params["Wx"][:, cut] + h @ params["Uh"][:, cut] + params["b"][cut]
+
+    h = c = np.zeros(len(params["Uh"]))
+    for step in range(9, -1, -1):
+        x = np.zeros(width)
+        if step < len(ids):
+            x[ids[step]] = 1
+        i, f, o = (1 / (1 + np.exp(-gate(k, x, h))) for k in range(3))
+        c = f * c + i * np.tanh(gate(3, x, h))
+        h = o * np.tanh(c)
+    e = np.exp(np.maximum(h @ params["W2"] + params["b2"], 0))
+    return e / e.sum()
+
+
+def test_lstm_scores_every_name_as_the_saved_weights_do(spark, sf_small, tmp_path):
+    entities.lstm_entity_typing(spark, sf_small, model_dir=str(tmp_path / "model"))
+    net, params = entities.load_network(spark, str(tmp_path / "model"))
+    ids = {r.row_id: r.char_ids[:10] for r in entities._encoded(spark, sf_small)[0].collect()}
+    got = {r.row_id: r.probs for r in entities.lstm_predict(spark, sf_small).collect()}
+    assert got.keys() == ids.keys()
+    for row in sorted(got)[::5]:
+        assert got[row] == pytest.approx(_plain_lstm(params, ids[row], net.width), abs=1e-9)
+
+
+def test_best_epoch_is_the_earliest_of_least_loss(spark, sf_small):
+    epochs = {r.epoch: r for r in entities.best_epoch_selection(spark, sf_small).collect()}
+    assert sorted(epochs) == list(range(1, 16))
+    least = min(r.loss for r in epochs.values())
+    [best] = [e for e, r in epochs.items() if r.is_best]
+    assert best == min(e for e, r in epochs.items() if r.loss == least)
+    probs = {r.row_id: r.probs for r in entities.mlp_predict(spark, sf_small).where("split = 'valid'").collect()}
+    valid = entities._network_inputs(spark, sf_small)[1].collect()
+    assert epochs[best].loss == pytest.approx(np.mean([-np.log(probs[r.row_id]) @ np.array(r.target) for r in valid]), abs=1e-9)
+
+
+def test_embedding_classifier_beats_majority(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    labels = {r.vec_id: r.label for r in spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")).collect()}
+    rows = entities.embedding_mlp_classifier(spark, data_dir).collect()
+    assert {r.vec_id for r in rows} == {i for i, label in labels.items() if i % 5 == 0 and label is not None}
+    train = [label for i, label in labels.items() if i % 5 > 1 and label is not None]
+    common = max(set(train), key=lambda c: (train.count(c), -c))
+    assert np.mean([labels[r.vec_id] == r.label for r in rows]) > np.mean([labels[r.vec_id] == common for r in rows])
+    assert max(abs(sum(r.probs) - 1) for r in rows) < 1e-6
+
+
+def test_weights_do_not_depend_on_how_rows_are_spread(spark, sf_small):
+    train, valid, _, width, k = entities._network_inputs(spark, sf_small)
+    net = nn.CharMLP(width, k, hidden=(8,))
+    few, many = (nn.train(train.repartition(n), valid, net, epochs=2, shards=3) for n in (2, 8))
+    for name, w in few.params.items():
+        assert many.params[name] == pytest.approx(w, abs=1e-9)
+
+
 def test_every_name_is_scored(spark, sf_small):
     rows = spark.read.parquet(os.path.join(sf_small, "entity_names.parquet")).select("row_id", "split").collect()
     assert sorted((r.row_id, r.split) for r in entities.mlp_predict(spark, sf_small).collect()) == sorted(map(tuple, rows))
