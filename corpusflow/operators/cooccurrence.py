@@ -2,8 +2,8 @@
 
 A record with k items gives k^2 ordered pairs. Counting works on per-record item counts, so
 a record contributes cnt(a) * cnt(b) to (a, b) from its distinct items only, and the global
-sum is a partial-then-final aggregation. Pair queries never build the pair table: each record's
-counts are probed with the requested pairs, broadcast once their number has been checked.
+sum is a partial-then-final aggregation. Pair queries never build the pair table: only requested items are
+counted, and each record's counts of these are probed with the requested pairs.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def all_pair_counts(records: DataFrame, items: F.Column | None = None) -> DataFr
 def count_pair_queries(records: DataFrame, requests: DataFrame, items: F.Column | None = None) -> DataFrame:
     """(item1, item2, n) for requested pairs; a pair requested k times counts k times.
 
-    Requests with a null item are ignored; pairs matching nothing give no row.
+    Requests with a null item are ignored; pairs matching nothing give no row. Items that no request names are
+    dropped before anything is counted, so the work follows the requested items and not the length of records.
     """
     items = record_items(records) if items is None else items
     asked = (
@@ -62,8 +63,15 @@ def count_pair_queries(records: DataFrame, requests: DataFrame, items: F.Column
         .groupBy("item1", "item2")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    counted = records.select(item_counts(items).alias("c")).select(
-        F.map_from_entries("c").alias("m"), F.explode("c").alias("a")
+    named = asked.select(F.explode(F.array("item1", "item2")).alias("item")).distinct()
+    numbered = records.select(F.monotonically_increasing_id().alias("record"), items.alias("items"))
+    found = numbered.select("record", F.explode("items").alias("item")).join(named, "item", "left_semi")
+    counted = (
+        found.groupBy("record", "item")
+        .agg(F.count("*").alias("cnt"))
+        .groupBy("record")
+        .agg(F.collect_list(F.struct("item", "cnt")).alias("c"))
+        .select(F.map_from_entries("c").alias("m"), F.explode("c").alias("a"))
     )
     probed = counted.join(asked, F.col("a.item") == F.col("item1"))
     return (

@@ -182,6 +182,29 @@ def top_phrases(scores: DataFrame, k: int) -> DataFrame:
     return scores.orderBy(F.desc("score"), "w1", "w2").limit(k)
 
 
+def every_period_stats(unigrams: DataFrame, bigrams: DataFrame, totals: DataFrame) -> DataFrame:
+    """(decade, b, u, fg_bigram_total, bg_bigram_total, fg_unigram_total) with each bigram period as foreground.
+
+    ``totals`` has one row per bigram with its ``total`` over all periods.
+    """
+    fg_bigrams = bigrams.groupBy("decade").agg(F.sum("n").alias("fg_bigram_total"))
+    fg_unigrams = unigrams.groupBy("decade").agg(F.sum("n").alias("fu"))
+    overall = totals.agg(F.struct(F.count(F.lit(1)).alias("b"), F.sum("total").alias("bigrams"))).scalar()
+    words = unigrams.agg(F.count_distinct("word")).scalar()
+    return (
+        fg_bigrams.join(fg_unigrams, "decade", "left")
+        .select("*", overall.alias("overall"), words.alias("u"))
+        .select(
+            "decade",
+            "overall.b",
+            "u",
+            "fg_bigram_total",
+            (F.col("overall.bigrams") - F.col("fg_bigram_total")).alias("bg_bigram_total"),
+            F.coalesce("fu", F.lit(0)).cast("bigint").alias("fg_unigram_total"),
+        )
+    )
+
+
 def phrases_every_period(
     unigrams: DataFrame, bigrams: DataFrame, k: int = 50, w_info: float = 100.0, w_phrase: float = 50.0
 ) -> DataFrame:
@@ -204,30 +227,7 @@ def phrases_every_period(
         .groupBy("word")
         .agg(F.map_from_entries(F.collect_list(F.struct("decade", "n"))).alias("by_period"), F.sum("n").alias("total"))
     )
-    periods = bigrams.select("decade").distinct()
-    bigram_totals = bigrams.groupBy("decade").agg(F.sum("n").alias("fb"))
-    unigram_totals = unigrams.groupBy("decade").agg(F.sum("n").alias("fu"))
-    b = per_bigram.agg(F.count(F.lit(1)).alias("b"), F.sum("total").alias("all_bigrams"))
-    u = unigrams.agg(F.count_distinct("word").alias("u"))
-    period_stats = (
-        periods.join(bigram_totals, "decade", "left")
-        .join(unigram_totals, "decade", "left")
-        .select(
-            "decade",
-            "fb",
-            "fu",
-            b.select(F.struct("b", "all_bigrams")).scalar().alias("bs"),
-            u.select("u").scalar().alias("u"),
-        )
-        .select(
-            "decade",
-            F.col("bs.b").alias("b"),
-            "u",
-            F.coalesce("fb", F.lit(0)).alias("fg_bigram_total"),
-            (F.col("bs.all_bigrams") - F.coalesce("fb", F.lit(0))).alias("bg_bigram_total"),
-            F.coalesce("fu", F.lit(0)).alias("fg_unigram_total"),
-        )
-    )
+    period_stats = every_period_stats(unigrams, bigrams, per_bigram)
     # Periods are few: their statistics travel as one array value (a scalar subquery).
     periods_arr = period_stats.agg(F.collect_list(F.struct(*period_stats.columns))).scalar()
     x = per_word.select(F.col("word").alias("w1"), F.col("by_period").alias("x_map"))

@@ -13,6 +13,7 @@ from corpusflow.operators import encoding as enc
 from corpusflow.operators import neural as nn
 from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import load_model_tables, save_model_tables, write_class_probs
+from corpusflow.sources.store import exists
 from corpusflow.sources.tables import read_table
 
 MAX_LEN = 10
@@ -114,12 +115,12 @@ SEED = 42
 _log = logging.getLogger("corpusflow.entities")
 
 
-def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Every entity row encoded (written once to the checkpoint folder), and the vocabularies."""
+def _encoded(spark: SparkSession, data_dir: str, known: tuple[str, ...] = ("train", "valid", "test")) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Every entity row encoded (written once to the checkpoint folder), and the vocabularies; characters are those of the ``known`` splits."""
     # Decoded once: both vocabularies and the encoder read the written rows.
     dec = materialize(decoded_entities(spark, data_dir), "entities-decoded")
-    cv, lv = enc.char_vocabulary(dec), enc.label_vocabulary(dec)
-    encoded = enc.with_label_ids(enc.with_char_ids(dec, cv, MAX_LEN), lv)
+    cv, lv = enc.char_vocabulary(dec.where(F.col("split").isin(*known))), enc.label_vocabulary(dec)
+    encoded = enc.with_label_ids(enc.with_char_ids(dec, cv, MAX_LEN, nn.PAD), lv)
     encoded = materialize(
         encoded.select("row_id", "split", "name", "labels", "char_ids", "target", "width", "n_classes"), "entities-encoded"
     )
@@ -140,8 +141,8 @@ def _network_inputs(spark: SparkSession, data_dir: str):
     return _folds(_encoded(spark, data_dir)[0])
 
 
-def _fit(spark, data_dir, kind: str):
-    encoded, vocabularies = _encoded(spark, data_dir)
+def _fit(spark, data_dir, kind: str, known: tuple[str, ...] = ("train", "valid", "test")):
+    encoded, vocabularies = _encoded(spark, data_dir, known)
     train, valid, _, width, k = _folds(encoded)
     net = nn.make_network(kind, width, k, hidden=(HIDDEN,) if kind == "mlp" else HIDDEN, max_len=MAX_LEN)
     result = nn.train(train, valid, net, EPOCHS, BATCH, RATE, seed=SEED)
@@ -161,12 +162,17 @@ def _entity_typing(spark, data_dir, kind, out_dir=None, model_dir=None) -> DataF
     out_dir = out_dir or new_run_dir(spark, f"{kind}-probabilities")
     write_class_probs(nn.predict(encoded.where("split = 'test'"), net, result.params, "char_ids"), out_dir)
     if model_dir:
-        settings = {"kind": kind, "width": net.width, "n_classes": net.n_classes, "best_epoch": result.best_epoch,
-                    "shapes": {k: list(v.shape) for k, v in result.params.items()}}
-        save_model_tables(spark, model_dir, {"params": _params_table(spark, result.params), **vocabularies}, settings)
+        _save_network(spark, model_dir, net, result, vocabularies)
     return spark.read.parquet(out_dir)
 
 
+def _save_network(spark: SparkSession, model_dir: str, net, result: nn.TrainResult, vocabularies: dict[str, DataFrame]) -> None:
+    """Weights, settings and vocabularies together, all that scoring needs."""
+    settings = {"kind": net.kind, "width": net.width, "n_classes": net.n_classes, "best_epoch": result.best_epoch,
+                "shapes": {k: list(v.shape) for k, v in result.params.items()}}
+    save_model_tables(spark, model_dir, {"params": _params_table(spark, result.params), **vocabularies}, settings)
+
+
 def load_network(spark: SparkSession, model_dir: str):
     """(network, params) from a model saved by an entity-typing job."""
     tables, settings = load_model_tables(spark, model_dir, ["params"])
@@ -177,11 +183,37 @@ def load_network(spark: SparkSession, model_dir: str):
 
 
 def score_with_saved_model(spark: SparkSession, names: DataFrame, model_dir: str) -> DataFrame:
-    """(row_id, probs) for any names (row_id, entity), scored by a saved network with its own character ids."""
+    """(row_id, name, probs) for any names (row_id, entity), scored by a saved network with its own character ids.
+
+    A character that the network doesn't know counts as none.
+    """
     net, params = load_network(spark, model_dir)
     chars = load_model_tables(spark, model_dir, ["chars"])[0]["chars"]
-    rows = enc.with_char_ids(names.select("row_id", percent_decode(F.col("entity")).alias("name")), chars, MAX_LEN)
-    return nn.predict(rows, net, params, "char_ids")
+    rows = enc.with_char_ids(names.select("row_id", percent_decode(F.col("entity")).alias("name")), chars, MAX_LEN, nn.PAD)
+    return nn.predict(rows, net, params, "char_ids", keep=("name",))
+
+
+def name_typing_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """(name, label, p): the most probable type of every held-out name and every page title, by a stored character MLP.
+
+    A model already in ``model_dir`` is used as it is, without reading training rows. Else one that knows the characters and
+    labels of training and validation rows is fitted and stored there (in a fresh folder by default).
+    """
+    model_dir = model_dir or new_run_dir(spark, "name-model")
+    if not exists(f"{model_dir}/_settings/_SUCCESS"):
+        net, result, _, vocabularies = _fit(spark, data_dir, "mlp", ("train", "valid"))
+        _save_network(spark, model_dir, net, result, vocabularies)
+    pages = read_table(spark, data_dir, "adjacency")
+    names = read_table(spark, data_dir, "entity_names").where("split = 'test'").select("entity").union(
+        pages.select("node")).union(pages.select(F.explode("neighbors"))).where("entity IS NOT NULL")
+    # Spellings that decode to one name are one name.
+    distinct = names.distinct().groupBy(percent_decode(F.col("entity"))).agg(F.min("entity").alias("entity"))
+    scored = score_with_saved_model(spark, distinct.select(F.xxhash64("entity").alias("row_id"), "entity"), model_dir)
+    labels = load_model_tables(spark, model_dir, ["labels"])[0]["labels"]
+    by_id = labels.agg(F.array_sort(F.collect_list(F.struct("label_id", "label")))).scalar()
+    p = F.array_max("probs")
+    return scored.select("name", p.alias("p"), F.array_position("probs", p).cast("int").alias("best"), by_id.alias("labels")).select(
+        "name", F.element_at("labels", F.col("best"))["label"].alias("label"), "p")
 
 
 def mlp_entity_typing(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:

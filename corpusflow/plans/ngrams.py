@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusflow.operators import phrases as ph
 from corpusflow.session import materialize, new_run_dir
@@ -89,6 +90,12 @@ def phrases_every_decade(spark: SparkSession, data_dir: str, k: int = 50) -> Dat
     return ph.phrases_every_period(uni, big, k, W_INFO, W_PHRASE)
 
 
+def phrase_finding_decades_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus statistics behind ``phrases_every_decade``, a row for each decade as foreground."""
+    uni, big = _inputs(spark, data_dir)
+    return ph.every_period_stats(uni, big, big.groupBy("w1", "w2").agg(F.sum("n").alias("total")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _KEPT = """
@@ -136,6 +143,12 @@ PHRASE_SCORES_FG_SECOND_WORD_SQL = (
 )
 PHRASE_FINDING_SQL = f"""WITH {_scores_ctes(FOREGROUND_DECADE, 'background')}
 SELECT w1, w2, score, phraseness, informativeness FROM sc ORDER BY score DESC, w1, w2 LIMIT 100"""
+PHRASE_FINDING_DECADES_STATS_SQL = f"""WITH {_KEPT},
+fg AS (SELECT decade, sum(n) AS n FROM big GROUP BY decade)
+SELECT decade, (SELECT count(*) FROM (SELECT DISTINCT w1, w2 FROM big)) AS b, (SELECT count(DISTINCT word) FROM uni) AS u,
+       n::BIGINT AS fg_bigram_total, ((SELECT sum(n) FROM big) - n)::BIGINT AS bg_bigram_total,
+       coalesce((SELECT sum(n) FROM uni WHERE uni.decade = fg.decade), 0)::BIGINT AS fg_unigram_total
+FROM fg"""
 PHRASES_EVERY_DECADE_SQL = f"""WITH {_KEPT},
 ds AS (SELECT DISTINCT decade AS d FROM big),
 tot AS (SELECT w1, w2, sum(n) AS total FROM big GROUP BY w1, w2),

@@ -3,7 +3,8 @@
 The stream runs one stateful aggregation (its state lives in the checkpoint, so a restart
 neither loses nor repeats a row) in update mode. Every micro-batch writes the rows that
 changed to ``updates/batch_id=<id>``, overwriting that folder only, so a replayed micro-batch
-rewrites the same files. The current table is, per key, the value from the latest batch.
+rewrites the same files. The current table is, per key, the value from the latest batch. Every ``COMPACT_EVERY`` batches it is
+written to ``current/version=<batch id>``, and readers take the latest version and the updates since.
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider: the
 state grows with labels x vocabulary and never expires, since counters have no event time.
 """
@@ -20,9 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusflow.functions.dates import DAY, utc_day
 from corpusflow.functions.text import alnum_tokens, label_list, raw_tokens
 from corpusflow.operators import counters
-from corpusflow.sources.store import names, read_json, write_json
+from corpusflow.sources.store import committed, names, read_json, write_json
 from corpusflow.sources.tables import SCHEMAS
 
+# Micro-batches after which the current table is written anew.
+COMPACT_EVERY = 20
+
 def stream_source(data_dir: str, name: str) -> str:
     """A file-stream path for ``<data_dir>/<name>.parquet`` (a glob, so a single file works too)."""
     return os.path.join(data_dir, f"{name}.{{parquet}}")
@@ -32,13 +36,38 @@ def read_news_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return spark.readStream.schema(SCHEMAS["newswire"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def _sink(updates_dir: str):
+def _sink(run_dir: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates_dir, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(run_dir, "updates", f"batch_id={batch_id}"))
+        if batch_id - _compacted(run_dir) >= compact_every:
+            latest = latest_rows(batch.sparkSession, run_dir)
+            latest.write.mode("overwrite").parquet(os.path.join(run_dir, "current", f"version={batch_id}"))
 
     return write
 
 
+def _compacted(run_dir: str) -> int:
+    """The last batch that the latest written version of the current table holds; -1 if there is none."""
+    return max(committed(os.path.join(run_dir, "current"), "version", "_SUCCESS"), default=-1)
+
+
+def latest_rows(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The latest value ``n`` of every key, from the last written version and the batches after it."""
+    version = _compacted(run_dir)
+    updates = os.path.join(run_dir, "updates")
+    since = [f"{updates}/batch_id={k}" for k in committed(updates, "batch_id", "_SUCCESS") if k > version]
+    rows = spark.read.option("basePath", updates).parquet(*since) if since else None
+    if version >= 0:
+        whole = spark.read.parquet(os.path.join(run_dir, "current", f"version={version}"))
+        if rows is None:
+            return whole
+        rows = rows.unionByName(whole.withColumn("batch_id", F.lit(version)))
+    if rows is None:
+        raise FileNotFoundError(f"{run_dir} holds no finished micro-batch")
+    keys = [c for c in rows.columns if c not in ("n", "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by("n", "batch_id").alias("n"))
+
+
 def start_counter_stream(
     spark: SparkSession,
     source: str,
@@ -46,6 +75,7 @@ def start_counter_stream(
     kind: str = "nb",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the Naive Bayes counter stream (``kind='nb'``) or the raw word-count stream."""
     docs = read_news_stream(spark, source, max_files_per_trigger)
@@ -57,7 +87,7 @@ def start_counter_stream(
         raise ValueError(kind)
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_sink(os.path.join(run_dir, "updates")))
+        .foreachBatch(_sink(run_dir, compact_every))
         .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -66,11 +96,8 @@ def start_counter_stream(
 
 def current_counters(spark: SparkSession, run_dir: str, kind: str = "nb") -> DataFrame:
     """The counter table as of the last finished micro-batch: per key, its latest value."""
-    updates = spark.read.parquet(os.path.join(run_dir, "updates"))
-    if kind == "nb":
-        latest = updates.groupBy("label", "word").agg(F.max_by("n", "batch_id").alias("n"))
-        return counters.counters_as_keys(latest)
-    return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    latest = latest_rows(spark, run_dir)
+    return counters.counters_as_keys(latest) if kind == "nb" else latest
 
 
 # ---------------------------------------------------------------- day-by-day merge

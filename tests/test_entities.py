@@ -194,6 +194,28 @@ def test_weights_do_not_depend_on_how_rows_are_spread(spark, sf_small):
         assert many.params[name] == pytest.approx(w, abs=1e-9)
 
 
+def test_new_names_typed_with_a_stored_model(spark, data_root, tmp_path):
+    data_dir, model = os.path.join(data_root, "sf0.01"), str(tmp_path / "model")
+    rows = entities.name_typing_saved_model(spark, data_dir, model).collect()
+    typed = {r.name: (r.label, r.p) for r in rows}
+    assert len(typed) == len(rows)
+    decoded = entities.decoded_entities(spark, data_dir).collect()
+    titles = {n for r in spark.read.parquet(os.path.join(data_dir, "adjacency.parquet")).collect() for n in [r.node, *r.neighbors]}
+    test = [r for r in decoded if r.split == "test"]
+    assert typed.keys() >= {r.name for r in test} and len(typed) <= len(titles) + len({r.name for r in test})
+    known = {y for r in decoded if r.split != "test" for y in r.labels}
+    assert all(label in known and p >= 1 / len(known) - 1e-6 for label, p in typed.values())
+    train = [y for r in decoded if r.split == "train" for y in r.labels]
+    common = max(known, key=train.count)
+    assert sum(typed[r.name][0] in r.labels for r in test) > sum(common in r.labels for r in test)
+    again = entities.name_typing_saved_model(spark, data_dir, model).collect()
+    assert {r.name: r.label for r in again} == {n: label for n, (label, _) in typed.items()}
+    # made-up names: alike in ten characters, and unlike only in characters that the model has never seen
+    names = [(1, "Abcdefghij"), (2, "Abcdefghijklm"), (3, "Ab\u4e00"), (4, "Ab\u4e01")]
+    probs = {r.row_id: r.probs for r in entities.score_with_saved_model(spark, spark.createDataFrame(names, "row_id long, entity string"), model).collect()}
+    assert probs[1] == pytest.approx(probs[2], abs=1e-9) and probs[3] == pytest.approx(probs[4], abs=1e-9)
+
+
 def test_every_name_is_scored(spark, sf_small):
     rows = spark.read.parquet(os.path.join(sf_small, "entity_names.parquet")).select("row_id", "split").collect()
     assert sorted((r.row_id, r.split) for r in entities.mlp_predict(spark, sf_small).collect()) == sorted(map(tuple, rows))

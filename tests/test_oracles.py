@@ -38,6 +38,7 @@ CASES = [
     (ngrams.phrase_scores, ngrams.PHRASE_SCORES_SQL),
     (ngrams.phrase_scores_fg_second_word, ngrams.PHRASE_SCORES_FG_SECOND_WORD_SQL),
     (ngrams.phrases_every_decade, ngrams.PHRASES_EVERY_DECADE_SQL),
+    (ngrams.phrase_finding_decades_stats, ngrams.PHRASE_FINDING_DECADES_STATS_SQL),
     (links.adjacency_edges, links.ADJACENCY_EDGES_SQL),
     (links.node_out_degrees, links.NODE_OUT_DEGREES_SQL),
     (links.ppr_push_rounds, links.PPR_PUSH_ROUNDS_SQL),

@@ -44,6 +44,17 @@ def test_counter_stream_restart_equals_batch(spark, sf_small, tmp_path, kind):
     assert len(os.listdir(os.path.join(run, "updates"))) >= 4
 
 
+def test_reads_start_at_the_last_compacted_version(spark, sf_small, tmp_path):
+    files = _split_into_files(spark, sf_small, "newswire", str(tmp_path / "parts"), 5)
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    _link(files, src, 5)
+    sc.start_counter_stream(spark, src, run, "words", compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(run, "current"))) == ["version=1", "version=3"]
+    latest = sc.current_counters(spark, run, "words")
+    assert {os.path.basename(os.path.dirname(f)) for f in latest.inputFiles()} == {"version=3", "batch_id=4"}
+    assert {r.word: r.n for r in latest.collect()} == {r.word: r.n for r in newswire.word_count(spark, sf_small).collect()}
+
+
 def test_logreg_stream_replay_and_learning(spark, sf_small, tmp_path):
     files = _split_into_files(spark, sf_small, "abstracts", str(tmp_path / "parts"), 3)
     src, run = str(tmp_path / "src"), str(tmp_path / "run")
