@@ -260,18 +260,16 @@ def phrases_every_period(
 
 
 def _topic_counts(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """(topic, w1, w2, n): words (w2 null) and word pairs by topic, and under a null topic over all documents.
+    """(topic, w1, w2, n): tokens that are no stopwords by the token after them, per topic and under a null topic over all documents.
 
-    A pair is two neighbouring tokens neither of which is a stopword.
+    w2 is null at the end of a document and before a stopword, where no word pair begins.
     """
-    topics = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("topics"))
-    pair = F.expr("transform(tokens, (t, i) -> struct(t AS w1, get(tokens, i + 1) AS w2))")
-    counts = docs.select(F.explode(pair).alias("pair"), topics.alias("topics")).groupBy("pair", "topics").agg(F.count("*").alias("n"))
+    topics = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("topics"))).alias("topic")
+    tokens = docs.select(topics, F.col("tokens").alias("w1"), F.slice("tokens", 2, F.size("tokens")).alias("w2"))
+    counts = tokens.select("topic", F.inline(F.arrays_zip("w1", "w2"))).groupBy("topic", "w1", "w2").agg(F.count("*").alias("n"))
     stop = stopword_set(stopwords)
-    kept = counts.select("pair.*", "topics", "n").join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
-    follows = kept.where("w2 IS NOT NULL").join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti")
-    both = kept.select("w1", F.lit(None).cast("string").alias("w2"), "topics", "n").unionByName(follows)
-    return both.select(F.explode("topics").alias("topic"), "w1", "w2", "n").groupBy("topic", "w1", "w2").agg(F.sum("n").alias("n"))
+    kept = counts.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
+    return kept.join(stop, F.col("w2") == F.col("word"), "left").select("topic", "w1", F.when(F.col("word").isNull(), F.col("w2")).alias("w2"), "n")
 
 
 def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info: float = 100.0, w_phrase: float = 50.0) -> DataFrame:
@@ -281,7 +279,7 @@ def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info:
     background for one is all that was counted less its foreground. Scores rank after rounding to ``RANK_DECIMALS``.
     """
     counts = materialize(_topic_counts(docs, stopwords), "topic-counts")
-    pairs, words = counts.where("w2 IS NOT NULL"), counts.where("w2 IS NULL").drop("w2")
+    pairs, words = counts.where("w2 IS NOT NULL"), counts.groupBy("topic", "w1").agg(F.sum("n").alias("n"))
     all_pairs, all_words = (c.where("topic IS NULL").drop("topic").withColumnRenamed("n", "total") for c in (pairs, words))
     pairs, words = pairs.where("topic IS NOT NULL"), words.where("topic IS NOT NULL")
     first = words.select("topic", "w1", F.col("n").alias("x_n"))
