@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.session import materialize
 
+# Scores equal to this many decimals tie.
+SCORE_DECIMALS = 9
 
 
 def label_token_pairs(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -184,11 +186,12 @@ def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFr
 
 
 def nb_predict(scores: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, label, score): the best label per document, ties to the smallest label."""
-    best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("label").alias("label"))).alias("best")
-    return scores.groupBy(id_col).agg(best).select(
-        id_col, F.col("best.label").alias("label"), (-F.col("best.neg")).alias("score")
-    )
+    """(doc_id, label, score): the best label per document, ties to the smallest label.
+
+    Scores are compared after rounding, since sums taken in another order differ in their last digits.
+    """
+    best = F.min(F.struct((-F.round("score", SCORE_DECIMALS)).alias("neg"), "label", "score")).alias("best")
+    return scores.groupBy(id_col).agg(best).select(id_col, "best.label", "best.score")
 
 
 def accuracy(gold: DataFrame, predictions: DataFrame, id_col: str = "doc_id") -> DataFrame:
