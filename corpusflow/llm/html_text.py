@@ -2,7 +2,7 @@
 
 Every block of text passes points for its length and commas to its container and, halved, to the one above,
 discounted by the share of its text inside links. The best container is kept with those of its siblings that
-hold sentences and few links, or with the whole article that it belongs to. Menus, headers, footers, sidebars, notices,
+hold sentences and few links. If it belongs to an article, that whole article is kept, with articles beside it. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are left out by element or by class and id; but apart from comments,
 no element is left out by its class or id that holds most of the page's text.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,9 @@ from pyspark.sql import functions as F
 from corpusflow.llm.rows import map_rows
 from corpusflow.sources.tables import table_path
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>"
-    r"|<[!?/][^>]*>",
-    re.S,
-)
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_STEP = re.compile(r"[>=]")
+_QUOTE = re.compile(r"\s*+([\"'])")
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,6 +58,56 @@ LINKED, PARAGRAPH = 0.25, 80
 MAIN = frozenset(["article", "main"])
 
 
+class _Markup:
+    """The markup of a page from start to end. Each part of the page is passed a bounded number of times, however broken it is."""
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        self.last_quote = {q: page.rfind(q) for q in "\"'"}
+        # Equals signs from which no end of a tag is reached.
+        self.endless: set[int] = set()
+
+    def tag_end(self, at: int) -> int:
+        """Where the tag with attributes from ``at`` on ends: at the first ``>`` outside quoted values, or else at the first one."""
+        passed, here = [], at
+        while here <= self.last:
+            step = _STEP.search(self.page, here)
+            if step[0] == ">":
+                return step.start()
+            if step.start() in self.endless:
+                break
+            passed.append(step.start())
+            here = step.end()
+            quote = _QUOTE.match(self.page, here)
+            if quote:
+                if quote.start(1) >= self.last_quote[quote[1]]:
+                    break
+                here = self.page.index(quote[1], quote.end()) + 1
+        self.endless.update(passed)
+        return self.page.index(">", at)
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """Start and end of the next markup, whether it is an end tag, its name (empty for comments and the like) and attributes."""
+        page = self.page
+        while (at := page.find("<", at)) >= 0:
+            if page.startswith("<!--", at):
+                end = page.find("-->", at + 4)
+                return at, len(page) if end < 0 else end + 3, False, "", ""
+            if at > self.last:
+                at = page.find("<!--", at)  # no tag ends from here on
+                if at < 0:
+                    return None
+                continue
+            name = _NAME.match(page, at)
+            if name:
+                end = self.tag_end(name.end())
+                return at, end + 1, bool(name[1]), name[2].lower(), page[name.end() : end]
+            if page[at + 1 : at + 2] in ("!", "?", "/"):
+                return at, page.index(">", at) + 1, False, "", ""
+            at += 1
+        return None
+
+
 class _Node:
     __slots__ = ("tag", "parent", "out", "score", "named")
 
@@ -76,6 +123,8 @@ def _blocks(page: str) -> list[tuple[_Node, str, float]]:
     blocks: list[tuple[_Node, str, float]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, 0, 0
+    markup, marked = _Markup(page), []
+    opened: Counter[str] = Counter()
 
     def end_block(owner: _Node) -> None:
         nonlocal linked
@@ -92,20 +141,22 @@ def _blocks(page: str) -> list[tuple[_Node, str, float]]:
             linked += len(text) if in_link else 0
 
     def close(until: _Node) -> _Node:
-        return until.parent or root
+        inner = node
+        while inner is not until.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
 
     size = len(page)
     while at < size:
-        found = _MARKUP.search(page, at)
+        found = markup.after(at)
         if not found:
             add(page[at:])
             break
-        add(page[at : found.start()])
-        at = found.end()
-        shut, tag, names = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+        add(page[at : found[0]])
+        _, at, shut, tag, names = found
         if not tag:
             continue
-        tag = tag.lower()
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if shut else 1
@@ -117,14 +168,15 @@ def _blocks(page: str) -> list[tuple[_Node, str, float]]:
                 node = close(node)  # the end of an unwanted inline element
                 continue
             node = _Node(tag, node, True)
+            opened[tag] += 1
             continue
         if not node.out:
             end_block(node)
         if shut:
-            open_one = node
-            while open_one.parent and open_one.tag != tag:
-                open_one = open_one.parent
-            if open_one.parent:
+            if opened[tag]:
+                open_one = node
+                while open_one.tag != tag:
+                    open_one = open_one.parent
                 node, in_link = close(open_one), 0
             continue
         if tag in VOID:
@@ -138,12 +190,15 @@ def _blocks(page: str) -> list[tuple[_Node, str, float]]:
                 node, in_link = close(open_one), 0
         marks = _unwanted(names) if tag not in ("html", "body") else frozenset()
         node = _Node(tag, node, node.out or tag in LEFT_OUT or not COMMENTS.isdisjoint(marks), bool(marks))
+        opened[tag] += 1
+        if marks:
+            marked.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else size
     if not node.out:
         end_block(node)
-    return _wanted(blocks)
+    return _wanted(blocks, marked)
 
 
 def _unwanted(names: str) -> frozenset[str]:
@@ -157,33 +212,40 @@ def _points(text: str, linked: float) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
 
 
-def _wanted(blocks: list[tuple[_Node, str, float]]) -> list[tuple[_Node, str, float]]:
-    """The blocks outside elements with unwanted names, unless such an element holds most of the page's points."""
-    total, held = 0.0, {}
+def _wanted(blocks: list[tuple[_Node, str, float]], marked: list[_Node]) -> list[tuple[_Node, str, float]]:
+    """The blocks outside the ``marked`` elements, those with unwanted names, unless such an element holds most of the page's points."""
+    total, held = 0.0, dict.fromkeys(marked, 0.0)
     for node, text, linked in blocks:
         points = _points(text, linked)
         total += points
-        named = node.named
-        while named:
-            held[named] = held.get(named, 0.0) + points
-            named = named.parent.named if named.parent else None
-    dropped = {named for named, points in held.items() if 2 * points <= total}
-
-    def stays(node: _Node) -> bool:
-        named = node.named
-        while named and named not in dropped:
-            named = named.parent.named if named.parent else None
-        return not named
-
-    return [block for block in blocks if stays(block[0])] if dropped else blocks
-
-
-def _ancestors(node: _Node | None) -> list[_Node]:
-    found = []
-    while node:
-        found.append(node)
-        node = node.parent
-    return found
+        if node.named:
+            held[node.named] += points
+    for named in reversed(marked):  # inner elements come after those around them
+        if named.parent.named:
+            held[named.parent.named] += held[named]
+    dropped: set[_Node] = set()
+    for named in marked:
+        if 2 * held[named] <= total or named.parent.named in dropped:
+            dropped.add(named)
+    return [block for block in blocks if block[0].named not in dropped]
+
+
+def _places(blocks: list[tuple[_Node, str, float]], best: _Node) -> list[_Node | None]:
+    """For each block the element that holds it: ``best`` or one beside that; none for blocks elsewhere."""
+    known: dict[_Node | None, _Node | None] = {best: best, best.parent: None, None: None}
+    places = []
+    for node, _, _ in blocks:
+        if node is best.parent and best.parent:
+            places.append(node)
+            continue
+        line = []
+        while node not in known:
+            line.append(node)
+            node = node.parent
+        place = line[-1] if line and node is best.parent and node else known[node]
+        known.update(dict.fromkeys(line, place))
+        places.append(place)
+    return places
 
 
 def main_text(page: str | None) -> str:
@@ -200,23 +262,20 @@ def main_text(page: str | None) -> str:
     if not own:
         return ""
     best = max(own, key=own.get)
-    article = [n for n in _ancestors(best) if n.tag in MAIN]
-    best = article[-1] if article else best
+    article, above = None, best
+    while above:
+        article = above if above.tag in MAIN else article
+        above = above.parent
+    best = article or best
+    # Beside an article only other articles are looked at.
+    places = [p if p is best or not article or p and p.tag in MAIN else None for p in _places(blocks, best)]
     # Of each element beside the best: length, length inside links, and whether it has a sentence or paragraph.
     beside: dict[_Node, tuple[int, float, bool]] = {}
-    places: list[_Node | None] = []
-    for node, text, linked in blocks:
-        line = _ancestors(node)
-        if best in line:
-            places.append(best)
-        elif article or best.parent not in line:
-            places.append(None)
-        else:
-            own_place = node if node is best.parent else line[line.index(best.parent) - 1]
-            places.append(own_place)
-            size, inside, tells = beside.get(own_place, (0, 0.0, False))
+    for (_, text, linked), place in zip(blocks, places):
+        if place and place is not best:
+            size, inside, tells = beside.get(place, (0, 0.0, False))
             tells = tells or linked < 0.5 and (len(text) >= PARAGRAPH or text.rstrip("\"')”’»")[-1:] in tuple(".!?…。"))
-            beside[own_place] = (size + len(text), inside + linked * len(text), tells)
+            beside[place] = (size + len(text), inside + linked * len(text), tells)
 
     def kept(node: _Node, place: _Node | None, linked: float) -> bool:
         if place is None or place is best:

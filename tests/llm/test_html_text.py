@@ -1,5 +1,7 @@
 """Main texts of small made-up pages."""
 
+import time
+
 import pytest
 
 from corpusflow.llm.html_text import extract_text, main_text
@@ -21,6 +23,9 @@ PAGES = [
      "\n".join([P] * 30 + ["Short", "One sentence."])),
     (f"<div class='content has-sidebar'><p>{P}</p><div class=sidebar><p>Beside.</p></div></div>", P),
     (f"<div class='sidebar-layout'><div><p>{P}</p><p>{P}</p></div><div class=sidebar><p>Beside.</p></div></div>", f"{P}\n{P}"),
+    (f"<article><p>{P}</p><p>{P}</p></article><div><p>Beside.</p></div><article><p>Second, here.</p></article><article><a href='/c'>Elsewhere.</a></article>",
+     f"{P}\n{P}\nSecond, here."),
+    ("<p title=\"a > b\" don't>It's <i class=x\">one</i> <b title='>text</b>.</p>", "It's one text."), ("a <!-- b", "a"), ("1 < 2 <y", "1 < 2 <y"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<div", "<div"), ("<article></article>", ""), ("<p title='a>b'>c</p>", "c"),
 ]
 
@@ -30,6 +35,16 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("part", [
+    "<a", "<a ", "x<y ", "<a href=\"", "<x a=\">\"", "<div>a", "<div></p>", "<div class=ad>a ", "<p>a", "<!", "</", "<!-- ", "<b class=ad>", "<a =",
+    "<script>", "<li><p>", "<a b='\"'>", "<i class=ad>a<p>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    for page in (part * (1_000_000 // len(part)), part * (1_000_000 // len(part)) + ">"):
+        start = time.process_time()
+        main_text(page)
+        assert time.process_time() - start < 10
+
+
 def test_rows_are_kept(spark):
     pages = spark.createDataFrame([(k, p, "t") for k, (p, _) in enumerate(PAGES * 2)], "page_id long, html string, text string")
     assert sorted((r["row"]["page_id"], r["result"]["text"]) for r in extract_text(pages).collect()) == [
