@@ -39,34 +39,59 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class ItemSuffixes:
-    """The distinct windows that start the suffixes of a block of benchmark items."""
+    """The suffixes of a block of benchmark items in sorted order, and the distinct windows that start them."""
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.window = window
         self.ids: dict[bytes, int] = {}
         coded = [(name, [self.ids.setdefault(w, len(self.ids) + 1) for w in words]) for name, words in items if words]
-        held: dict[tuple[int, ...], tuple[set[str], int]] = {}
+        held: dict[tuple[int, ...], set[str]] = {}
         flat: list[int] = []
         for name, codes in coded:
             for at in range(max(1, len(codes) - window + 1)):
-                owners, _ = held.setdefault(tuple(codes[at : at + window]), (set(), len(flat) + at))
+                owners = held.setdefault(tuple(codes[at : at + window]), set())
                 if name is not None:
                     owners.add(name)
             flat += [*codes, 0]
         self.text = np.array(flat + [0], dtype=np.int32)
-        self.owners = [sorted(owners) for owners, _ in held.values()]
-        self.at = np.array([at for _, at in held.values()], dtype=np.int64)
+        self.owners = [sorted(owners) for owners in held.values()]
         self.length = np.array([len(codes) for codes in held], dtype=np.int64)
         padded = np.zeros((len(held), window), dtype=">u4")
         for k, codes in enumerate(held):
             padded[k, : len(codes)] = codes
         self.low = _sortable(padded)
         self.high = _sortable(np.where(np.arange(window) < self.length[:, None], padded, 0xFFFFFFFF).astype(">u4"))
+        self.order = _sorted_suffixes(self.text, max((len(codes) for _, codes in coded), default=0))
+        starts = _sortable(np.append(self.text, np.zeros(window, dtype=np.int32))[self.order[:, None] + np.arange(window)].astype(">u4"))
+        #: by window, which of the sorted suffixes start with it
+        self.first, self.last = np.searchsorted(starts, self.low, "left"), np.searchsorted(starts, self.high, "right")
         #: by first word, the fewest words that a match starting there needs
         self.least = np.full(len(self.ids) + 1, np.iinfo(np.int32).max, dtype=np.int64)
         if held:
             np.minimum.at(self.least, padded[:, 0].astype(np.int64), self.length)
 
+    def going_on(self, first: np.ndarray, last: np.ndarray, length: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the sorted suffixes from ``first`` to ``last``, alike in ``length`` words, those whose next word is ``word``."""
+        bounds = []
+        for least in (word, word + 1):
+            low, high = first.copy(), last.copy()
+            while len(todo := np.flatnonzero(low < high)):
+                middle = (low[todo] + high[todo]) // 2
+                before = self.text[self.order[middle] + length[todo]] < least[todo]
+                low[todo[before]], high[todo[~before]] = middle[before] + 1, middle[~before]
+            bounds.append(low)
+        return bounds[0], bounds[1]
+
+
+def _sorted_suffixes(text: np.ndarray, longest: int) -> np.ndarray:
+    """Where the suffixes of ``text`` start, in sorted order of their first ``longest`` numbers or more."""
+    rank, known = text.astype(np.int64), 1
+    while known <= longest:
+        following = np.append(rank[known:], np.zeros(min(known, len(rank)), dtype=np.int64))
+        _, rank = np.unique(rank * (len(text) + 1) + following, return_inverse=True)
+        known *= 2
+    return np.argsort(rank, kind="stable")
+
 
 def _sortable(rows: np.ndarray) -> np.ndarray:
     """Rows of big-endian numbers as byte strings, which sort in the same order."""
@@ -96,10 +121,13 @@ def _match(texts: pa.Array, suffixes: ItemSuffixes) -> list:
     places = places[np.repeat(low[found], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)]
 
     length = suffixes.length[window_of].copy()
+    first, last = suffixes.first[window_of], suffixes.last[window_of]
     going = np.arange(len(places))
     while len(going):
-        a, b = code[places[going] + length[going]], suffixes.text[suffixes.at[window_of[going]] + length[going]]
-        going = going[(a == b) & (a > 0)]
+        word = code[places[going] + length[going]]
+        going, word = going[word > 0], word[word > 0]
+        first[going], last[going] = suffixes.going_on(first[going], last[going], length[going], word)
+        going = going[first[going] < last[going]]
         length[going] += 1
 
     edge = np.zeros(len(code) + 1, dtype=np.int64)

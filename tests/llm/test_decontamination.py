@@ -1,5 +1,6 @@
 """Benchmark passages found by suffix arrays equal a plain scan for every window of every item."""
 
+import random
 import re
 
 import pytest
@@ -51,6 +52,22 @@ def test_longest_match_and_removal(spark):
     assert {r["doc_id"] for r in without_passages(docs, items, window=4).collect()} == {2, 3}
 
 
+def test_longest_match_among_items_that_share_a_window(spark):
+    rng = random.Random(3)
+    # Made-up texts of few different words, so that windows stand in many items and go on differently.
+    texts = [" ".join(rng.choice("abc") for _ in range(rng.randrange(4, 40))) for _ in range(60)]
+    items, docs = list(enumerate(texts[:30])), list(enumerate(texts[30:]))
+
+    def longest(text):
+        words = f" {text} ".split()
+        runs = (n for n in range(len(words), 3, -1) for at in range(len(words) - n + 1)
+                if any(f" {' '.join(words[at : at + n])} " in f" {t} " for _, t in items))
+        return next(runs, 0)
+
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), window=4)
+    assert {r["row"]["doc_id"]: r["result"]["longest"] for r in found.collect()} == {i: longest(t) for i, t in docs}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
