@@ -27,8 +27,10 @@ SAMPLE = 20_000
 PROBED, LEAST_PROBED = 0.8, 8
 # Columns read between two tests, and the test's margin in standard deviations.
 COLUMNS, MARGIN = 16, 2.0
-# Rows of a list that one task scans together.
-BLOCK = 8192
+# Rows of a list, and queries of it, that one task compares.
+BLOCK, QUERIES = 8192, 4096
+# Vectors compared with all centroids at once.
+PLACED = 512
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -91,32 +93,48 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
     """
     spark = vectors.sparkSession
     named = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).alias("v"), F.expr(is_query).alias("is_query"))
-    sample = [r["v"] for r in named.where("v IS NOT NULL").orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toLocalIterator()]
+    total = named.where("v IS NOT NULL").count()
+    mixed = F.xxhash64("id", "v")
+    most = min(2**63 - 1, 2**64 * 2 * SAMPLE // max(1, total) - 2**63)  # about twice as many as wanted are sorted
+    sample = [r["v"] for r in named.where(F.col("v").isNotNull() & (mixed <= most)).orderBy(mixed).limit(SAMPLE).select("v").toLocalIterator()]
     widths = [len(v) for v in sample]
     width = max(set(widths), key=widths.count, default=1) or 1
     _, known = _usable(pa.array(sample, pa.list_(pa.float64())), width)
     empty = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
     if not len(known):
         return spark.createDataFrame([], empty)
-    centroids = fit_centroids(known, max(1, round(math.sqrt(named.count()) / 2)))
+    centroids = fit_centroids(known, max(1, round(math.sqrt(total) / 2)))
     probed = min(len(centroids), max(LEAST_PROBED, math.ceil(PROBED * len(centroids))))
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width, width)))[0]
 
     def place(values: pa.Array) -> list:
-        good, found = _usable(values, width)
-        order = np.argsort(-(_unit(found) @ centroids.T), axis=1, kind="stable")[:, :probed]
-        lists = iter(order.tolist())
-        return [[next(lists) if g else None for g in good]]
-
-    placed = map_rows(named, F.col("v"), place, "lists ARRAY<INT>").select("row.*", "result.lists").where("lists IS NOT NULL")
+        good, found = _usable(values.field("v"), width)
+        asks = values.field("is_query").fill_null(False).to_numpy(zero_copy_only=False)[good]
+        lists: list[list[int]] = []
+        for at in range(0, len(found), PLACED):
+            near = _unit(found[at : at + PLACED]) @ centroids.T
+            own = asks[at : at + PLACED]
+            closest = iter(near.argmax(axis=1)[~own].tolist())
+            probes = iter(np.argsort(-near[own], axis=1, kind="stable")[:, :probed].tolist())
+            lists += [next(probes) if a else [next(closest)] for a in own]
+        each = iter(lists)
+        return [[next(each) if g else None for g in good]]
+
+    # The lists that a query probes, nearest first; of all other vectors only the nearest.
+    placed = map_rows(named, F.struct("v", "is_query"), place, "lists ARRAY<INT>").select("row.*", "result.lists").where("lists IS NOT NULL")
     placed = materialize(placed, "placed")
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     kept = materialize(placed.select("id", "v", F.get("lists", F.lit(0)).alias("list"), first.alias("copy")).where(F.col("copy") <= k + 1), "indexed")
-    queries = placed.where("is_query").select("v", "lists").groupBy("v").agg(F.first("lists").alias("lists"))
-    blocks = kept.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = kept.join(blocks, "list").select("list", F.pmod(F.xxhash64("v"), "blocks").cast("int").alias("block"), "id", "v")
-    asked = queries.select("v", F.explode("lists").alias("list")).join(blocks, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "v")
+    # Equal queries are searched once, under a hash of their vector.
+    asking = placed.where("is_query").select("id", "v", "lists", F.xxhash64("v").alias("q"))
+    probes = asking.groupBy("q").agg(F.first("v").alias("v"), F.first("lists").alias("lists")).select("q", "v", F.explode("lists").alias("list"))
+    asked_of = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
+    sizes = kept.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(asked_of, "list")
+    sizes = materialize(sizes, "lists")
+    rows = kept.join(sizes, "list").select(
+        "list", F.pmod(F.xxhash64("v"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v")
+    asked = probes.join(sizes, "list").select(
+        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("q"), "parts").cast("int").alias("part"), "q", "v")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: dict[str, list] = {"q": [], "id": [], "score": []}
@@ -125,21 +143,21 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
             order = np.argsort(ids)
             ids, own = ids[order], np.array(left["v"].to_pylist(), dtype=np.float64)[order]
             turned = _unit(own) @ rotation
-            for asked_for in right["v"].to_pylist():
+            for number, asked_for in zip(right["q"].to_pylist(), right["v"].to_pylist()):
                 q = np.array(asked_for, dtype=np.float64)
                 found = scan(q @ rotation / np.linalg.norm(q), turned, k + 1)
                 score = own[found] @ q / (np.linalg.norm(own[found], axis=1) * np.linalg.norm(q))
-                out["q"] += [asked_for] * len(found)
+                out["q"] += [number] * len(found)
                 out["id"] += ids[found].tolist()
                 out["score"] += score.tolist()
-        return pa.table({"q": pa.array(out["q"], pa.list_(pa.float32())), "id": pa.array(out["id"], pa.int64()),
+        return pa.table({"q": pa.array(out["q"], pa.int64()), "id": pa.array(out["id"], pa.int64()),
                          "score": pa.array(out["score"], pa.float64())})
 
-    keys = ["list", "block"]
-    found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "q ARRAY<FLOAT>, id BIGINT, score DOUBLE")
+    keys = ["list", "block", "part"]
+    found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "q BIGINT, id BIGINT, score DOUBLE")
     best = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "id"))
     found = found.select("*", best.alias("rank")).where(F.col("rank") <= k + 1).drop("rank")
-    pairs = placed.where("is_query").select(F.col("id").alias("query_id"), F.col("v").alias("q")).join(found, "q").where("query_id <> id")
+    pairs = asking.select(F.col("id").alias("query_id"), "q").join(found, "q").where("query_id <> id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return pairs.select("query_id", rank.alias("rank"), F.col("id").alias("vec_id"), "score").where(F.col("rank") <= k)
 

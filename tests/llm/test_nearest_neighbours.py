@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from corpusflow.llm.nearest_neighbours import nearest
 
@@ -40,10 +41,12 @@ def test_recall(spark, data_root):
         assert all(abs(exact[i] - s) < 1e-12 for i, s in own)
 
 
-def test_copies_and_odd_vectors(spark):
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_copies_and_odd_vectors(spark, kind, monkeypatch):
+    monkeypatch.setattr("corpusflow.llm.nearest_neighbours.QUERIES", 1)
     rows = [(i, [1.0, 2.0]) for i in range(0, 300)] + [
         (300, None), (350, [0.0, 0.0]), (400, [1.0, None]), (450, [float("nan"), 1.0]), (500, [1.0, 0.0]), (501, [1.0, 0.1]), (550, [1.0])]
-    table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, id int")
+    table = spark.createDataFrame([(i, v, 0) for i, v in rows], f"vec_id long, embedding array<{kind}>, id int")
     got = _found(nearest(table, "vec_id % 50 = 0"))
     assert set(got) == {0, 50, 100, 150, 200, 250, 500}
     assert [i for i, _ in got[0]] == [1, 2, 3, 4, 5] and [i for i, _ in got[100]] == [0, 1, 2, 3, 4]
