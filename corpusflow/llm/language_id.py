@@ -169,14 +169,17 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, words: int = WORDS) ->
     Without any such document the network knows no language.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("mixed"))
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     rng = np.random.default_rng(0)
     drawn: list[bytes] = []
     numbers: list[int] = []
     each = max(1, sample // max(1, len(languages)))
     for number, language in enumerate(languages):
         found: list[bytes] = []
-        chosen = known.where(F.col("lang") == language).orderBy("mixed").limit(each)
+        # About twice as many as wanted are sorted, not all of the language.
+        most = min(2**63 - 1, 2**64 * (2 * each + 100) // counts[language] - 2**63)
+        chosen = known.where((F.col("lang") == language) & (F.col("mixed") <= most)).orderBy("mixed").limit(each)
         for (text,) in chosen.select("text").toLocalIterator():
             own = words_in(text)
             found += [own[k] for k in rng.choice(len(own), min(len(own), 1 + 4 * words // each), replace=False)] if own else []
