@@ -15,6 +15,10 @@ are confirmed on their full sets, and confirmed links are joined into components
 The search runs twice. The first time each document proposes only its most similar neighbour in a few orders,
 which joins large groups of copies without listing their pairs; the second time it proposes all neighbours that are
 not yet in its component.
+
+A document looks at ``REACH`` neighbours on either side. Those that stand in a region with more are compared once more, by
+their rare shingles: if each set is put in the same order, rarest shingles first, two sets of the wanted similarity share a
+shingle among the first fifth of each. No link between such documents depends on their places in the orders.
 """
 
 from __future__ import annotations
@@ -35,12 +39,14 @@ SIMILARITY = 80  # per cent
 TREES, STRIDE, DEPTH, SHALLOW = 16, 6, 12, 3
 VALUES = TREES * STRIDE
 BUCKETS = 1024
-# Neighbours looked at on either side in each order.
+# Neighbours looked at on either side in each order; documents with more are compared by their rare shingles too.
 REACH = 256
+# Counters from which shingles are judged rare. More of them make that search faster, not more exact.
+COUNTERS = 1 << 20
 # Orders of the first search, in each of which a document proposes only its most similar neighbour.
 FIRST_TREES = 4
-# Share of equal signature values that a candidate needs; 3.4 standard errors below the similarity of links.
-LIKELY = 0.66
+# Share of equal signature values that a candidate needs; nearly 5 standard errors below the similarity of links.
+LIKELY = 0.6
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -112,7 +118,10 @@ def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among neighbours of one sorted run of (tree, key, id, size, values, parities, component)."""
+    """Likely pairs among neighbours of one sorted run of (tree, key, id, size, values, parities, component).
+
+    Unless only the best are wanted, a row without ``b`` stands for each document with more neighbours than are looked at.
+    """
     held = None
     for batch in batches:
         new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(batch.num_columns)]
@@ -125,7 +134,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
         prefix = np.frombuffer(b"".join(key), dtype=">u4").reshape(len(key), DEPTH)
         low = np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(key), VALUES)
         odd = np.frombuffer(b"".join(parities), dtype=np.uint64).reshape(len(key), BUCKETS // 64)
-        left, right, alike = [], [], []
+        left, right, alike, more = [], [], [], []
         near = (tree[1:] == tree[:-1]) & (prefix[1:, :SHALLOW] == prefix[:-1, :SHALLOW]).all(axis=1)
         region = np.concatenate([[0], np.cumsum(~near)])
         for step in range(1, REACH + 1):
@@ -134,6 +143,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
                 break
             i = i[i + step >= known]
             j = i + step
+            if step == REACH and not best:
+                more = np.unique(ids[np.concatenate([i, j])])
             fits = (component[i] != component[j]) & (100 * np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]))
             i, j = i[fits], j[fits]
             differ = np.bitwise_count(odd[i] ^ odd[j]).sum(axis=1, dtype=np.int64)
@@ -153,6 +164,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
             i = i[order][first]
         a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        if len(more):
+            yield pa.RecordBatch.from_arrays([pa.array(more, pa.int64()), pa.nulls(len(more), pa.int64())], names=["a", "b"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +188,8 @@ def _with_neighbours(sets: DataFrame) -> DataFrame:
     return materialize(sets.join(crowded.groupBy("id").agg(F.collect_set("tree").alias("trees")), "id"), "crowded")
 
 
-def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int, n_trees: int, best: bool) -> DataFrame:
-    """One search of the forest over ``sets`` (id, n, signature, parities, trees, component): confirmed links (a, b)."""
+def _candidates(sets: DataFrame, n_trees: int, best: bool) -> DataFrame:
+    """One search of the forest over ``sets`` (id, n, signature, parities, trees, component): what ``_neighbours`` finds."""
     low = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(VALUES)])
     around = F.concat("signature", F.substring("signature", 1, 4 * DEPTH))
     rows = sets.select("*", low.alias("values"), around.alias("around"), F.explode("trees").alias("tree")).where(F.col("tree") < n_trees).select(
@@ -184,7 +197,52 @@ def _links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int,
     order = ["tree", "key", "id"]
     pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda batches: _neighbours(batches, best), "a BIGINT, b BIGINT")
-    pairs = materialize(pairs.distinct(), "candidates")
+    return materialize(pairs.distinct(), "candidates")
+
+
+def _rare_pairs(texts: DataFrame, width: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (id, text, component) of different components that share a rare shingle and can be similar enough."""
+    spark = texts.sparkSession
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(held, (shingles((text.as_py() or "").encode(), width) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter BIGINT, n BIGINT").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(COUNTERS, dtype=np.int64)
+    totals[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(totals)
+
+    def rarest(found: pa.Array) -> list:
+        sizes, first = [], []
+        for text in found.to_pylist():
+            own = shingles((text or "").encode(), width)
+            order = np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))
+            sizes.append(len(own))
+            first.append(own[order[: len(own) * (100 - SIMILARITY) // 100 + 1]].view(np.int64))
+        return [sizes, first]
+
+    found = map_rows(texts, F.col("text"), rarest, "n BIGINT, first ARRAY<BIGINT>", ["id", "component"])
+    rows = materialize(found.select("row.*", "result.n", F.posexplode("result.first").alias("place", "shingle")), "rare-shingles")
+    # Documents of one component need no comparison, so the largest component of a shingle meets only the others.
+    largest = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("largest")).where("components > 1")
+    rows = rows.join(largest, "shingle").withColumn("common", F.col("component") == F.col("largest"))
+    # The first shingle that two sets share bounds how many they share; for the smaller set it is among the first ninth.
+    smaller = rows.where(f"{100 + SIMILARITY} * (n - place) >= {2 * SIMILARITY} * n").withColumn(
+        "other", F.explode(F.when(F.col("common"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    x, y = smaller.alias("x"), rows.alias("y")
+    pairs = x.join(y, F.expr(f"""x.shingle = y.shingle AND x.other = y.common AND x.component <> y.component AND x.n <= y.n
+        AND {100 + SIMILARITY} * least(x.n - x.place, y.n - y.place) >= {SIMILARITY} * (x.n + y.n)"""))
+    return materialize(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), "rare-pairs")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
+    """The links among the candidate ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def full(texts: pa.Array) -> list:
@@ -210,10 +268,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = materialize(rows.where("n > 0").groupBy("print").agg(
         F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "signature", "parities")]), "distinct-sets")
     near = _with_neighbours(sets.drop("print"))
-    links = _links(near.withColumn("component", F.col("id")), docs, doc_id, text, width, FIRST_TREES, True)
+    links = _confirmed(_candidates(near.withColumn("component", F.col("id")), FIRST_TREES, True), docs, doc_id, text, width)
     joined = connected_components(links)
     again = near.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    joined = connected_components(links.union(_links(again, docs, doc_id, text, width, TREES, False)))
+    found = _candidates(again, TREES, False)
+    links = links.union(_confirmed(found.where("b IS NOT NULL"), docs, doc_id, text, width))
+    joined = connected_components(links)
+    crowded = found.where("b IS NULL").select(F.col("a").alias("id"))
+    if not crowded.isEmpty():
+        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(crowded, "id", "left_semi")
+        texts = texts.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        joined = connected_components(links.union(_confirmed(_rare_pairs(texts, width), docs, doc_id, text, width)))
     classes = sets.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "print").join(classes, "print", "left").select(
         F.col("id").alias("doc_id"), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -105,3 +105,20 @@ def test_parities_never_differ_in_more_places_than_the_sets():
         a, b = (np.frombuffer(p, dtype=np.uint8) for p in _features(pa.array(texts))[3])
         x, y = (shingles(t.encode()) for t in texts)
         assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+
+
+def test_no_link_is_lost_among_documents_of_one_template(spark):
+    """Made-up documents: a long shared opening, and an own ending. Every twentieth takes a third of the ending before it."""
+    draw = random.Random(11)
+    opening = [f"t{k}" for k in range(77)]
+    rows, want, ending = [], {}, []
+    for i in range(8000):
+        before, ending = ending, [f"e{draw.randrange(1 << 40)}" for _ in range(12)]
+        if i % 20 == 19:
+            ending[:4] = before[:4]
+        want[i] = i - 1 if i % 20 == 19 else i
+        rows.append((i, " ".join(opening + ending)))
+    near, far = (_set(rows[19][1], 2), _set(rows[18][1], 2)), (_set(rows[19][1], 2), _set(rows[17][1], 2))
+    assert [len(a & b) / len(a | b) >= 0.8 for a, b in (near, far)] == [True, False]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want
