@@ -8,10 +8,11 @@ counted, and each record's counts of these are probed with the requested pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
+# Association scores equal to this many decimals tie.
+SCORE_DECIMALS = 6
 
 
 def record_items(records: DataFrame, list_col: str = "positions", field: str = "org") -> F.Column:
@@ -80,3 +81,35 @@ def count_pair_queries(records: DataFrame, requests: DataFrame, items: F.Column
         .agg(F.sum("n").cast("bigint").alias("n"))
         .filter(F.col("n") > 0)
     )
+
+
+def related_items(records: DataFrame, id_col: str = "person_id", k: int = 10, items: F.Column | None = None) -> DataFrame:
+    """(item, rank, related, n, score): for each item the ``k`` others found with it most beyond chance.
+
+    Items belong to an id, whichever of its records name them and how often. ``n`` ids have both items, and the
+    score is the log-likelihood ratio of having one against having the other. Only items found together more
+    often than by chance are related. Each pair is counted and scored once, so it scores alike from both sides.
+    """
+    items = record_items(records) if items is None else items
+    held = records.select(F.col(id_col).alias("id"), F.explode(items).alias("item")).groupBy("id").agg(
+        F.array_sort(F.collect_set("item")).alias("items"))
+    single = held.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    after = F.expr("slice(items, place + 2, size(items))")
+    pairs = held.select("items", F.posexplode("items").alias("place", "a")).select("a", F.explode(after).alias("b")).groupBy(
+        "a", "b").agg(F.count("*").alias("n"))
+    counted = pairs.join(single.select(F.col("item").alias("a"), F.col("n").alias("n_a")), "a").join(
+        single.select(F.col("item").alias("b"), F.col("n").alias("n_b")), "b").withColumn("total", held.agg(F.count("*")).scalar())
+    beyond = counted.where("CAST(n AS DECIMAL(19)) * total > CAST(n_a AS DECIMAL(19)) * n_b")
+
+    def cell(both: str, row: str, column: str) -> F.Column:
+        both, row, column = map(F.expr, (both, row, column))
+        return F.when(both > 0, both * F.log(both.cast("double") * F.col("total") / (row.cast("double") * column))).otherwise(0.0)
+
+    score = 2 * (cell("n", "n_a", "n_b") + cell("n_a - n", "n_a", "total - n_b") + cell("n_b - n", "total - n_a", "n_b")
+                 + cell("total - n_a - n_b + n", "total - n_a", "total - n_b"))
+    scored = beyond.select("a", "b", "n", score.alias("score"))
+    both = scored.select(F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("related")),
+                                           F.struct(F.col("b").alias("item"), F.col("a").alias("related")))).alias("p"), "n", "score")
+    order = Window.partitionBy("item").orderBy(F.round("score", SCORE_DECIMALS).desc(), "related")
+    ranked = both.select("p.*", "n", "score").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("item", "rank", "related", "n", "score")

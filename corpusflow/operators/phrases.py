@@ -303,3 +303,28 @@ def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info:
     )
     best = Window.partitionBy("topic").orderBy(F.desc(F.round("score", RANK_DECIMALS)), "w1", "w2")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("topic", "rank", "w1", "w2", "score")
+
+
+def company_shift(bigrams: DataFrame) -> DataFrame:
+    """(word, decade, n, other_n, shift): how far the words that follow a word in a decade differ from those of all others.
+
+    ``bigrams`` is (w1, w2, decade, n). ``shift`` is the Jensen-Shannon divergence in bits between the shares of the
+    following words: 0 if they are equal, 1 if none is common to both. A follower that the decade lacks adds half its share elsewhere,
+    so these enter as one sum and no table of every word, follower and decade is built.
+    """
+    counts = bigrams.where("n > 0").groupBy("w1", "w2", "decade").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "followers")
+    in_decade = counts.groupBy("w1", "decade").agg(F.sum("n").alias("n_in"))
+    words = in_decade.groupBy("w1").agg(F.sum("n_in").alias("n_all"), F.collect_list(F.struct("decade", "n_in")).alias("parts")).select(
+        "w1", "n_all", F.inline("parts")).where("n_all > n_in")
+    everywhere = counts.groupBy("w1", "w2").agg(F.sum("n").alias("n_pair"), F.collect_list(F.struct("decade", "n")).alias("parts"))
+    pairs = everywhere.select("w1", "w2", "n_pair", F.inline("parts")).join(words, ["w1", "decade"])
+    here, there = F.col("n") / F.col("n_in"), (F.col("n_pair") - F.col("n")) / (F.col("n_all") - F.col("n_in"))
+    middle = (F.col("here") + F.col("there")) / 2
+    gain = F.col("here") * F.log2(F.col("here") / middle) + F.when(
+        F.col("there") > 0, F.col("there") * F.log2(F.col("there") / middle)).otherwise(0.0)
+    other = F.col("n_all") - F.col("n_in")
+    summed = pairs.select("*", here.alias("here"), there.alias("there")).groupBy("w1", "decade", "n_in", "n_all").agg(
+        F.sum(gain).alias("gain"), F.sum(F.col("n_pair") - F.col("n")).alias("met"))
+    return summed.select(F.col("w1").alias("word"), "decade", F.col("n_in").alias("n"), other.alias("other_n"),
+                         F.round((F.col("gain") + (other - F.col("met")) / other) / 2, 9).alias("shift"))

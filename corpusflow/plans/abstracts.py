@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import label_list
+from corpusflow.functions.text import label_list, lower_tokens
 from corpusflow.operators import linear as lin
+from corpusflow.operators.label_review import doubtful_labels
 from corpusflow.plans.sql_fragments import labels_sql
 from corpusflow.session import materialize, new_run_dir
 from corpusflow.sources.sinks import write_label_probs
@@ -53,6 +54,12 @@ def one_vs_rest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lin.one_vs_rest_targets(df, CLASSES)
 
 
+def mislabelled_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abstracts that are probably filed under the wrong class, with a better one, judged by all other abstracts."""
+    docs = _abstracts(spark, data_dir).select("doc_id", "classes", label_list("classes").alias("labels"), lower_tokens("body").alias("tokens"))
+    return doubtful_labels(docs).select("row.doc_id", "row.classes", "suggested", "gap")
+
+
 def class_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _abstracts(spark, data_dir).filter(F.col("split") == "train").select(label_list("classes").alias("labels"))
     return lin.class_vocabulary(df)

@@ -98,6 +98,11 @@ def phrase_finding_decades_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL
 
+def word_company_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When did words change their company? Each word's following words in a decade against those in all other decades."""
+    return ph.company_shift(ph.kept_bigrams(read_table(spark, data_dir, "bigram_counts"), read_table(spark, data_dir, "stopword_list")))
+
+
 _KEPT = """
 sw AS (SELECT DISTINCT word FROM stopword_list),
 uni AS (SELECT word, decade, n FROM unigram_counts WHERE n IS NOT NULL AND word NOT IN (SELECT word FROM sw)),
@@ -172,3 +177,13 @@ pr AS (SELECT d, w1, w2, (fg_n + 1) / (b + fb) AS pfg, (bg_n + 1) / (b + bb) AS
 sc AS (SELECT d, w1, w2, {W_PHRASE} * pfg * ln(pfg / (px * py)) + {W_INFO} * pfg * ln(pfg / pbg) AS score FROM pr),
 rk AS (SELECT d, row_number() OVER (PARTITION BY d ORDER BY score DESC, w1, w2) AS rank, w1, w2, score FROM sc)
 SELECT d AS decade, rank::INTEGER AS rank, w1, w2, score FROM rk WHERE rank <= 50"""
+WORD_COMPANY_SHIFT_SQL = f"""WITH {_KEPT},
+c AS (SELECT w1, w2, decade, sum(n)::DOUBLE AS n FROM big WHERE n > 0 GROUP BY ALL),
+w AS (SELECT w1, decade, sum(n) AS n FROM c GROUP BY ALL),
+d AS (SELECT a.w1, a.decade, a.n AS n, sum(b.n) AS other_n FROM w a JOIN w b ON a.w1 = b.w1 AND a.decade <> b.decade GROUP BY ALL),
+f AS (SELECT w1, w2, sum(n) AS n FROM c GROUP BY ALL),
+pq AS (SELECT d.*, coalesce(c.n, 0) / d.n AS p, (f.n - coalesce(c.n, 0)) / d.other_n AS q
+       FROM d JOIN f USING (w1) LEFT JOIN c ON c.w1 = d.w1 AND c.w2 = f.w2 AND c.decade = d.decade)
+SELECT w1 AS word, decade, n::BIGINT AS n, other_n::BIGINT AS other_n,
+       round(sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2, 9) AS shift
+FROM pq GROUP BY ALL"""

@@ -28,6 +28,7 @@ CASES = [
     (careers.cooccurrence_query_counts, careers.COOCCURRENCE_QUERY_COUNTS_SQL),
     (careers.cooccurrence_pairs, careers.COOCCURRENCE_PAIRS_SQL),
     (careers.all_pair_counts, careers.ALL_PAIR_COUNTS_SQL),
+    (careers.related_organisations, careers.RELATED_ORGANISATIONS_SQL),
     (ngrams.phrase_finding, ngrams.PHRASE_FINDING_SQL),
     (ngrams.bigram_counts_ingest, ngrams.BIGRAM_COUNTS_INGEST_SQL),
     (ngrams.stopword_set, ngrams.STOPWORD_SET_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (ngrams.phrase_scores_fg_second_word, ngrams.PHRASE_SCORES_FG_SECOND_WORD_SQL),
     (ngrams.phrases_every_decade, ngrams.PHRASES_EVERY_DECADE_SQL),
     (ngrams.phrase_finding_decades_stats, ngrams.PHRASE_FINDING_DECADES_STATS_SQL),
+    (ngrams.word_company_shift, ngrams.WORD_COMPANY_SHIFT_SQL),
     (links.adjacency_edges, links.ADJACENCY_EDGES_SQL),
     (links.node_out_degrees, links.NODE_OUT_DEGREES_SQL),
     (links.ppr_push_rounds, links.PPR_PUSH_ROUNDS_SQL),
