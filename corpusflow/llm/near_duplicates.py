@@ -16,8 +16,8 @@ The search runs twice. The first time each document proposes only its most simil
 which joins large groups of copies without listing their pairs; the second time it proposes all neighbours that are
 not yet in its component.
 
-A document looks at ``REACH`` neighbours on either side. Those that stand in a region with more are compared once more, by
-their rare shingles: if each set is put in the same order, rarest shingles first, two sets of the wanted similarity share a
+A document looks at ``REACH`` neighbours on either side. Components that meet in a region with more are compared once more, by
+their documents' rare shingles: if each set is put in the same order, rarest shingles first, two sets of the wanted similarity share a
 shingle among the first fifth of each. No link between such documents depends on their places in the orders.
 """
 
@@ -120,7 +120,7 @@ def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.RecordBatch]:
     """Likely pairs among neighbours of one sorted run of (tree, key, id, size, values, parities, component).
 
-    Unless only the best are wanted, a row without ``b`` stands for each document with more neighbours than are looked at.
+    Unless only the best are wanted, rows with a ``region`` name, as ``a``, the components of documents that have more neighbours there than are looked at.
     """
     held = None
     for batch in batches:
@@ -134,7 +134,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
         prefix = np.frombuffer(b"".join(key), dtype=">u4").reshape(len(key), DEPTH)
         low = np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(key), VALUES)
         odd = np.frombuffer(b"".join(parities), dtype=np.uint64).reshape(len(key), BUCKETS // 64)
-        left, right, alike, more = [], [], [], []
+        left, right, alike, more = [], [], [], None
         near = (tree[1:] == tree[:-1]) & (prefix[1:, :SHALLOW] == prefix[:-1, :SHALLOW]).all(axis=1)
         region = np.concatenate([[0], np.cumsum(~near)])
         for step in range(1, REACH + 1):
@@ -144,7 +144,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
             i = i[i + step >= known]
             j = i + step
             if step == REACH and not best:
-                more = np.unique(ids[np.concatenate([i, j])])
+                more = np.unique(np.concatenate([i, j]))
             fits = (component[i] != component[j]) & (100 * np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]))
             i, j = i[fits], j[fits]
             differ = np.bitwise_count(odd[i] ^ odd[j]).sum(axis=1, dtype=np.int64)
@@ -163,9 +163,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch], best: bool) -> Iterator[pa.Re
             j, first = np.unique(j[order], return_index=True)
             i = i[order][first]
         a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-        if len(more):
-            yield pa.RecordBatch.from_arrays([pa.array(more, pa.int64()), pa.nulls(len(more), pa.int64())], names=["a", "b"])
+        names = ["a", "b", "region"]
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(len(a), pa.int64())], names=names)
+        if more is not None:
+            place = tree[more].astype(np.uint64)
+            for k in range(SHALLOW):
+                place = _mix(place * _B + prefix[more, k])
+            met = np.unique(np.stack([component[more], place.view(np.int64)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(met[0]), pa.nulls(met.shape[1], pa.int64()), pa.array(met[1])], names=names)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +201,20 @@ def _candidates(sets: DataFrame, n_trees: int, best: bool) -> DataFrame:
         "tree", F.expr(f"substring(around, tree * {4 * STRIDE} + 1, {4 * DEPTH})").alias("key"), "id", "n", "values", "parities", "component")
     order = ["tree", "key", "id"]
     pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _neighbours(batches, best), "a BIGINT, b BIGINT")
+        lambda batches: _neighbours(batches, best), "a BIGINT, b BIGINT, region BIGINT")
     return materialize(pairs.distinct(), "candidates")
 
 
+def _unsettled(found: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the ``sets`` whose component meets another in a region too large to be looked at whole."""
+    met = found.where("region IS NOT NULL").select(F.col("a").alias("id"), "region").join(joined, "id", "left").select(
+        "region", F.coalesce("component", "id").alias("component"))
+    mixed = met.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    components = met.join(mixed, "region", "left_semi").select("component").distinct()
+    named = sets.select("id").join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return materialize(named.join(components, "component", "left_semi"), "unsettled")
+
+
 def _rare_pairs(texts: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) of ``texts`` (id, text, component) of different components that share a rare shingle and can be similar enough."""
     spark = texts.sparkSession
@@ -272,12 +287,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined = connected_components(links)
     again = near.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     found = _candidates(again, TREES, False)
-    links = links.union(_confirmed(found.where("b IS NOT NULL"), docs, doc_id, text, width))
+    links = links.union(_confirmed(found.where("region IS NULL"), docs, doc_id, text, width))
     joined = connected_components(links)
-    crowded = found.where("b IS NULL").select(F.col("a").alias("id"))
-    if not crowded.isEmpty():
-        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(crowded, "id", "left_semi")
-        texts = texts.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    unsettled = _unsettled(found, near, joined)
+    if not unsettled.isEmpty():
+        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(unsettled, "id")
         joined = connected_components(links.union(_confirmed(_rare_pairs(texts, width), docs, doc_id, text, width)))
     classes = sets.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "print").join(classes, "print", "left").select(
