@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpusflow.operators import backtest
 from corpusflow.operators.backtest import daily_backtest
 from corpusflow.operators.phrases import phrases_by_topic
 from corpusflow.plans import newswire
@@ -65,6 +67,22 @@ def test_backtest_of_few_documents(spark):
     assert daily_backtest(table.limit(0)).count() == 0
 
 
+def test_backtest_in_small_batches(spark, monkeypatch):
+    """Days of several batches, and words whose days lie in several Arrow batches, give the same; counts have one row for a word of a batch."""
+    docs = [(day, ["A", "B"][: 1 + n % 2] if n % 3 else ["C"], [f"w{(day * n) % 5}", f"w{n % 7}", "all"]) for day in range(1, 9) for n in range(6)]
+    table = spark.createDataFrame([(dt.date(2024, 1, d), y, t) for d, y, t in docs], "day date, labels array<string>, tokens array<string>")
+    monkeypatch.setattr(backtest, "BATCH_DOCS", 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = {r.day.day: (r.total, r.hits) for r in daily_backtest(table).collect()}
+        counts = backtest._word_counts(backtest._batches(table.withColumn("row", F.monotonically_increasing_id())), ["A", "B", "C"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == plain_backtest(docs)
+    assert len({(r.day, r.part, r.word) for r in counts}) == len(counts)
+    assert sum(sum(r.n) for r in counts) == sum(len(y) * len(t) for _, y, t in docs)
+
+
 def plain_topic_phrases(docs, stop, k):
     pairs, words, all_pairs, all_words = defaultdict(Counter), defaultdict(Counter), Counter(), Counter()
     for topics, tokens in docs:
