@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpusflow.operators import label_review
 from corpusflow.plans.abstracts import mislabelled_abstracts
 from corpusflow.sources.tables import read_table
 
@@ -59,3 +60,13 @@ def test_equals_training_without_each_document(spark, data_root, folder):
     assert want and sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
     gaps = [sorted((r[0], r[1], -1.0 if r[3] is None else r[3]) for r in rows) for rows in (got, want)]
     assert all(a[2] == pytest.approx(b[2], abs=1e-6) for a, b in zip(*gaps))
+
+
+def test_small_batches_keep_rows_of_an_id_together(spark, tmp_path, monkeypatch):
+    """Batches of about three rows, in which rows of one id are still left out together."""
+    rows = [(n % 9, "A" if n % 4 else "B, A", f"x{n % 5} y{n % 3} z{n % 9} Z{n % 2}") for n in range(24)] + [(50, "C", "x1 only"), (50, "C", "only")]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, classes STRING, body STRING")
+    table.selectExpr("*", "'train' AS split", "TIMESTAMP '2024-01-01' AS received_at").write.parquet(str(tmp_path / "abstracts.parquet"))
+    monkeypatch.setattr(label_review, "BATCH_DOCS", 3)
+    got, want = [tuple(r) for r in mislabelled_abstracts(spark, str(tmp_path)).collect()], plain_review(rows)
+    assert want and sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
