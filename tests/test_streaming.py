@@ -55,6 +55,13 @@ def test_reads_start_at_the_last_compacted_version(spark, sf_small, tmp_path):
     assert {r.word: r.n for r in latest.collect()} == {r.word: r.n for r in newswire.word_count(spark, sf_small).collect()}
 
 
+@pytest.mark.parametrize("kind", ["nb", "words"])
+def test_counter_stream_keeps_no_state_between_batches(spark, sf_small, tmp_path, kind):
+    run = str(tmp_path / "run")
+    sc.start_counter_stream(spark, sc.stream_source(sf_small, "newswire"), run, kind).awaitTermination()
+    assert not os.path.exists(os.path.join(run, "checkpoint", "state"))
+
+
 def test_logreg_stream_replay_and_learning(spark, sf_small, tmp_path):
     files = _split_into_files(spark, sf_small, "abstracts", str(tmp_path / "parts"), 3)
     src, run = str(tmp_path / "src"), str(tmp_path / "run")
@@ -98,6 +105,14 @@ def test_learning_stops_at_the_cap(spark, sf_small, tmp_path):
     assert seen == 10
 
 
+def test_batches_after_the_cap_are_not_learnt(spark, sf_small, tmp_path):
+    files = _split_into_files(spark, sf_small, "abstracts", str(tmp_path / "parts"), 3)
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    _link(files, src, 3)
+    sl.start_logreg_stream(spark, src, run, abstracts.CLASSES, max_examples=5).awaitTermination()
+    assert os.listdir(os.path.join(run, "weights")) == ["version=0"]
+
+
 def test_day_merges(spark, sf_small, tmp_path):
     news = read_table(spark, sf_small, "newswire")
     days = sorted(r.d for r in news.select(F.date_format("received_at", "yyyy-MM-dd").alias("d")).distinct().collect())
