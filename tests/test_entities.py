@@ -232,3 +232,25 @@ def test_training_resumes_from_written_epochs(spark, sf_small, tmp_path):
     assert resumed.best_epoch == straight.best_epoch
     for a, b in zip(resumed.history, straight.history):
         assert a[1] == pytest.approx(b[1], abs=1e-9)
+
+
+def test_few_rows_pass_through_a_network_at_a_time():
+    seen = []
+
+    class Counted(nn.CharMLP):
+        def forward(self, params, x):
+            seen.append(len(x))
+            return super().forward(params, x)
+
+    net = Counted(7, 4, hidden=(5,), max_len=3)
+    params, x = net.init(1), np.random.default_rng(1).integers(nn.PAD, 7, (1500, 3))
+    assert np.allclose(nn._probabilities(net, params, x), nn.CharMLP.forward(net, params, x)[0])
+    assert max(seen[:-1]) <= nn.SCORED_ROWS and sum(seen) == 1500
+
+
+def test_sums_by_row_leave_padding_out():
+    rng = np.random.default_rng(2)
+    index, values = rng.integers(nn.PAD, 9, 5000), rng.normal(size=(5000, 4))
+    want = np.zeros((9, 4))
+    np.add.at(want, index[index != nn.PAD], values[index != nn.PAD])
+    assert np.allclose(nn._sum_by_row(index, values, 9), want)
