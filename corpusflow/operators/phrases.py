@@ -8,8 +8,8 @@ Both scores are pointwise KL terms with add-one smoothing (Tomokiyo and Hurst, 2
 
 Foreground and background sums come from one conditional aggregation, never from a join of two
 count tables. Word counts are attached by joins on the word; a very common first word makes
-that join skewed, which adaptive execution splits. Top-k uses TakeOrderedAndProject, and the
-per-period top-k uses a ranked window whose limit Spark applies per partition before the shuffle.
+that join skewed, which adaptive execution splits. Top-k uses TakeOrderedAndProject. The top k of every
+period or topic are ranked in a window that gets only the rows which can be among them (see ``in_reach``).
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from corpusflow.session import materialize
 # Scores equal to this many decimals tie.
 RANK_DECIMALS = 12
 
+# Parts into which a group's rows are dealt to find out how high its k best lie, for each of the k.
+PARTS_PER_PLACE = 4
+
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
     """(word): each distinct entry once, compared exactly."""
@@ -182,6 +185,22 @@ def top_phrases(scores: DataFrame, k: int) -> DataFrame:
     return scores.orderBy(F.desc("score"), "w1", "w2").limit(k)
 
 
+def in_reach(rows: DataFrame, group: str, k: int, upper: str, scores: DataFrame | None = None, score: str = "score") -> DataFrame:
+    """The rows of which ``upper``, the most that their score can be, reaches the k best scores known of their ``group``.
+
+    Rows are dealt to parts by a hash of their words. The k-th highest of the parts' best scores is reached by k rows
+    at least, so no row below it is among the k best, and all others stay, ties too. Only maxima are kept for this, however many
+    rows there are. ``scores`` are known scores of some rows of each group (by default ``upper`` itself is the score).
+    """
+    known = rows.withColumnRenamed(upper, "best") if scores is None else scores.withColumnRenamed(score, "best")
+    part = F.pmod(F.xxhash64("w1", "w2"), F.lit(PARTS_PER_PLACE * k)).alias("part")
+    maxima = known.groupBy(group, part).agg(F.max("best").alias("best"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("best")))
+    floors = maxima.select(group, "best", place.alias("place")).where(F.col("place") == k).select(group, F.col("best").alias("floor"))
+    slack = 10.0 ** (1 - RANK_DECIMALS)  # scores that tie by rounding differ by less
+    return rows.join(floors, group, "left").where(F.col("floor").isNull() | (F.col(upper) >= F.col("floor") - slack)).drop("floor")
+
+
 def every_period_stats(unigrams: DataFrame, bigrams: DataFrame, totals: DataFrame) -> DataFrame:
     """(decade, b, u, fg_bigram_total, bg_bigram_total, fg_unigram_total) with each bigram period as foreground.
 
@@ -212,8 +231,8 @@ def phrases_every_period(
 
     One row per bigram carries its per-period counts as a map (periods are few); each word gets
     one row with its per-period counts, so only two joins are needed for all periods together.
-    Scores for every (bigram, period) come from a generator, and the top k per period from a
-    ranked window whose limit is applied per partition before the shuffle.
+    Scores for every (bigram, period) come from a generator, once to find out how high the k best of each period lie and once
+    to rank those that reach as high.
     """
     per_bigram = (
         bigrams.groupBy("w1", "w2", "decade")
@@ -232,7 +251,7 @@ def phrases_every_period(
     periods_arr = period_stats.agg(F.collect_list(F.struct(*period_stats.columns))).scalar()
     x = per_word.select(F.col("word").alias("w1"), F.col("by_period").alias("x_map"))
     y = per_word.select(F.col("word").alias("w2"), F.col("by_period").alias("y_map"), F.col("total").alias("y_total"))
-    joined = per_bigram.join(x, "w1", "left").join(y, "w2", "left")
+    joined = materialize(per_bigram.join(x, "w1", "left").join(y, "w2", "left"), "bigrams-with-words")
     exploded = joined.select("w1", "w2", "by_period", "total", "x_map", "y_map", "y_total", F.explode(periods_arr).alias("s"))
     d = F.col("s.decade")
     fg_n = F.coalesce(F.col("by_period")[d], F.lit(0))
@@ -253,7 +272,7 @@ def phrases_every_period(
     ).select("decade", "w1", "w2", *_score_columns(w_info, w_phrase)[2:])
     w = Window.partitionBy("decade").orderBy(F.desc("score"), "w1", "w2")
     return (
-        scored.withColumn("rank", F.row_number().over(w))
+        in_reach(scored, "decade", k, "score").withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("decade", F.col("rank").cast("int").alias("rank"), "w1", "w2", "score")
     )
