@@ -25,6 +25,9 @@ RANK_DECIMALS = 12
 # Parts into which a group's rows are dealt to find out how high its k best lie, for each of the k.
 PARTS_PER_PLACE = 4
 
+# Pairs that are scored first to know how high the best lie, for each one wanted: frequent pairs of frequent words score low.
+FIRST_SCORED = 10
+
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
     """(word): each distinct entry once, compared exactly."""
@@ -283,12 +286,13 @@ def _topic_counts(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
 
     w2 is null at the end of a document and before a stopword, where no word pair begins.
     """
-    topics = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("topics"))).alias("topic")
-    tokens = docs.select(topics, F.col("tokens").alias("w1"), F.slice("tokens", 2, F.size("tokens")).alias("w2"))
-    counts = tokens.select("topic", F.inline(F.arrays_zip("w1", "w2"))).groupBy("topic", "w1", "w2").agg(F.count("*").alias("n"))
     stop = stopword_set(stopwords)
-    kept = counts.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
-    return kept.join(stop, F.col("w2") == F.col("word"), "left").select("topic", "w1", F.when(F.col("word").isNull(), F.col("w2")).alias("w2"), "n")
+    following = F.slice("tokens", 2, F.size("tokens")).alias("w2")
+    tokens = docs.select("topics", F.col("tokens").alias("w1"), following).select("topics", F.inline(F.arrays_zip("w1", "w2")))
+    # Stopwords are many of all tokens, so they go before anything is counted.
+    kept = tokens.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti").join(stop, F.col("w2") == F.col("word"), "left")
+    topics = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("topics"))).alias("topic")
+    return kept.select(topics, "w1", F.when(F.col("word").isNull(), F.col("w2")).alias("w2")).groupBy("topic", "w1", "w2").agg(F.count("*").alias("n"))
 
 
 def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info: float = 100.0, w_phrase: float = 50.0) -> DataFrame:
@@ -296,9 +300,12 @@ def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info:
 
     ``docs`` has the arrays ``topics`` and ``tokens``. Documents may have several topics, so foregrounds overlap; what is
     background for one is all that was counted less its foreground. Scores rank after rounding to ``RANK_DECIMALS``.
+
+    A pair's score is highest if its words occur nowhere else. So the most frequent pairs are scored first, and then
+    those that could score as high; only these are joined with the counts of their words. Weights must not be negative.
     """
     counts = materialize(_topic_counts(docs, stopwords), "topic-counts")
-    pairs, words = counts.where("w2 IS NOT NULL"), counts.groupBy("topic", "w1").agg(F.sum("n").alias("n"))
+    pairs, words = counts.where("w2 IS NOT NULL"), materialize(counts.groupBy("topic", "w1").agg(F.sum("n").alias("n")), "topic-words")
     all_pairs, all_words = (c.where("topic IS NULL").drop("topic").withColumnRenamed("n", "total") for c in (pairs, words))
     pairs, words = pairs.where("topic IS NOT NULL"), words.where("topic IS NOT NULL")
     first = words.select("topic", "w1", F.col("n").alias("x_n"))
@@ -308,20 +315,28 @@ def phrases_by_topic(docs: DataFrame, stopwords: DataFrame, k: int = 50, w_info:
         words.groupBy("topic").agg(F.sum("n").alias("fg_unigram_total")), "topic").select(
         "*", overall.alias("overall"), all_words.agg(F.count("*")).scalar().alias("u")).select(
         "topic", "overall.b", "u", "fg_bigram_total", (F.col("overall.pairs") - F.col("fg_bigram_total")).alias("bg_bigram_total"), "fg_unigram_total")
-    scored = (
-        pairs.withColumnRenamed("n", "fg_n")
-        .join(all_pairs, ["w1", "w2"])
-        .withColumn("bg_n", F.col("total") - F.col("fg_n"))
-        .drop("total")
-        .join(first, ["topic", "w1"])
-        .join(second, ["topic", "w2"])
-        .join(all_words.withColumnRenamed("w1", "w2"), "w2")
-        .withColumn("y_n", F.col("total") - F.col("y_fg"))
-        .join(stats, "topic")
-        .select("topic", "w1", "w2", *_score_columns(w_info, w_phrase)[2:])
-    )
+    score = _score_columns(w_info, w_phrase)[2]
+
+    def scored(some: DataFrame) -> DataFrame:
+        return (
+            some.join(all_pairs, ["w1", "w2"])
+            .withColumn("bg_n", F.col("total") - F.col("fg_n"))
+            .drop("total")
+            .join(first, ["topic", "w1"])
+            .join(second, ["topic", "w2"])
+            .join(all_words.withColumnRenamed("w1", "w2"), "w2")
+            .withColumn("y_n", F.col("total") - F.col("y_fg"))
+            .join(stats, "topic")
+            .select("topic", "w1", "w2", score)
+        )
+
+    stats = materialize(stats, "topic-stats")
+    alone = {"fg_n": F.col("n"), "x_n": F.col("n"), "y_n": F.lit(0), "bg_n": F.lit(0)}
+    pairs = pairs.join(stats, "topic").withColumns(alone).select("topic", "w1", "w2", "fg_n", score.alias("most"))
+    frequent = materialize(in_reach(pairs, "topic", FIRST_SCORED * k, "most"), "frequent-pairs")
+    found = scored(materialize(in_reach(pairs, "topic", k, "most", scored(frequent)), "pairs-in-reach"))
     best = Window.partitionBy("topic").orderBy(F.desc(F.round("score", RANK_DECIMALS)), "w1", "w2")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("topic", "rank", "w1", "w2", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("topic", "rank", "w1", "w2", "score")
 
 
 def company_shift(bigrams: DataFrame) -> DataFrame:
