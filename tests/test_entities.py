@@ -254,3 +254,10 @@ def test_sums_by_row_leave_padding_out():
     want = np.zeros((9, 4))
     np.add.at(want, index[index != nn.PAD], values[index != nn.PAD])
     assert np.allclose(nn._sum_by_row(index, values, 9), want)
+
+
+def test_sums_by_row_share_values():
+    rng = np.random.default_rng(3)
+    index, values = rng.integers(nn.PAD, 9, 600), rng.normal(size=(200, 4))
+    assert np.allclose(nn._sum_by_row(index, values, 9, each=3), nn._sum_by_row(index, np.repeat(values, 3, axis=0), 9))
+    assert not nn._sum_by_row(np.full(6, nn.PAD), values[:6], 9).any()
