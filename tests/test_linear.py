@@ -139,3 +139,12 @@ def test_sharded_training_resumes(spark, sf_small, tmp_path):
     resumed = lin.train_sharded(rows, abstracts.CLASSES, epochs=4, shards=2, run_dir=run)
     straight = lin.train_sharded(rows, abstracts.CLASSES, epochs=4, shards=2)
     assert np.abs(resumed - straight).max() < 1e-12
+
+
+def test_classes_of_a_bucket_lie_side_by_side():
+    given = np.arange(12.0).reshape(3, 4)
+    for sgd in (lin.LazySGD(3, 4), lin.LazySGD(3, 4, given)):
+        sgd.step(np.array([1, 3]), 0b101, 0.5, 0.1)
+        sgd.flush(0.5, 0.1)
+        assert sgd.w[:, 1].flags.c_contiguous and sgd.total[:, 1].flags.c_contiguous
+    assert given[0, 1] == 1
