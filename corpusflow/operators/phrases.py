news_topic_phrases: join the score floors without sorting all pairs by topic

Symptom: news_topic_phrases spilled while it sorted all word pairs by topic, with the pairs of a common topic in one task.
Evidence: To join one floor per topic, every pair was shuffled by topic, twice, as the floors' size wasn't known when the join was planned. Each time 8.4 million rows and 288 MB were written for 52,552 documents.
Fix: in_reach writes the floors, one row per group, before it joins them. Spark then sees their real size and broadcasts them only if they are small. phrases_every_decade uses the same function and returns the same rows; its cost wasn't measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2912 -> 2674 s, shuffle 13.74 -> 12.20 GB, spill 2.77 -> 0.00 GB, read 4.10 -> 5.04 GB, longest task 106 -> 18 s, peak JVM execution memory of a task 1137 -> 612 MB; at 6 GB of input CPU 12206 -> 10982 s, shuffle 67.37 -> 64.95 GB, spill 15.82 -> 0.00 GB, read 20.99 -> 25.79 GB, longest task 222 -> 43 s, peak JVM execution memory of a task 3423 -> 643 MB; with hot keys, at 1 GB of input CPU 3198 -> 2458 s, shuffle 12.77 -> 11.31 GB, spill 2.66 -> 0.00 GB, read 3.96 -> 4.84 GB, longest task 111 -> 17 s, peak JVM execution memory of a task 1141 -> 612 MB.

@@ -200,6 +200,8 @@ def in_reach(rows: DataFrame, group: str, k: int, upper: str, scores: DataFrame
     maxima = known.groupBy(group, part).agg(F.max("best").alias("best"))
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("best")))
     floors = maxima.select(group, "best", place.alias("place")).where(F.col("place") == k).select(group, F.col("best").alias("floor"))
+    # One row for each group. Written first, its size is known, so that the rows need not be dealt and sorted by group to join it.
+    floors = materialize(floors, "floors")
     slack = 10.0 ** (1 - RANK_DECIMALS)  # scores that tie by rounding differ by less
     return rows.join(floors, group, "left").where(F.col("floor").isNull() | (F.col(upper) >= F.col("floor") - slack)).drop("floor")
 
