news_topic_phrases: count the word pairs of few documents in each task

Symptom: Tasks of news_topic_phrases that count word pairs by topic filled their memory and spilled, more so the larger the files they read.
Evidence: Most pairs are different, so a task keeps nearly every pair it reads, once per topic. With 6,569 documents in a task that took 268 MB.
Fix: Larger inputs are dealt out so that a task counts about 2,048 documents, whatever the size of the input. The number of tasks grows with the documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2912 -> 2674 s, shuffle 13.74 -> 12.20 GB, spill 2.77 -> 0.00 GB, read 4.10 -> 5.04 GB, longest task 106 -> 18 s, peak JVM execution memory of a task 1137 -> 612 MB; at 6 GB of input CPU 12206 -> 10982 s, shuffle 67.37 -> 64.95 GB, spill 15.82 -> 0.00 GB, read 20.99 -> 25.79 GB, longest task 222 -> 43 s, peak JVM execution memory of a task 3423 -> 643 MB; with hot keys, at 1 GB of input CPU 3198 -> 2458 s, shuffle 12.77 -> 11.31 GB, spill 2.66 -> 0.00 GB, read 3.96 -> 4.84 GB, longest task 111 -> 17 s, peak JVM execution memory of a task 1141 -> 612 MB.

@@ -28,6 +28,9 @@ PARTS_PER_PLACE = 4
 # Pairs that are scored first to know how high the best lie, for each one wanted: frequent pairs of frequent words score low.
 FIRST_SCORED = 10
 
+# Documents whose word pairs one task counts by topic. Most pairs are different, so a task holds nearly all that it counts.
+TASK_DOCS = 2048
+
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
     """(word): each distinct entry once, compared exactly."""
@@ -289,6 +292,10 @@ def _topic_counts(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     w2 is null at the end of a document and before a stopword, where no word pair begins.
     """
     stop = stopword_set(stopwords)
+    parts = -(-docs.count() // TASK_DOCS)
+    if parts > docs.sparkSession.sparkContext.defaultParallelism:
+        # Dealt by a number, as dealing rows out in turn would first sort them.
+        docs = docs.withColumn("row", F.monotonically_increasing_id()).repartition(parts, "row").drop("row")
     following = F.slice("tokens", 2, F.size("tokens")).alias("w2")
     tokens = docs.select("topics", F.col("tokens").alias("w1"), following).select("topics", F.inline(F.arrays_zip("w1", "w2")))
     # Stopwords are many of all tokens, so they go before anything is counted.

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.operators import backtest
+from corpusflow.operators import backtest, phrases
 from corpusflow.operators.backtest import daily_backtest
 from corpusflow.operators.phrases import phrases_by_topic
 from corpusflow.plans import newswire
@@ -125,3 +125,13 @@ def test_topic_phrases_of_few_documents(spark):
     got = {(r.topic, r.rank): (r.w1, r.w2, r.score) for r in phrases_by_topic(table, stop, 5).collect()}
     assert got == plain_topic_phrases(docs, {"the"}, 5)
     assert phrases_by_topic(table.limit(0), stop).count() == 0
+
+
+def test_topic_phrases_count_few_documents_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TASK_DOCS", 2)
+    docs = [(["a", "b"][: i % 3], ["red", f"apple{i % 7}", "the", "pie"]) for i in range(60)] + [([], []), (["b"], []), (["a"], ["red"])]
+    table = spark.createDataFrame(docs, "topics array<string>, tokens array<string>")
+    stop = spark.createDataFrame([("the",)], "word string")
+    assert ", 32)" in phrases._topic_counts(table, stop)._jdf.queryExecution().executedPlan().toString()  # 63 documents
+    got = {(r.topic, r.rank): (r.w1, r.w2, r.score) for r in phrases_by_topic(table, stop, 5).collect()}
+    assert got == plain_topic_phrases(docs, {"the"}, 5)
