nb_label_scores: bring a document's words together before summing by label

Symptom: nb_label_scores shuffled 217 MB for 30 MB of news, and that grows faster than the input as partitions are added.
Evidence: Words are scored where they lie, so each partition sent on a sum for nearly every document and label: 4.2 million rows for 7,857 test documents. Another shuffle then gathered each document's labels.
Fix: Each word's counts go to the documents that have it, with labels as numbers instead of names, and are summed there. One shuffle by document replaces two, and its size depends on the words of the documents, not on the number of partitions. nb_classify, nb_train_classify_evaluate and doc_language_nb use the same code. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1588 -> 787 s, shuffle 2.12 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 96 -> 30 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 10664 -> 3594 s, shuffle 12.68 -> 6.70 GB, spill 36.45 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 693 -> 60 s, peak JVM execution memory of a task 3523 -> 369 MB; with hot keys, at 1 GB of input CPU 1422 -> 851 s, shuffle 2.09 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 90 -> 32 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -4,8 +4,8 @@ score(d, y) = ln(n(y)/sum n) + sum_w tf(d,w) ln(c(y,w)+1) - m(d) ln(T(y)+V)
 
 where m(d) counts d's token occurrences whose word is in the vocabulary. Zero counts add nothing
 to the middle term, so no documents x words x labels table is ever built: test words join the
-per-word label maps (one row per word), partial sums are taken per (doc, label), and only the
-final, label-count-bounded densification touches every label.
+per-word label counts (one row per word), each document's words are brought together and summed per
+label there, and only the final, label-count-bounded densification touches every label.
 """
 
 from __future__ import annotations
@@ -125,16 +125,16 @@ def term_frequencies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
-def _known_terms(test: DataFrame, model: NBModel, id_col: str) -> DataFrame:
+def _known_terms(test: DataFrame, words: DataFrame, id_col: str) -> DataFrame:
     # Shuffle join on word; AQE splits a hot word's partition (skew join) if one dominates.
-    return term_frequencies(test, id_col).join(model.word_maps, "word")
+    return term_frequencies(test, id_col).join(words, "word")
 
 
 def token_likelihoods(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, word, label, tf, log_p) for every known test word and every training label."""
     labels = model.label_array()
     return (
-        _known_terms(test, model, id_col)
+        _known_terms(test, model.word_maps, id_col)
         .select(id_col, "word", "tf", "counts", F.explode(labels).alias("st"))
         .select(
             id_col,
@@ -149,37 +149,35 @@ def token_likelihoods(test: DataFrame, model: NBModel, id_col: str = "doc_id") -
 def known_term_sums(known: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, m, s): a document's known token occurrences, and by label its sum of tf ln(count + 1).
 
-    ``known`` is (doc_id, word, tf, counts), one row per known word of a document.
+    ``known`` is (doc_id, word, tf, places, n), one row per known word of a document: ``n`` has the word's counts under the
+    labels numbered in ``places``. The keys of ``s`` are these numbers.
     """
-    # One row per (doc, label) with the sparse sum, plus a label-less row per word carrying tf,
-    # so m(d) comes out of the same aggregation.
-    parts = known.select(
+    # A document's words meet before they are spread over the labels. Spread where they lie, nearly every place would
+    # send on a sum for each document and label. A label-less row per word carries tf, so m(d) comes out of the same aggregation.
+    parts = known.select(id_col, "tf", "places", "n").repartition(id_col).select(
         id_col,
-        F.inline(
-            F.concat(
-                F.array(F.struct(F.lit(None).cast("string").alias("label"), F.col("tf").cast("double").alias("v"))),
-                F.transform(
-                    F.map_entries("counts"),
-                    lambda e: F.struct(e["key"].alias("label"), (F.col("tf") * F.log(e["value"] + 1)).alias("v")),
-                ),
-            )
-        ),
+        "tf",
+        F.inline(F.arrays_zip(F.concat(F.array(F.lit(None).cast("int")), "places").alias("place"), F.concat(F.array(F.lit(0)), "n").alias("n"))),
     )
-    per_label = parts.groupBy(id_col, "label").agg(F.sum("v").alias("v"))
+    value = F.when(F.col("place").isNull(), F.col("tf").cast("double")).otherwise(F.col("tf") * F.log(F.col("n") + 1))
+    per_label = parts.groupBy(id_col, "place").agg(F.sum(value).alias("v"))
     return per_label.groupBy(id_col).agg(
-        F.sum(F.when(F.col("label").isNull(), F.col("v"))).alias("m"),
-        F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "v")))).alias("s"),
+        F.sum(F.when(F.col("place").isNull(), F.col("v"))).alias("m"),
+        F.map_from_entries(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "v")))).alias("s"),
     )
 
 
 def nb_scores(test: DataFrame, model: NBModel, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, label, score) for every document with a known token and every training label."""
-    per_doc = known_term_sums(_known_terms(test, model, id_col), id_col)
     labels = model.label_array()
-    return per_doc.select(id_col, "m", "s", F.explode(labels).alias("st")).select(
+    # Labels are numbered once for each word, so that documents gather short numbers instead of names.
+    places = F.transform(F.map_keys("counts"), lambda y: F.array_position("names", y).cast("int"))
+    words = model.word_maps.select("*", labels["label"].alias("names")).select("word", places.alias("places"), F.map_values("counts").alias("n"))
+    per_doc = known_term_sums(_known_terms(test, words, id_col), id_col)
+    return per_doc.select(id_col, "m", "s", F.posexplode(labels).alias("place", "st")).select(
         id_col,
         F.col("st.label").alias("label"),
-        (F.col("st.log_prior") + F.coalesce(F.col("s")[F.col("st.label")], F.lit(0.0)) - F.col("m") * F.col("st.log_norm")).alias(
+        (F.col("st.log_prior") + F.coalesce(F.col("s")[F.col("place") + 1], F.lit(0.0)) - F.col("m") * F.col("st.log_norm")).alias(
             "score"
         ),
     )
